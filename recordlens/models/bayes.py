@@ -30,9 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Scores are rounded to this many decimals before ranking, so that the argmax
-#: and the "strictly higher" counts do not depend on summation order.
-SCORE_DECIMALS = 9
+from recordlens.models import kernel
+from recordlens.session import cut_lineage
+
+#: Decimals kept before ranking scores (see :mod:`recordlens.models.kernel`).
+SCORE_DECIMALS = kernel.SCORE_DECIMALS
 
 
 @dataclass
@@ -46,11 +48,12 @@ class NaiveBayesModel:
     """
 
     label: str
-    dimension: Column
+    dimension: int
     classes: DataFrame
     deltas: DataFrame
     rows: DataFrame
     smoothing: tuple[float, ...]
+    labels: int
 
 
 def _as_tuple(smoothing) -> tuple[float, ...]:
@@ -63,36 +66,46 @@ def _smoothing_values(smoothing) -> Column:
     return F.explode(F.array(*[F.lit(a) for a in _as_tuple(smoothing)]))
 
 
-def fit(train: DataFrame, label: str, dimension: Column, smoothing=(1.0,),
+def fit(train: DataFrame, label: str, dimension: int, smoothing=(1.0,),
         weight: str | None = "n", features: str = "features") -> NaiveBayesModel:
     """Fits one model per smoothing value on (possibly aggregated) training rows.
 
     ``train`` holds ``label``, the feature list and a row ``weight`` (a count when
-    rows were aggregated). Labels must be non-NULL.
+    rows were aggregated); ``dimension`` is D. Labels must be non-NULL. The count
+    tables are small and read by every later step, so each is written once to the
+    checkpoint folder; N and K are read back as two numbers.
     """
     w = F.col(weight) if weight else F.lit(1)
-    class_counts = train.groupBy(label).agg(F.sum(w).cast("double").alias("n_c"))
+    class_counts = cut_lineage(train.groupBy(label).agg(F.sum(w).cast("double").alias("n_c")))
+    stats = class_counts.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k")).first()
+    n_total, k_labels = float(stats["n"] or 0.0), int(stats["k"])
     entries = train.select(label, w.alias("_w"), F.explode(features).alias("_f"))
-    sums = entries.groupBy(label, F.col("_f.j").alias("j")).agg(F.sum(F.col("_w") * F.col("_f.x")).alias("s"))
+    sums = cut_lineage(entries.groupBy(label, F.col("_f.j").alias("j")).agg(
+        F.sum(F.col("_w") * F.col("_f.x")).alias("s")))
     totals = sums.groupBy(label).agg(F.sum("s").alias("s_total"))
-    n_total = class_counts.agg(F.sum("n_c")).scalar()
-    k_labels = class_counts.agg(F.count(F.lit(1))).scalar()
     a = F.col("smoothing")
-    classes = (class_counts.join(totals, label, "left").fillna(0.0, ["s_total"])
-               .withColumn("smoothing", _smoothing_values(smoothing))
-               .withColumn("log_prior", F.log((F.col("n_c") + a) / (n_total + k_labels * a)))
-               .withColumn("log_theta0", F.log(a / (F.col("s_total") + dimension * a)))
-               .withColumn("label_idx", (F.row_number().over(
-                   Window.partitionBy("smoothing").orderBy(F.asc(label))) - 1).cast("int")))
-    deltas = (sums.where(F.col("s") != 0)
-              .withColumn("smoothing", _smoothing_values(smoothing))
-              .join(classes.select("smoothing", label, "label_idx"), ["smoothing", label])
-              .select("smoothing", "j", "label_idx", "s", F.log((F.col("s") + a) / a).alias("delta")))
+    classes = cut_lineage(
+        class_counts.join(totals, label, "left").fillna(0.0, ["s_total"])
+        .withColumn("smoothing", _smoothing_values(smoothing))
+        .withColumn("log_prior", F.log((F.col("n_c") + a) / (F.lit(n_total) + F.lit(k_labels) * a)))
+        .withColumn("log_theta0", F.log(a / (F.col("s_total") + F.lit(dimension) * a)))
+        .withColumn("label_idx", (F.row_number().over(
+            Window.partitionBy("smoothing").orderBy(F.asc(label))) - 1).cast("int")))
+    deltas = cut_lineage(
+        sums.where(F.col("s") != 0)
+        .withColumn("smoothing", _smoothing_values(smoothing))
+        .join(classes.select("smoothing", label, "label_idx"), ["smoothing", label])
+        .select("smoothing", "j", "label_idx", "s", F.log((F.col("s") + a) / a).alias("delta")))
+    rows = cut_lineage(label_arrays(classes, label))
+    return NaiveBayesModel(label, dimension, classes, deltas, rows, _as_tuple(smoothing), k_labels)
+
+
+def label_arrays(classes: DataFrame, label: str) -> DataFrame:
+    """One row per smoothing value with ``labels``, ``priors`` and ``theta0`` in label order."""
     entry = F.struct("label_idx", F.col(label).alias("label"), "log_prior", "log_theta0")
-    rows = (classes.groupBy("smoothing").agg(F.sort_array(F.collect_list(entry)).alias("_m"))
+    return (classes.groupBy("smoothing").agg(F.sort_array(F.collect_list(entry)).alias("_m"))
             .select("smoothing", F.col("_m.label").alias("labels"), F.col("_m.log_prior").alias("priors"),
                     F.col("_m.log_theta0").alias("theta0")))
-    return NaiveBayesModel(label, dimension, classes, deltas, rows, _as_tuple(smoothing))
 
 
 def parameters(model: NaiveBayesModel) -> DataFrame:
@@ -103,55 +116,143 @@ def parameters(model: NaiveBayesModel) -> DataFrame:
     inspecting models over one-hot features of a single column.
     """
     label = model.label
+    if model.dimension <= 0:
+        return model.classes.select("smoothing", label, F.lit(0).cast("bigint").alias("j"), "log_prior",
+                                    F.col("log_theta0").alias("log_theta")).limit(0)
     ids = model.classes.withColumn(
-        "j", F.explode(F.sequence(F.lit(0).cast("bigint"), model.dimension - 1)))
-    ids = ids.where(model.dimension > 0)
+        "j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(model.dimension - 1).cast("bigint"))))
     joined = ids.join(model.deltas.select("smoothing", "label_idx", "j", "delta"),
                       ["smoothing", "label_idx", "j"], "left")
     theta = F.col("log_theta0") + F.coalesce(F.col("delta"), F.lit(0.0))
     return joined.select("smoothing", label, "j", "log_prior", theta.alias("log_theta"))
 
 
-def score(model: NaiveBayesModel, feature_lists: DataFrame, features: str = "features") -> DataFrame:
-    """Scores each distinct feature list under every smoothing value.
+#: Largest number of non-zero counts for which the model is copied to every
+#: scoring group; beyond it the top label is found relationally.
+KERNEL_ENTRIES = 20_000_000
+
+
+def model_shape(model: NaiveBayesModel) -> tuple[int, int]:
+    """``(K, D)``: labels seen in training and feature dimensions."""
+    return model.labels, model.dimension
+
+
+def _weight(features: str) -> Column:
+    return F.aggregate(F.col(features), F.lit(0.0), lambda acc, e: acc + e["x"])
+
+
+def _score_sparse(model: NaiveBayesModel, lists: DataFrame, features: str) -> DataFrame:
+    """Top label per list without forming the list-by-label product.
 
-    Returns ``smoothing, <features>, scores`` (rounded, in label order),
-    ``predicted`` (top score, ties to the first label in label order) and
-    ``probability`` (softmax weight of the predicted label).
+    A label the list's features never met scores its base ``log_prior + L theta0``;
+    the others add their corrections, found by joining the lists' entries to the
+    non-zero counts. The best corrected label comes from those join rows. The best
+    uncorrected one is the first label, in the ranking of bases for the list's
+    ``L``, that is not corrected; it lies within the first ``corrected + 1`` ranks.
     """
-    lists = feature_lists.select(features).distinct()
-    entries = lists.select(features, F.explode(features).alias("_f"))
-    corrections = (entries.join(model.deltas, F.col("_f.j") == F.col("j"))
-                   .groupBy(features, "smoothing", "label_idx")
-                   .agg(F.sum(F.col("_f.x") * F.col("delta")).alias("_c"))
-                   .groupBy(features, "smoothing")
-                   .agg(F.map_from_entries(F.collect_list(F.struct("label_idx", "_c"))).alias("_corr")))
-    weight = F.aggregate(features, F.lit(0.0), lambda acc, e: acc + e["x"])
-    # The model table has one row per smoothing value, so it is broadcast; its
-    # arrays grow with the label vocabulary only.
-    base = lists.withColumns({"_weight": weight, "smoothing": _smoothing_values(model.smoothing)})
-    base = base.join(F.broadcast(model.rows), "smoothing")
-    scored = base.join(corrections, [features, "smoothing"], "left")
-    k = F.size("labels")
-    idx = F.sequence(F.lit(0), k - 1)
-
-    def label_score(i):
-        corr = F.coalesce(F.try_element_at(F.col("_corr"), i), F.lit(0.0))
-        raw = F.get(F.col("priors"), i) + F.col("_weight") * F.get(F.col("theta0"), i) + corr
-        return F.round(raw, SCORE_DECIMALS)
-
-    scores = F.when(k > 0, F.transform(idx, label_score)).otherwise(F.array().cast("array<double>"))
-    scored = scored.withColumn("scores", scores).withColumn("_max", F.array_max("scores"))
-    best = F.array_position("scores", F.col("_max")).cast("int") - 1
-    total = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_max")))
-    return scored.select(
-        "smoothing", features, "scores",
-        F.get(F.col("labels"), best).alias("predicted"),
-        (F.lit(1.0) / total).alias("probability"),
-    )
-
-
-def n_higher(scores: Column, label_idx: Column) -> Column:
-    """Labels scoring strictly higher than the label at ``label_idx``; NULL when the label is unknown."""
-    own = F.get(scores, label_idx)
-    return F.when(label_idx.isNotNull(), F.size(F.filter(scores, lambda s: s > own))).cast("int")
+    classes = model.classes.select("smoothing", "label_idx", F.col(model.label).alias("_label"),
+                                   "log_prior", "log_theta0")
+    lists = lists.withColumns({"smoothing": _smoothing_values(model.smoothing), "_L": _weight(features)})
+    entries = lists.select(features, "smoothing", "_L", F.explode(features).alias("_f"))
+    entries = entries.withColumn("j", F.col("_f.j"))
+    corr = entries.join(model.deltas.select("smoothing", "j", "label_idx", "delta"), ["smoothing", "j"])
+    corr = corr.groupBy(features, "smoothing", "_L", "label_idx").agg(
+        F.sum(F.col("_f.x") * F.col("delta")).alias("_c"))
+    base = F.col("log_prior") + F.col("_L") * F.col("log_theta0")
+    corrected = corr.join(classes, ["smoothing", "label_idx"]).withColumns({
+        "_base": F.round(base, SCORE_DECIMALS), "_score": F.round(base + F.col("_c"), SCORE_DECIMALS)})
+    best_corr = corrected.groupBy(features, "smoothing").agg(
+        F.max(F.struct("_score", (-F.col("label_idx")).alias("_neg"), "_label")).alias("_bc"),
+        F.count(F.lit(1)).alias("_n_corr"),
+        F.collect_list(F.struct("_score", "_base")).alias("_cs"))
+    levels = lists.select("smoothing", "_L").distinct()
+    ranking = levels.join(classes, "smoothing").withColumn("_base", F.round(base, SCORE_DECIMALS))
+    ranking = ranking.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("smoothing", "_L").orderBy(F.desc("_base"), F.asc("label_idx"))))
+    level_stats = ranking.groupBy("smoothing", "_L").agg(F.max("_base").alias("_M"))
+    ranking = ranking.join(level_stats, ["smoothing", "_L"])
+    level_z = ranking.groupBy("smoothing", "_L").agg(F.sum(F.exp(F.col("_base") - F.col("_M"))).alias("_Z"))
+    with_corr = (lists.join(best_corr, [features, "smoothing"], "left")
+                 .join(level_stats, ["smoothing", "_L"]).join(level_z, ["smoothing", "_L"])
+                 .fillna(0, ["_n_corr"]))
+    probes = with_corr.select(features, "smoothing", "_L",
+                              F.explode(F.sequence(F.lit(1), F.col("_n_corr").cast("int") + 1)).alias("_rank"))
+    free = (probes.join(ranking.select("smoothing", "_L", "_rank", "label_idx", "_label", "_base"),
+                        ["smoothing", "_L", "_rank"])
+            .join(corr.select(features, "smoothing", "label_idx"), [features, "smoothing", "label_idx"], "left_anti")
+            .groupBy(features, "smoothing")
+            .agg(F.min(F.struct("_rank", "_base", "label_idx", "_label")).alias("_bf")))
+    out = with_corr.join(free, [features, "smoothing"], "left")
+    corr_score, free_score = F.col("_bc._score"), F.col("_bf._base")
+    take_corr = free_score.isNull() | (corr_score > free_score) | (
+        (corr_score == free_score) & (-F.col("_bc._neg") < F.col("_bf.label_idx")))
+    take_corr = F.coalesce(take_corr & corr_score.isNotNull(), F.lit(False))
+    top = F.when(take_corr, corr_score).otherwise(free_score)
+    predicted = F.when(take_corr, F.col("_bc._label")).otherwise(F.col("_bf._label"))
+    # Softmax total: every label at its base, with the corrected labels moved to their scores.
+    moved = F.aggregate(F.coalesce(F.col("_cs"), F.array().cast("array<struct<_score:double,_base:double>>")),
+                        F.lit(0.0), lambda acc, c: acc + F.exp(c["_score"] - top) - F.exp(c["_base"] - top))
+    total = F.exp(F.col("_M") - top) * F.col("_Z") + moved
+    return out.select("smoothing", features, predicted.alias("predicted"), (F.lit(1.0) / total).alias("probability"))
+
+
+def _model_rows(model: NaiveBayesModel) -> DataFrame:
+    """Label rows and non-zero counts in one narrow layout for the scoring groups."""
+    labels = model.classes.select("smoothing", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("j"),
+                                  "label_idx", F.col("log_prior").alias("a"), F.col("log_theta0").alias("b"))
+    counts = model.deltas.select("smoothing", F.lit(1).alias("kind"), "j", "label_idx",
+                                 F.col("delta").alias("a"), F.lit(None).cast("double").alias("b"))
+    return labels.unionByName(counts)
+
+
+def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features", label: str | None = "label",
+            entries_limit: int = KERNEL_ENTRIES) -> DataFrame:
+    """Top label, its probability and the true label's rank for distinct (feature list, label) pairs.
+
+    Returns ``smoothing``, the list, the label, ``predicted`` (top score, ties to
+    the first label in label order), ``probability`` (softmax weight of the top
+    label) and ``n_higher`` (labels scoring strictly above the given label; NULL
+    when training never saw it).
+
+    The model's non-zero counts are measured first. Within ``entries_limit``,
+    pairs are hashed into as many groups as shuffle partitions, the model is
+    copied once per group, and each group is scored by a vectorised NumPy kernel
+    (``cogroup().applyInPandas``): the list-by-label product exists only block by
+    block in memory, never as rows. Beyond the limit, the top label is found
+    relationally (:func:`_score_sparse`), which never forms that product; the
+    rank of the true label is then not available.
+    """
+    spark = pairs.sparkSession
+    cols = [features] + ([label] if label else [])
+    distinct = pairs.select(*cols).distinct()
+    if model.deltas.count() > entries_limit:
+        if label:
+            raise ValueError("ranking the true label needs a model within the scoring limit")
+        return _score_sparse(model, distinct, features).withColumn("n_higher", F.lit(None).cast("int"))
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = distinct.withColumn("smoothing", _smoothing_values(model.smoothing))
+    if label:
+        keyed = keyed.join(model.classes.select("smoothing", F.col(model.label).alias(label), "label_idx"),
+                           ["smoothing", label], "left")
+    else:
+        keyed = keyed.withColumn("label_idx", F.lit(None).cast("int"))
+    keyed = cut_lineage(keyed.withColumn("_pid", F.monotonically_increasing_id()))
+    lists = keyed.select(
+        "_pid", "smoothing",
+        F.transform(features, lambda e: e["j"]).alias("fj"), F.transform(features, lambda e: e["x"]).alias("fx"),
+        F.coalesce(F.col("label_idx"), F.lit(-1)).cast("bigint").alias("_true"),
+        F.pmod(F.xxhash64("_pid"), F.lit(groups)).alias("_group"))
+    copies = _model_rows(model).withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    verdicts = (lists.groupBy("_group", "smoothing").cogroup(copies.groupBy("_group", "smoothing"))
+                .applyInPandas(kernel.score_block, "_pid long, _best long, probability double, n_higher long"))
+    names = model.classes.select("smoothing", F.col("label_idx").alias("_best"),
+                                 F.col(model.label).alias("predicted"))
+    out = (keyed.join(verdicts, "_pid")
+           .join(names, ["smoothing", "_best"], "left")
+           .withColumn("n_higher", F.when(F.col("n_higher") >= 0, F.col("n_higher").cast("int"))))
+    return out.select("smoothing", *cols, "predicted", "probability", "n_higher")
+
+
+def score(model: NaiveBayesModel, feature_lists: DataFrame, features: str = "features") -> DataFrame:
+    """Top label and its probability for each distinct feature list, per smoothing value."""
+    return predict(model, feature_lists, features, None).drop("n_higher")

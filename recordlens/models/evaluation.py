@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recordlens.models import bayes
 from recordlens.models.features import FittedEncoding
+from recordlens.session import cut_lineage
 
 
 def aggregate_examples(rows: DataFrame, label: Column | str, inputs, split: str = "split",
@@ -42,18 +43,11 @@ def judge(examples: DataFrame, encoding: FittedEncoding, label: str = "label", t
     label (NULL when training never saw it). That comparison needs the scores of
     every label, so it is computed per distinct (feature list, label) pair.
     """
-    encoded = encoding.transform(examples)
+    encoded = cut_lineage(encoding.transform(examples))
     model = bayes.fit(encoded.where(F.col("split") == train), label, encoding.dimension, smoothing, "n")
-    scored = bayes.score(model, encoded)
-    if not with_rank:
-        verdicts = scored.select("smoothing", "features", "predicted", "probability")
-        return Judged(model, encoded.join(verdicts, "features"))
-    pairs = encoded.select("features", label).distinct()
-    ranked = (pairs.join(scored, "features")
-              .join(model.classes.select("smoothing", label, "label_idx"), ["smoothing", label], "left")
-              .select("smoothing", "features", label, "predicted", "probability",
-                      bayes.n_higher(F.col("scores"), F.col("label_idx")).alias("n_higher")))
-    return Judged(model, encoded.join(ranked, ["features", label]))
+    verdicts = bayes.predict(model, encoded, "features", label if with_rank else None)
+    keys = ["features", label] if with_rank else ["features"]
+    return Judged(model, encoded.join(verdicts, keys))
 
 
 def accuracy_by_split(judged: DataFrame, label: str = "label", top_k: int | None = None,

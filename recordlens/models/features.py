@@ -1,7 +1,8 @@
 """Feature encoders producing sparse ``(j, x)`` feature lists.
 
-Every encoding reduces to a list of ``struct<j: bigint, x: double>``: one-hot is
-``(index, 1)``, ordinal is ``(column position, index)``, hashed is
+Every encoding reduces to a list of ``struct<j: bigint, x: double>`` with dense
+feature ids ``0 <= j < D``: one-hot is ``(offset of the column + index, 1)``,
+ordinal is ``(column position, index)``, hashed is
 ``(bucket, 1)`` per token or character (repeated buckets add up) and a single
 dictionary code is ``(0, code)``. The list is sorted, so equal inputs give equal
 lists, which lets models score each distinct list once.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlens.functions.text import code_points, md5_bucket
+from recordlens.session import cut_lineage
 from recordlens.operators.vocab import dense_dictionary, index_counts
 
 FEATURE_TYPE = T.ArrayType(T.StructType([
@@ -26,9 +28,6 @@ FEATURE_TYPE = T.ArrayType(T.StructType([
     T.StructField("x", T.DoubleType()),
 ]))
 
-#: Feature ids of column ``p`` are ``p * COLUMN_STRIDE + index``.
-COLUMN_STRIDE = 1 << 32
-
 
 def _entry(j: Column, x: Column) -> Column:
     return F.struct(j.cast("bigint").alias("j"), x.cast("double").alias("x"))
@@ -48,25 +47,29 @@ def weighted_frequency_index(df: DataFrame, col: str, weight: str | None = None)
 
 @dataclass
 class FittedEncoding:
-    """An encoding with its fitted vocabularies; ``dimension`` is a scalar column D."""
+    """An encoding with its fitted vocabularies and their sizes; ``dimension`` is D."""
 
     columns: tuple[str, ...]
     vocabs: tuple[DataFrame, ...]
-    sizes: tuple[Column, ...]
+    sizes: tuple[int, ...]
     mode: str
     drop_last: bool
     buckets: int = 0
 
+    def _width(self, p: int) -> int:
+        return max(self.sizes[p] - 1, 0) if self.drop_last else self.sizes[p]
+
+    def _offset(self, p: int) -> int:
+        return sum(self._width(q) for q in range(p))
+
     @property
-    def dimension(self) -> Column:
+    def dimension(self) -> int:
+        """D, the number of feature ids; ids run from 0 to D - 1."""
         if self.mode in ("hashed_tokens", "hashed_characters"):
-            return F.lit(self.buckets).cast("bigint")
+            return self.buckets
         if self.mode in ("ordinal", "single_code"):
-            return F.lit(len(self.columns)).cast("bigint")
-        total = F.lit(0).cast("bigint")
-        for size in self.sizes:
-            total = total + (size - 1 if self.drop_last else size)
-        return total
+            return len(self.columns)
+        return self._offset(len(self.columns))
 
     def indexed(self, df: DataFrame) -> DataFrame:
         """Adds ``_idx<p>`` (the vocabulary index of column ``p``, NULL when NULL or unseen)."""
@@ -92,21 +95,20 @@ class FittedEncoding:
             idx = F.col(f"_idx{p}")
             if self.mode == "onehot":
                 keep = idx.isNotNull() & (idx < size - 1) if self.drop_last else idx.isNotNull()
-                entries[f"_e{p}"] = F.when(keep, _entry(F.lit(p * COLUMN_STRIDE) + idx, F.lit(1.0)))
+                entries[f"_e{p}"] = F.when(keep, _entry(F.lit(self._offset(p)) + idx, F.lit(1.0)))
             elif self.mode == "ordinal":
                 entries[f"_e{p}"] = F.when(idx.isNotNull(), _entry(F.lit(p), idx))
             else:  # single_code: unseen and NULL take code 0
                 entries[f"_e{p}"] = _entry(F.lit(p), F.coalesce(idx, F.lit(0)))
-        # Entries are projected first: the vocabulary size is a scalar subquery,
-        # which Spark does not allow inside the list-building lambda.
         out = out.withColumns(entries)
         out = out.withColumn(name, _feature_list([F.col(c) for c in entries]))
         return out.drop(*entries, *[f"_idx{p}" for p in range(len(self.columns))])
 
 
 def _fit_vocabs(df: DataFrame, columns, weight):
-    vocabs = tuple(weighted_frequency_index(df, c, weight) for c in columns)
-    sizes = tuple(v.agg(F.count(F.lit(1))).scalar() for v in vocabs)
+    """Vocabularies written once to the checkpoint folder, and their sizes V."""
+    vocabs = tuple(cut_lineage(weighted_frequency_index(df, c, weight)) for c in columns)
+    sizes = tuple(v.count() for v in vocabs)
     return vocabs, sizes
 
 
@@ -141,8 +143,8 @@ def hashed_characters(column: str, buckets: int = 50) -> FittedEncoding:
 
 def single_code(df: DataFrame, column: str) -> FittedEncoding:
     """One feature weighted by the value's dense dictionary code (1-based, 0 when unseen)."""
-    vocab = dense_dictionary(df, column, "code")
-    return FittedEncoding((column,), (vocab,), (F.lit(0),), "single_code", False)
+    vocab = cut_lineage(dense_dictionary(df, column, "code"))
+    return FittedEncoding((column,), (vocab,), (vocab.count(),), "single_code", False)
 
 
 def _bucket_sum(bucket: int):

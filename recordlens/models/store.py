@@ -29,7 +29,7 @@ def save(model: bayes.NaiveBayesModel, encoding: FittedEncoding, path: str) -> N
         F.lit(encoding.drop_last).alias("drop_last"),
         F.lit(encoding.buckets).alias("buckets"),
         F.lit(",".join(str(a) for a in model.smoothing)).alias("smoothing"),
-        model.dimension.alias("dimension"),
+        F.lit(model.dimension).alias("dimension"),
     )
     meta.write.mode("overwrite").parquet(f"{path}/meta")
 
@@ -43,15 +43,13 @@ def load(spark: SparkSession, path: str) -> tuple[bayes.NaiveBayesModel, FittedE
     sizes = ()
     if mode in ("onehot", "ordinal", "single_code"):
         vocabs = tuple(spark.read.parquet(f"{path}/vocab_{p}") for p in range(len(columns)))
-        sizes = tuple(v.agg(F.count(F.lit(1))).scalar() for v in vocabs)
+        sizes = tuple(v.count() for v in vocabs)
     encoding = FittedEncoding(columns, vocabs, sizes, mode, bool(meta["drop_last"]), int(meta["buckets"]))
     classes = spark.read.parquet(f"{path}/classes")
     deltas = spark.read.parquet(f"{path}/deltas")
     label = meta["label"]
-    entry = F.struct("label_idx", F.col(label).alias("label"), "log_prior", "log_theta0")
-    rows = (classes.groupBy("smoothing").agg(F.sort_array(F.collect_list(entry)).alias("_m"))
-            .select("smoothing", F.col("_m.label").alias("labels"), F.col("_m.log_prior").alias("priors"),
-                    F.col("_m.log_theta0").alias("theta0")))
+    rows = bayes.label_arrays(classes, label)
     smoothing = tuple(float(a) for a in meta["smoothing"].split(","))
-    dimension = F.lit(int(meta["dimension"])).cast("bigint")
-    return bayes.NaiveBayesModel(label, dimension, classes, deltas, rows, smoothing), encoding
+    model = bayes.NaiveBayesModel(label, int(meta["dimension"]), classes, deltas, rows, smoothing,
+                                  classes.count() // len(smoothing))
+    return model, encoding

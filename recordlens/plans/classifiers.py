@@ -19,7 +19,7 @@ from recordlens.operators.ranking import top_values
 from recordlens.operators.splits import assign_splits as add_splits
 from recordlens.plans.outputs import log_accuracy, materialize
 from recordlens.plans.splits import SPLIT_SEED, split_rows
-from recordlens.session import work_folder
+from recordlens.session import cut_lineage, work_folder
 
 HASH_BUCKETS = 50
 SMOOTHING_SWEEP = (0.1, 1.0, 10.0, 100.0)
@@ -30,7 +30,8 @@ TOP_LAST_NAMES = 20
 
 
 def _examples(rows: DataFrame, label: Column | str, inputs) -> DataFrame:
-    return evaluation.aggregate_examples(rows, label, inputs)
+    # Read by the vocabulary, the fit and the evaluation: aggregate once and keep.
+    return cut_lineage(evaluation.aggregate_examples(rows, label, inputs))
 
 
 def _labelled(examples: DataFrame) -> DataFrame:
@@ -86,8 +87,10 @@ def addr_city_nb_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _join_verdicts(rows: DataFrame, verdicts: DataFrame, keys: list[str]) -> DataFrame:
-    cond = [rows[k].eqNullSafe(verdicts[k]) for k in keys]
-    return rows.join(verdicts, cond).drop(*[verdicts[k] for k in keys])
+    """Attaches per-(input, label) verdicts to rows with a null-safe equi-join on ``keys``."""
+    renamed = verdicts.select(*[F.col(c).alias(f"_v_{c}") if c in keys else F.col(c) for c in verdicts.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"_v_{k}")) for k in keys]
+    return rows.join(renamed, cond).drop(*[f"_v_{k}" for k in keys])
 
 
 def _addr_city_rows(spark, folder, with_rank: bool) -> DataFrame:

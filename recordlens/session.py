@@ -60,3 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`shared_folder` for one run of a job."""
     return f"{shared_folder(spark)}/recordlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Writes ``df`` to the shared checkpoint folder and returns it as a new plan leaf.
+
+    Used for small intermediates (aggregated examples, vocabularies, count
+    tables) that later steps read several times: they are computed once,
+    survive the loss of an executor, and keep later query plans short.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
