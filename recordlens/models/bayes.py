@@ -73,31 +73,30 @@ def fit(train: DataFrame, label: str, dimension: int, smoothing=(1.0,),
     ``train`` holds ``label``, the feature list and a row ``weight`` (a count when
     rows were aggregated); ``dimension`` is D. Labels must be non-NULL. The count
     tables are small and read by every later step, so each is written once to the
-    checkpoint folder; N and K are read back as two numbers.
+    checkpoint folder.
     """
     w = F.col(weight) if weight else F.lit(1)
-    class_counts = cut_lineage(train.groupBy(label).agg(F.sum(w).cast("double").alias("n_c")))
-    stats = class_counts.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k")).first()
-    n_total, k_labels = float(stats["n"] or 0.0), int(stats["k"])
+    class_counts = train.groupBy(label).agg(F.sum(w).cast("double").alias("n_c"))
     entries = train.select(label, w.alias("_w"), F.explode(features).alias("_f"))
-    sums = cut_lineage(entries.groupBy(label, F.col("_f.j").alias("j")).agg(
-        F.sum(F.col("_w") * F.col("_f.x")).alias("s")))
+    sums = entries.groupBy(label, F.col("_f.j").alias("j")).agg(F.sum(F.col("_w") * F.col("_f.x")).alias("s"))
     totals = sums.groupBy(label).agg(F.sum("s").alias("s_total"))
     a = F.col("smoothing")
+    # N and K enter every prior: window totals over the K label rows (one small partition per smoothing).
+    every = Window.partitionBy("smoothing")
     classes = cut_lineage(
         class_counts.join(totals, label, "left").fillna(0.0, ["s_total"])
         .withColumn("smoothing", _smoothing_values(smoothing))
-        .withColumn("log_prior", F.log((F.col("n_c") + a) / (F.lit(n_total) + F.lit(k_labels) * a)))
+        .withColumn("log_prior", F.log((F.col("n_c") + a) / (F.sum("n_c").over(every) + F.count(F.lit(1)).over(every) * a)))
         .withColumn("log_theta0", F.log(a / (F.col("s_total") + F.lit(dimension) * a)))
-        .withColumn("label_idx", (F.row_number().over(
-            Window.partitionBy("smoothing").orderBy(F.asc(label))) - 1).cast("int")))
+        .withColumn("label_idx", (F.row_number().over(every.orderBy(F.asc(label))) - 1).cast("int")))
     deltas = cut_lineage(
         sums.where(F.col("s") != 0)
         .withColumn("smoothing", _smoothing_values(smoothing))
         .join(classes.select("smoothing", label, "label_idx"), ["smoothing", label])
         .select("smoothing", "j", "label_idx", "s", F.log((F.col("s") + a) / a).alias("delta")))
-    rows = cut_lineage(label_arrays(classes, label))
-    return NaiveBayesModel(label, dimension, classes, deltas, rows, _as_tuple(smoothing), k_labels)
+    k_labels = classes.count() // len(_as_tuple(smoothing))
+    return NaiveBayesModel(label, dimension, classes, deltas, label_arrays(classes, label),
+                           _as_tuple(smoothing), k_labels)
 
 
 def label_arrays(classes: DataFrame, label: str) -> DataFrame:
@@ -243,6 +242,10 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
         F.coalesce(F.col("label_idx"), F.lit(-1)).cast("bigint").alias("_true"),
         F.pmod(F.xxhash64("_pid"), F.lit(groups)).alias("_group"))
     copies = _model_rows(model).withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    # Scoring is CPU-bound on few bytes: an explicit partition count keeps one
+    # task per group instead of letting adaptive execution merge them.
+    lists = lists.repartition(groups, "_group", "smoothing")
+    copies = copies.repartition(groups, "_group", "smoothing")
     verdicts = (lists.groupBy("_group", "smoothing").cogroup(copies.groupBy("_group", "smoothing"))
                 .applyInPandas(kernel.score_block, "_pid long, _best long, probability double, n_higher long"))
     names = model.classes.select("smoothing", F.col("label_idx").alias("_best"),

@@ -130,6 +130,12 @@ def ordinal(df: DataFrame, columns, weight: str | None = None) -> FittedEncoding
     return FittedEncoding(columns, vocabs, sizes, "ordinal", False)
 
 
+def as_mode(encoding: FittedEncoding, mode: str, drop_last: bool = True) -> FittedEncoding:
+    """The same fitted vocabularies used with another encoding (``onehot`` or ``ordinal``)."""
+    return FittedEncoding(encoding.columns, encoding.vocabs, encoding.sizes, mode,
+                          drop_last if mode == "onehot" else False)
+
+
 def hashed_tokens(columns, buckets: int = 50) -> FittedEncoding:
     """Each whole non-NULL value adds 1 to its md5 bucket; collisions add up."""
     columns = (columns,) if isinstance(columns, str) else tuple(columns)

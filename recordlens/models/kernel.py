@@ -21,7 +21,7 @@ def score_block(lists, model):
     ``model`` holds the K label rows (``kind`` 0: prior, theta0) and the non-zero
     counts (``kind`` 1: feature, label, correction). Scores are built block by
     block as ``prior + L theta0`` plus the corrections scattered in with
-    ``np.add.at``; the top label is the first maximum after rounding, as in
+    ``np.bincount``; the top label is the first maximum after rounding, as in
     label order.
     """
     import numpy as np
@@ -63,7 +63,8 @@ def score_block(lists, model):
             at_row = np.repeat(rows[hit], count)
             scale = np.repeat(fx[hit], count)
             offsets = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-            np.add.at(scores, (at_row, dc[offsets]), scale * dv[offsets])
+            flat = at_row * k + dc[offsets]
+            scores += np.bincount(flat, weights=scale * dv[offsets], minlength=n * k).reshape(n, k)
         scores = np.round(scores, SCORE_DECIMALS)
         best = scores.argmax(axis=1)
         top = scores[np.arange(n), best]

@@ -181,9 +181,9 @@ def predict_birth_city(spark: SparkSession, folder: str) -> DataFrame:
     rows = _resplit(split_rows(spark, folder, "birth_city", "reg_city", "addr_city"), HOLDOUT)
     examples = _examples(rows, "birth_city", ["reg_city", "addr_city"])
     labelled = _labelled(examples)
+    onehot = feats.one_hot(examples, ("reg_city", "addr_city"), weight="n")
     parts = []
-    for name, encoding in (("onehot", feats.one_hot(examples, ("reg_city", "addr_city"), weight="n")),
-                           ("ordinal", feats.ordinal(examples, ("reg_city", "addr_city"), weight="n"))):
+    for name, encoding in (("onehot", onehot), ("ordinal", feats.as_mode(onehot, "ordinal"))):
         judged = evaluation.judge(labelled, encoding, with_rank=True)
         acc = evaluation.accuracy_by_split(judged.rows, top_k=5)
         parts.append(_accuracy_columns(acc.withColumn("encoding", F.lit(name)), True, "encoding"))
@@ -199,11 +199,17 @@ def predict_id_suffix(spark: SparkSession, folder: str) -> DataFrame:
     base = split_rows(spark, folder, "id_number", *cols).where(
         F.col("split").isin("train", "validation") & F.col("id_number").isNotNull())
     rows = _resplit(base, SUFFIX_HOLDOUT)
+    # One aggregation by the last three digits serves every digit count: the
+    # shorter suffixes are re-aggregated from it, and the vocabularies, fitted
+    # over the same rows, are shared by all six models.
+    finest = _examples(rows, digit_suffix("id_number", 3), list(cols))
+    onehot = feats.one_hot(finest, cols, weight="n")
     parts = []
     for digits in (1, 2, 3):
-        examples = _examples(rows, digit_suffix("id_number", digits), list(cols))
-        for name, encoding in (("ordinal", feats.ordinal(examples, cols, weight="n")),
-                               ("onehot", feats.one_hot(examples, cols, weight="n"))):
+        examples = finest if digits == 3 else cut_lineage(
+            finest.groupBy("split", (F.col("label") % (10 ** digits)).cast("int").alias("label"), *cols)
+            .agg(F.sum("n").alias("n")))
+        for name, encoding in (("ordinal", feats.as_mode(onehot, "ordinal")), ("onehot", onehot)):
             judged = evaluation.judge(examples, encoding)
             acc = evaluation.accuracy_by_split(judged.rows)
             parts.append(_accuracy_columns(
@@ -329,7 +335,10 @@ def logistic_reg_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed-name gender logistic regression for L2 0.01, 0.1, 1 and 10; best on validation marked."""
     examples = _hashed_gender_examples(spark, folder)
     encoded = feats.hashed_tokens(("first_name", "last_name"), HASH_BUCKETS).transform(examples)
-    vectors = logistic.hashed_vectors(encoded, "features", HASH_BUCKETS)
+    # Names that hash alike are one example: weights add up, and L-BFGS passes
+    # over at most splits x labels x buckets^2 rows whatever the data size.
+    merged = cut_lineage(encoded.groupBy("split", "label", "features").agg(F.sum("n").alias("n")))
+    vectors = logistic.hashed_vectors(merged, "features", HASH_BUCKETS)
     judged = logistic.fit_and_judge(vectors.drop("features"), REG_SWEEP)
     acc = _logistic_accuracy(judged)
     # Four rows per split: the window over the small result picks the best validation reg.
