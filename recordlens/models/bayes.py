@@ -240,7 +240,7 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
         "_pid", "smoothing",
         F.transform(features, lambda e: e["j"]).alias("fj"), F.transform(features, lambda e: e["x"]).alias("fx"),
         F.coalesce(F.col("label_idx"), F.lit(-1)).cast("bigint").alias("_true"),
-        F.pmod(F.xxhash64("_pid"), F.lit(groups)).alias("_group"))
+        F.pmod(F.xxhash64("_pid"), F.lit(groups)).cast("int").alias("_group"))
     copies = _model_rows(model).withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     # Scoring is CPU-bound on few bytes: an explicit partition count keeps one
     # task per group instead of letting adaptive execution merge them.
