@@ -63,8 +63,11 @@ def top_items_in_top_groups(df: DataFrame, group: str, item: str, k: int, n: int
     top_groups = sizes.orderBy(F.desc(population), F.asc(group)).limit(k)
     top_groups = top_groups.withColumn(
         group_rank, F.row_number().over(Window.orderBy(F.desc(population), F.asc(group))).cast("int"))
-    chosen = pairs.where(F.col(item).isNotNull()).join(F.broadcast(top_groups), group)
-    ranked = rank_within(chosen, group, [F.desc(count), F.asc(item)], n, item_rank)
+    chosen = pairs.join(F.broadcast(top_groups), group)
+    # NULL items are ranked last and dropped after the window, so both uses of
+    # `pairs` stay one plan and Spark computes the pair counts once.
+    ranked = rank_within(chosen, group, [F.col(item).isNull().asc(), F.desc(count), F.asc(item)], n, item_rank)
+    ranked = ranked.where(F.col(item).isNotNull())
     return ranked.select(group, population, group_rank, item, count, item_rank)
 
 
