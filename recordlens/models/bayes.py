@@ -126,9 +126,12 @@ def parameters(model: NaiveBayesModel) -> DataFrame:
     return joined.select("smoothing", label, "j", "log_prior", theta.alias("log_theta"))
 
 
-#: Largest number of non-zero counts for which the model is copied to every
-#: scoring group; beyond it the top label is found relationally.
+#: Largest number of non-zero counts for which the model is copied to the
+#: scoring groups; beyond it the top label is found relationally.
 KERNEL_ENTRIES = 20_000_000
+#: Most model rows made by copying (copies x non-zero counts); it caps the
+#: number of scoring groups on large clusters.
+COPY_BUDGET = 200_000_000
 
 
 def model_shape(model: NaiveBayesModel) -> tuple[int, int]:
@@ -214,8 +217,8 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
     when training never saw it).
 
     The model's non-zero counts are measured first. Within ``entries_limit``,
-    pairs are hashed into as many groups as shuffle partitions, the model is
-    copied once per group, and each group is scored by a vectorised NumPy kernel
+    pairs are hashed into groups (as many as shuffle partitions, fewer when the
+    copies would exceed ``COPY_BUDGET`` rows), the model is copied once per group, and each group is scored by a vectorised NumPy kernel
     (``cogroup().applyInPandas``): the list-by-label product exists only block by
     block in memory, never as rows. Beyond the limit, the top label is found
     relationally (:func:`_score_sparse`), which never forms that product; the
@@ -224,11 +227,13 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
     spark = pairs.sparkSession
     cols = [features] + ([label] if label else [])
     distinct = pairs.select(*cols).distinct()
-    if model.deltas.count() > entries_limit:
+    entries = model.deltas.count()
+    if entries > entries_limit:
         if label:
             raise ValueError("ranking the true label needs a model within the scoring limit")
         return _score_sparse(model, distinct, features).withColumn("n_higher", F.lit(None).cast("int"))
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, min(partitions, COPY_BUDGET // max(entries + model.labels, 1)))
     keyed = distinct.withColumn("smoothing", _smoothing_values(model.smoothing))
     if label:
         keyed = keyed.join(model.classes.select("smoothing", F.col(model.label).alias(label), "label_idx"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from recordlens.operators.records import distinct_records
+from recordlens.operators.records import dedupe_records
 from recordlens.plans.outputs import materialize
 from recordlens.session import work_folder
 from recordlens.sources import lines as rl
@@ -77,8 +77,13 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def merge_updates(base: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert: the latest line per record replaces the base row; new records are inserted."""
-    records = distinct_records(base, *PERSON_COLUMNS[1:])
+    """Upsert: the latest line per record replaces the base row; new records are inserted.
+
+    Both sides are aggregated by record id (copies dropped, latest line kept), so
+    each is already hash-partitioned on the join key and the full outer join adds
+    no further shuffle of the registry.
+    """
+    records = dedupe_records(base.select(*PERSON_COLUMNS))
     updates = latest_lines(lines).withColumn("_line", F.lit(True))
     merged = records.alias("b").join(updates.alias("u"), "record_id", "full_outer")
     from_line = F.col("u._line").isNotNull()
