@@ -73,7 +73,8 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     parsed = rl.with_validation(lines).where(F.col("reason").isNull())
     candidate = F.struct(rl.line_order().alias("order"), F.struct(*rl.typed_fields()).alias("row"))
     latest = parsed.groupBy(rl.typed_fields()[0].alias("record_id")).agg(F.max(candidate).alias("_best"))
-    return latest.select(*[F.col(f"_best.row.{c}").alias(c) for c in PERSON_COLUMNS])
+    # The grouping column itself is kept, so the result stays hash-partitioned by record id.
+    return latest.select("record_id", *[F.col(f"_best.row.{c}").alias(c) for c in PERSON_COLUMNS[1:]])
 
 
 def merge_updates(base: DataFrame, lines: DataFrame) -> DataFrame:
