@@ -35,14 +35,16 @@ def _district_task(folder, label, feature):
     return people, model, predicted, probability, higher
 
 
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 @pytest.mark.parametrize("job,label,feature", [
     (classifiers.predict_addr_city, "addr_city", "addr_district"),
     (classifiers.predict_reg_city, "reg_city", "reg_district"),
 ])
-def test_city_from_district(spark, sf001, job, label, feature):
-    people, _, predicted, _, higher = _district_task(sf001, label, feature)
+def test_city_from_district(spark, request, folder_name, job, label, feature):
+    folder = request.getfixturevalue(folder_name)
+    people, _, predicted, _, higher = _district_task(folder, label, feature)
     expected = bb.accuracy(list(people["split"]), list(people[label]), predicted, higher, 5)
-    check(by_key(job(spark, sf001), "split"), expected, top_k=True)
+    check(by_key(job(spark, folder), "split"), expected, top_k=True)
 
 
 def test_addr_city_rows(spark, sf001):
@@ -98,8 +100,10 @@ def _hashed_gender(folder, smoothing):
     return bb.accuracy(list(people["split"]), labels, predicted)
 
 
-def test_gender_hashed(spark, sf001):
-    check(by_key(classifiers.predict_gender_hashed(spark, sf001), "split"), _hashed_gender(sf001, 1.0))
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_gender_hashed(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    check(by_key(classifiers.predict_gender_hashed(spark, folder), "split"), _hashed_gender(folder, 1.0))
 
 
 def test_smoothing_sweep(spark, sf001):
@@ -108,7 +112,9 @@ def test_smoothing_sweep(spark, sf001):
         check({sp: r for (s, sp), r in result.items() if s == a}, _hashed_gender(sf001, a))
 
 
-def test_birth_city(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_birth_city(spark, request, folder_name):
+    sf001 = request.getfixturevalue(folder_name)
     people = bb.split_rows(sf001)
     people = people.assign(split=bb.resplit(people["record_id"], 8000))
     result = by_key(classifiers.predict_birth_city(spark, sf001), "encoding", "split")
@@ -161,7 +167,9 @@ def test_last_name_top20(spark, sf001):
     check(by_key(classifiers.predict_last_name_top20(spark, sf001), "split"), expected, top_k=True)
 
 
-def test_last_name_hashed(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_last_name_hashed(spark, request, folder_name):
+    sf001 = request.getfixturevalue(folder_name)
     people = bb.split_rows(sf001)
     people = people[people["last_name"].notna()].reset_index(drop=True)
     lists, d = bb.hashed_characters(people, "addr_district")
@@ -196,10 +204,12 @@ def _train_vocab_gender(folder):
     return {(r, s): p for r, s, p in zip(people["record_id"], people["split"], predicted)}
 
 
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 @pytest.mark.parametrize("job", [classifiers.fit_on_train_scoring, classifiers.model_save_reload])
-def test_fit_on_train(spark, sf001, job):
-    expected = _train_vocab_gender(sf001)
-    got = {(r["record_id"], r["split"]): r["predicted"] for r in job(spark, sf001).collect()}
+def test_fit_on_train(spark, request, folder_name, job):
+    folder = request.getfixturevalue(folder_name)
+    expected = _train_vocab_gender(folder)
+    got = {(r["record_id"], r["split"]): r["predicted"] for r in job(spark, folder).collect()}
     assert got == expected
 
 
