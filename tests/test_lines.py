@@ -25,7 +25,10 @@ def person(record_id, city="CITY_A", first="ARO", extra="<NULL>", id_number="100
 
 def line_rows():
     t = dt.datetime(2018, 1, 1, 8, tzinfo=UTC)
-    day = lambda d: f"incoming/batch_day=2018-01-{d:02d}/part-00000"
+
+    def day(d):
+        return f"incoming/batch_day=2018-01-{d:02d}/part-00000"
+
     return [
         (1, day(1), 1, t, person(11)),
         (2, day(1), 2, t + dt.timedelta(hours=1), person(12, city="CITY_C")),
