@@ -42,10 +42,16 @@ def rank_within(counts: DataFrame, group, order: list[Column], n: int, rank: str
 
 def top_items_per_group(df: DataFrame, group, item: str, n: int, count: str = "n",
                         rank: str = "rank") -> DataFrame:
-    """The ``n`` most frequent non-NULL items in each group; ties never add rows."""
+    """The ``n`` most frequent non-NULL items in each group; ties never add rows.
+
+    A NULL item is counted, ranked last and dropped after the window rather than
+    filtered first: the filter would otherwise be pushed into the scan, and a job
+    that also aggregates ``df`` another way would read and shuffle it twice.
+    """
     groups = [group] if isinstance(group, str) else list(group)
-    counts = count_by(df.where(F.col(item).isNotNull()), *groups, item, name=count)
-    return rank_within(counts, groups, [F.desc(count), F.asc(item)], n, rank)
+    counts = count_by(df, *groups, item, name=count)
+    order = [F.col(item).isNull().asc(), F.desc(count), F.asc(item)]
+    return rank_within(counts, groups, order, n, rank).where(F.col(item).isNotNull())
 
 
 def top_items_in_top_groups(df: DataFrame, group: str, item: str, k: int, n: int,

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of intermediates are removed once their plans are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (line texts seen, latest line per record) grows with the
     # data; RocksDB keeps it on local disk instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
