@@ -132,6 +132,10 @@ KERNEL_ENTRIES = 20_000_000
 #: Most model rows made by copying (copies x non-zero counts); it caps the
 #: number of scoring groups on large clusters.
 COPY_BUDGET = 200_000_000
+#: Scores (lists x labels) and feature lists per scoring group: enough work to
+#: amortise a model copy, small enough to spread the work over many tasks.
+CELLS_PER_GROUP = 500_000
+LISTS_PER_GROUP = 4096
 
 
 def model_shape(model: NaiveBayesModel) -> tuple[int, int]:
@@ -217,8 +221,9 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
     when training never saw it).
 
     The model's non-zero counts are measured first. Within ``entries_limit``,
-    pairs are hashed into groups (as many as shuffle partitions, fewer when the
-    copies would exceed ``COPY_BUDGET`` rows), the model is copied once per group, and each group is scored by a vectorised NumPy kernel
+    pairs are hashed into groups (one per ``LISTS_PER_GROUP`` pairs or
+    ``CELLS_PER_GROUP`` scores, whichever asks for more, at most the shuffle partitions, fewer when the copies would exceed ``COPY_BUDGET`` rows),
+    the model is copied once per group, and each group is scored by a vectorised NumPy kernel
     (``cogroup().applyInPandas``): the list-by-label product exists only block by
     block in memory, never as rows. Beyond the limit, the top label is found
     relationally (:func:`_score_sparse`), which never forms that product; the
@@ -232,8 +237,6 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
         if label:
             raise ValueError("ranking the true label needs a model within the scoring limit")
         return _score_sparse(model, distinct, features).withColumn("n_higher", F.lit(None).cast("int"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(1, min(partitions, COPY_BUDGET // max(entries + model.labels, 1)))
     keyed = distinct.withColumn("smoothing", _smoothing_values(model.smoothing))
     if label:
         keyed = keyed.join(model.classes.select("smoothing", F.col(model.label).alias(label), "label_idx"),
@@ -241,6 +244,10 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
     else:
         keyed = keyed.withColumn("label_idx", F.lit(None).cast("int"))
     keyed = cut_lineage(keyed.withColumn("_pid", F.monotonically_increasing_id()))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lists = keyed.count()
+    wanted = max(-(-lists // LISTS_PER_GROUP), -(-lists * max(model.labels, 1) // CELLS_PER_GROUP))
+    groups = max(1, min(partitions, wanted, COPY_BUDGET // max(entries + model.labels, 1)))
     lists = keyed.select(
         "_pid", "smoothing",
         F.transform(features, lambda e: e["j"]).alias("fj"), F.transform(features, lambda e: e["x"]).alias("fx"),
