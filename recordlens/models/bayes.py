@@ -15,10 +15,10 @@ sparse correction from the features the label did see. The model is therefore
 ``K`` class rows plus the non-zero counts: its size follows the label and feature
 vocabularies, never the number of rows.
 
-Scoring works on distinct feature lists, not rows. For each list, the sparse
-corrections are joined in by feature id, and all ``K`` scores are evaluated in
-one array expression against the per-label arrays (one row per model, attached
-by a broadcast join), so the list-by-label product is never shuffled. Several
+Scoring works on distinct feature lists, not rows. Lists are hashed into
+groups, the model (label rows and non-zero counts) is copied once per group,
+and a vectorised NumPy kernel scores each group block by block, so the
+list-by-label product is never materialised as rows or shuffled. Several
 smoothing values are fitted and scored in the same pass.
 """
 

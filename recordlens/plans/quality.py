@@ -76,7 +76,8 @@ def approx_distinct_last_names_by_city(spark: SparkSession, folder: str) -> Data
     HyperLogLog++ registers merge map-side, so a city's names are never gathered.
     Cities whose estimate is small get an exact count from their distinct
     (city, name) pairs; that side is bounded by ``EXACT_DISTINCT_LIMIT`` names
-    per city.
+    per city. The list of small cities is left to adaptive execution, which
+    broadcasts it when its measured size allows.
     """
     people = distinct_records(person_records(spark, folder).where(F.col("addr_city").isNotNull()),
                               "addr_city", "last_name")
@@ -84,7 +85,7 @@ def approx_distinct_last_names_by_city(spark: SparkSession, folder: str) -> Data
         F.count(F.lit(1)).alias("n_records"),
         F.approx_count_distinct("last_name", DISTINCT_RSD).alias("_est"))
     small = sketch.where(F.col("_est") <= EXACT_DISTINCT_LIMIT).select("addr_city")
-    exact = (people.where(F.col("last_name").isNotNull()).join(F.broadcast(small), "addr_city", "left_semi")
+    exact = (people.where(F.col("last_name").isNotNull()).join(small, "addr_city", "left_semi")
              .select("addr_city", "last_name").distinct()
              .groupBy("addr_city").agg(F.count(F.lit(1)).alias("_exact")))
     joined = sketch.join(exact, "addr_city", "left")
