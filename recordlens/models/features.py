@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlens.functions.text import code_points, md5_bucket
+from recordlens.operators.vocab import BROADCAST_VALUES, dense_dictionary, index_counts
 from recordlens.session import cut_lineage
-from recordlens.operators.vocab import dense_dictionary, index_counts
 
 FEATURE_TYPE = T.ArrayType(T.StructType([
     T.StructField("j", T.LongType()),
@@ -29,6 +29,7 @@ FEATURE_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
+
 def _entry(j: Column, x: Column) -> Column:
     return F.struct(j.cast("bigint").alias("j"), x.cast("double").alias("x"))
 
@@ -76,7 +77,12 @@ class FittedEncoding:
         out = df
         for p, (col, vocab) in enumerate(zip(self.columns, self.vocabs)):
             code = "code" if self.mode == "single_code" else "idx"
-            out = out.join(vocab.select(F.col(col), F.col(code).alias(f"_idx{p}")), col, "left")
+            side = vocab.select(F.col(col), F.col(code).alias(f"_idx{p}"))
+            # The size was counted at fit time: a hot value (one district name
+            # shared by every city) then never concentrates rows in one task.
+            if self.sizes[p] <= BROADCAST_VALUES:
+                side = F.broadcast(side)
+            out = out.join(side, col, "left")
         return out
 
     def transform(self, df: DataFrame, name: str = "features") -> DataFrame:

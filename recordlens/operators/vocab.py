@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from recordlens.session import cut_lineage
+
 
 def global_positions(df: DataFrame, order: list[Column], coarse: list[tuple[Column, bool]],
                      name: str = "idx") -> DataFrame:
@@ -65,12 +67,21 @@ def dense_dictionary(df: DataFrame, col: str, name: str = "code") -> DataFrame:
     return ranked.select(col, (F.col("_pos") + 1).cast("int").alias(name))
 
 
-def lookup_codes(df: DataFrame, col: str, vocab: DataFrame, code: str, default: int = 0) -> DataFrame:
+#: Vocabularies of at most this many values are broadcast to the rows they code.
+BROADCAST_VALUES = 1_000_000
+
+
+def lookup_codes(df: DataFrame, col: str, vocab: DataFrame, code: str, default: int = 0,
+                 broadcast_values: int = BROADCAST_VALUES) -> DataFrame:
     """Replaces ``col`` by its vocabulary code; NULL and unseen values get ``default``.
 
-    A left equi-join: Spark broadcasts the vocabulary when its measured size is
-    under the broadcast threshold and otherwise shuffles both sides, with AQE
-    splitting a hot value's partition.
+    The vocabulary is written once to the checkpoint folder and counted. Within
+    ``broadcast_values`` it is broadcast, so a value shared by a large share of
+    the rows never gathers them in one task; beyond it both sides are shuffled
+    and adaptive execution splits a hot value's partition.
     """
-    joined = df.join(vocab.select(col, code), col, "left")
+    side = cut_lineage(vocab.select(col, code))
+    if side.count() <= broadcast_values:
+        side = F.broadcast(side)
+    joined = df.join(side, col, "left")
     return joined.withColumn(code, F.coalesce(F.col(code), F.lit(default)).cast("int"))
