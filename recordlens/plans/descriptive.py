@@ -237,3 +237,21 @@ def name_gender_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
                                               F.count_if(F.col("gender") == FEMALE).alias("n_k"))
     both = counts.where((F.col("n_e") > 0) & (F.col("n_k") > 0))
     return both.withColumn("share_e", F.col("n_e") / (F.col("n_e") + F.col("n_k")))
+
+
+def birth_city_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per birth city: people born there, and how many still live or are registered there.
+
+    Cities are compared as stored; NULL residence or registration cities count as
+    elsewhere. One aggregation over distinct records, keyed by the birth city,
+    with partial aggregation absorbing a city that holds many of the records.
+    """
+    people = _people(spark, folder, "birth_city", "addr_city", "reg_city").where(F.col("birth_city").isNotNull())
+    stays = people.groupBy("birth_city").agg(
+        F.count(F.lit(1)).alias("n_born"),
+        F.count_if(F.col("addr_city") == F.col("birth_city")).alias("n_living_there"),
+        F.count_if(F.col("reg_city") == F.col("birth_city")).alias("n_registered_there"))
+    return stays.withColumns({
+        "share_living_there": F.col("n_living_there") / F.col("n_born"),
+        "share_registered_there": F.col("n_registered_there") / F.col("n_born"),
+    })
