@@ -138,11 +138,6 @@ CELLS_PER_GROUP = 500_000
 LISTS_PER_GROUP = 4096
 
 
-def model_shape(model: NaiveBayesModel) -> tuple[int, int]:
-    """``(K, D)``: labels seen in training and feature dimensions."""
-    return model.labels, model.dimension
-
-
 def _weight(features: str) -> Column:
     return F.aggregate(F.col(features), F.lit(0.0), lambda acc, e: acc + e["x"])
 
