@@ -114,3 +114,17 @@ def test_logistic_matches_newton_on_weighted_examples(spark):
     assert agree > 0.99
     model = logistic.classifier(0.1).fit(df)
     assert np.allclose(model.coefficients.toArray(), beta, atol=1e-4)
+
+
+def test_large_models_fall_back_to_relational_scoring(spark):
+    rows = [("train", "X", "a"), ("train", "Y", "b"), ("train", "X", "b"), ("test", "Y", "a")]
+    ex = evaluation.aggregate_examples(spark.createDataFrame(rows, "split string, label string, f string"), "label", "f")
+    encoding = feats.one_hot(ex, "f", weight="n", drop_last=False)
+    encoded = encoding.transform(ex)
+    model = bayes.fit(encoded.where(F.col("split") == "train"), "label", encoding.dimension)
+    limited = {tuple(map(tuple, r["features"])): r["predicted"]
+               for r in bayes.predict(model, encoded, label=None, entries_limit=0).collect()}
+    full = {tuple(map(tuple, r["features"])): r["predicted"] for r in bayes.score(model, encoded).collect()}
+    assert limited == full
+    with pytest.raises(ValueError):
+        bayes.predict(model, encoded, label="label", entries_limit=0)
