@@ -24,6 +24,8 @@ _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _INVERSE)}
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
 FOLD[9:14] = 32
+#: The same, with ASCII punctuation read as space.
+FOLD_LETTERS = np.where((FOLD >= 97) & (FOLD <= 122) | (FOLD >= 48) & (FOLD <= 57) | (FOLD >= 128), FOLD, np.uint8(32))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,9 +89,9 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = FOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints, starts and ends of all words, and each text's first word (one more at the end)."""
-    folded = FOLD[data]
+    folded = fold[data]
     solid = np.zeros(len(data) + 2, bool)
     solid[1:-1] = folded != 32
     edge = np.zeros(len(data) + 1, bool)
