@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.llm.text import SpanHasher, chunks, frame, mix
@@ -261,3 +261,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     runs = whole.unionByName(edges).distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     return (dealt.join(runs, "row", "left").select("row", "doc_id", "text", "runs")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in a 200-byte string found elsewhere too."""
+    return remove_repeated_bytes(spark.read.parquet(f"{folder}/documents.parquet"))
