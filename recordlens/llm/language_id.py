@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordlens.llm.text import chunks, frame, texts
 
@@ -96,12 +97,13 @@ def fit(docs: DataFrame) -> CodewordModel:
     return CodewordModel([r.lang for r in rows], pa.array([r.text for r in rows], pa.string()))
 
 
-def identify_languages(docs: DataFrame, train: DataFrame | None = None) -> DataFrame:
+def identify_languages(docs: DataFrame, train: DataFrame | None = None, whole: bool = False) -> DataFrame:
     """The language of every text, learned from ``train`` (by default the rows of ``docs`` that aren't held out).
 
     Columns: doc_id; held_out (crc32 of the id as text is divisible by 5);
     lang_pred, ``und`` where the text is NULL or has no letter, or where nothing
-    was learned; score from 0 to 1; second_lang; ambiguous. One row per input row.
+    was learned; score from 0 to 1; second_lang; ambiguous. One row per input
+    row, which ``whole`` adds as struct ``document``.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit((docs if train is None else train).where(~held_out))
@@ -116,12 +118,15 @@ def identify_languages(docs: DataFrame, train: DataFrame | None = None) -> DataF
             known = known.to_numpy(zero_copy_only=False) & bool(model.languages)
             best = names[np.where(known, first, -1)]
             runner = names[np.where(known & (first != second), second, -1)]
-            yield frame(_RESULT, batch.column("doc_id"), batch.column("held_out"), best,
-                        np.where(known, np.clip(agree[0], 0, 1), 0.0), runner,
-                        ~known | (first != second) & (agree[0] - agree[1] < CLEAR_LEAD))
-
-    return (docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double, second_lang string, ambiguous boolean"))
+            result = frame(_RESULT, batch.column("doc_id"), batch.column("held_out"), best,
+                           np.where(known, np.clip(agree[0], 0, 1), 0.0), runner,
+                           ~known | (first != second) & (agree[0] - agree[1] < CLEAR_LEAD))
+            yield result.append_column("document", batch.column("document")) if whole else result
+
+    read = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"),
+                       *[F.struct("*").alias("document")] * whole)
+    schema = StructType.fromDDL("doc_id long, held_out boolean, lang_pred string, score double, second_lang string, ambiguous boolean")
+    return read.mapInArrow(run, StructType(schema.fields + read.schema.fields[3:]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

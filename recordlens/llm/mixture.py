@@ -71,19 +71,17 @@ def _hash(*columns: str | Column) -> Column:
     return F.xxhash64(F.lit("mixture"), *columns)
 
 
-def mix_sources(docs: DataFrame, shards: int = 64, keep: list[str] | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, shards: int = 64) -> DataFrame:
     """How often each document enters the mix, and in which shards.
 
     One row per input row: doc_id, size (words; NULL text has none), source_size,
     target (words its source should give), taken (words it gives, repeats
-    counted), shards (one entry for each time it is taken). A NULL source is a
-    source of its own. ``keep`` names further columns of ``docs`` to carry along.
-    One row for each source, and for each source and shard, passes the driver.
+    counted), shards (one entry for each time it is taken) and row (a fingerprint
+    of id and text). A NULL source is a source of its own. One row for each
+    source, and for each source and shard, passes the driver.
     """
     spark = docs.sparkSession
-    keep = [c for c in keep or [] if c != "doc_id"]
-    carried = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.lit(None).cast("string")
-    sized = cut_lineage(docs.select("doc_id", F.col("source").cast("string"), carried.alias("carried"),
+    sized = cut_lineage(docs.select("doc_id", F.col("source").cast("string"), F.xxhash64("doc_id", "text").alias("row"),
                                     F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
@@ -94,7 +92,7 @@ def mix_sources(docs: DataFrame, shards: int = 64, keep: list[str] | None = None
                      "rest": target - passes * row["size"], "blocks": min(-(-row.docs // DOCS_PER_BLOCK), MOST_BLOCKS)})
     plan_table = _rows(spark, plan, "source:string,no:int,source_size:long,target:double,passes:int,rest:double,blocks:int")
     docs = (sized.join(plan_table.withColumnRenamed("source", "planned"), F.col("source").eqNullSafe(F.col("planned")))
-            .withColumn("order", _hash("doc_id", "size"))
+            .withColumn("order", _hash("row"))
             .withColumn("block", F.pmod(_hash("order"), "blocks").cast("int")))
 
     # Where each block starts in its source's permuted order, and which passes take it.
@@ -114,7 +112,7 @@ def mix_sources(docs: DataFrame, shards: int = 64, keep: list[str] | None = None
              .join(spans.alias("s"), F.expr("b.no = s.no and turn >= low and turn < high"))
              .groupBy("b.no", "block").agg(F.array_sort(F.collect_list(F.struct("pass", "shard"))).alias("dealt")))
 
-    within = Window.partitionBy("no", "block").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("no", "block").orderBy("order", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = (docs.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(blocks.select("no", "block", "start"), ["no", "block"])
               .join(dealt, ["no", "block"], "left")
@@ -122,8 +120,16 @@ def mix_sources(docs: DataFrame, shards: int = 64, keep: list[str] | None = None
               .withColumn("times", F.col("passes") + (F.col("start") + F.col("before") + F.col("size") / 2 < F.col("rest")).cast("int")))
     return placed.select(
         "doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"),
-        F.coalesce(F.transform(F.slice("dealt", 1, F.col("times")), lambda x: x["shard"]), F.array().cast("array<int>")).alias("shards"),
-        *[F.col("carried")[c].alias(c) for c in keep])
+        F.coalesce(F.transform(F.slice("dealt", 1, F.col("times")), lambda x: x["shard"]), F.array().cast("array<int>")).alias("shards"), "row")
+
+
+def mixed_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
+    """The mix itself: every column of ``docs``, a row for each time it is taken, shard by shard in random order."""
+    taken = (mix_sources(docs, shards).where("size(shards) > 0").groupBy(F.col("row").alias("taken"))
+             .agg(F.flatten(F.collect_list("shards")).alias("shards")))
+    whole = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row")).dropDuplicates(["row"])
+    return (whole.join(taken, F.col("row") == F.col("taken")).select("document", F.posexplode("shards").alias("copy", "shard"), "row")
+            .repartition("shard").sortWithinPartitions("shard", _hash("row", "copy")).select("document.*"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
