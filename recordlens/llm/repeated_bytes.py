@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from recordlens.llm.text import SpanHasher, chunks, frame, mix
 #: What is known of a sampled suffix: its whole surroundings recur; another one
 #: begins alike but has other surroundings; the same, seen within its own batch.
 WHOLE, PARTLY, MIXED = 1, 2, 4
+#: Windows compared at once; bounds the memory of a task.
+MOST_WINDOWS = 500_000
 
 _SAMPLE = pa.schema([("begin", pa.int64()), ("around", pa.int64()), ("row", pa.int64()), ("place", pa.int64()),
                      ("state", pa.int8()), ("settled", pa.bool_())])
@@ -176,46 +179,53 @@ def _compare(length: int):
     """Runs covered by windows that occur in two or more of a range's contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), _WINDOW).combine_chunks()
-        if not table.num_rows:
-            return
-        context = table.column("context").to_pylist()
-        row, base = (table.column(n).to_numpy() for n in ("row", "start"))
-        sizes = np.fromiter(map(len, context), np.int64, len(context))
-        data = np.frombuffer(b"".join(context), np.uint8)
-        del table, context
-        begins = np.cumsum(sizes) - sizes
-        counts = sizes - length + 1
-        owner = np.repeat(np.arange(len(sizes)), counts)
-        shift = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = begins[owner] + shift
-        prints = SpanHasher(data)(at, at + length)
-        place = mix(row.astype(np.uint64))[owner] + (base[owner] + shift).astype(np.uint64)
-        order = np.lexsort((place, prints))
-        new = _groups(prints[order])
-        group = np.cumsum(new) - 1
-        # A window that two suffixes of one text sample is still one window.
-        different = np.bincount(group, _groups(prints[order], place[order]))[group] > 1
-        hit = np.zeros(len(order), bool)
-        hit[order] = different
-        hit = np.flatnonzero(hit)
-        # Fingerprints agree; the bytes decide.
-        leader = order[np.flatnonzero(new)]
-        group_of = np.empty(len(order), np.int64)
-        group_of[order] = group
-        same = np.ones(len(hit), bool)
-        eights = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
-        for k in [*range(0, length - 8, 8), length - 8]:
-            same &= eights[at[hit] + k] == eights[at[leader[group_of[hit]]] + k]
-        hit = hit[same]
-        begin = base[owner[hit]] + shift[hit]
-        first = np.ones(len(hit), bool)
-        first[1:] = (owner[hit][1:] != owner[hit][:-1]) | (np.diff(begin) > length)
-        last = np.append(first[1:], True)[: len(hit)]
-        yield frame(_RUN, row[owner[hit[first]]], begin[first], begin[last] + length)
+        table = pa.Table.from_batches(list(batches), _WINDOW)
+        table = table.sort_by("part")
+        part = table.column("part").to_numpy()
+        ends = np.append(np.flatnonzero(part[1:] != part[:-1]) + 1, len(part))
+        windows = np.cumsum(pc.binary_length(table.column("context")).to_numpy().astype(np.int64) - length + 1)
+        first = 0
+        while first < len(part):  # equal windows share their part, so parts are compared some at a time
+            reach = windows[first] + MOST_WINDOWS
+            last = max(int(ends[max(np.searchsorted(windows[ends - 1], reach) - 1, 0)]), int(ends[np.searchsorted(ends, first, "right")]))
+            yield _runs(table.slice(first, last - first), length)
+            first = last
     return run
 
 
+def _runs(table: pa.Table, length: int) -> pa.RecordBatch:
+    context = table.column("context").to_pylist()
+    row, base = (table.column(n).to_numpy() for n in ("row", "start"))
+    sizes = np.fromiter(map(len, context), np.int64, len(context))
+    data = np.frombuffer(b"".join(context), np.uint8)
+    begins = np.cumsum(sizes) - sizes
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    shift = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = begins[owner] + shift
+    prints = SpanHasher(data)(at, at + length)
+    place = mix(row.astype(np.uint64))[owner] + (base[owner] + shift).astype(np.uint64)
+    order = np.lexsort((place, prints))
+    new = _groups(prints[order])
+    group = np.cumsum(new) - 1
+    # A window that two suffixes of one text sample is still one window.
+    different = np.bincount(group, _groups(prints[order], place[order]))[group] > 1
+    leader = np.empty(len(order), np.int64)
+    leader[order] = order[np.flatnonzero(new)][group]
+    hit = np.sort(order[different])
+    # Fingerprints agree; the bytes decide.
+    same = np.ones(len(hit), bool)
+    eights = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
+    for k in [*range(0, length - 8, 8), length - 8]:
+        same &= eights[at[hit] + k] == eights[at[leader[hit]] + k]
+    hit = hit[same]
+    begin = base[owner[hit]] + shift[hit]
+    first = np.ones(len(hit), bool)
+    first[1:] = (owner[hit][1:] != owner[hit][:-1]) | (np.diff(begin) > length)
+    last = np.append(first[1:], True)[: len(hit)]
+    return frame(_RUN, row[owner[hit[first]]], begin[first], begin[last] + length)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts and hashes what is left of each text after its runs are cut out."""
     for batch in batches:
