@@ -44,12 +44,15 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, sizes: list[int], walk: in
     bits = mix(hashes ^ np.uint64(0xA0761D6478BD642F * (walk + 1) & (1 << 64) - 1))
     picks = {size: set(np.random.default_rng([walk, size]).choice(size * 3 // 2, SAMPLED, replace=False).tolist()) for size in sizes}
     keys = {size: np.full(len(starts), size, np.uint64) for size in sizes}
-    at = starts.copy()
+    at, move = starts.copy(), np.empty(len(starts), np.uint64)
     for step in range(max(max(p) for p in picks.values()) + 1 if sizes else 0):
         for size in sizes:
             if step in picks[size]:
                 keys[size] = mix(keys[size] * np.uint64(0x9E3779B97F4A7C15) + hashes[at])
-        at += (bits[at] >> np.uint64(step % 64) & np.uint64(1)).astype(np.int64)
+        np.take(bits, at, out=move, mode="clip")
+        move >>= np.uint64(step % 64)
+        move &= np.uint64(1)
+        at += move.view(np.int64)
     return keys
 
 

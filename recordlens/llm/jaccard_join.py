@@ -29,9 +29,9 @@ FAMILY_BYTES = 64 << 20
 
 _INFO = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _PACKED = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary()), ("sets", pa.binary()), ("sizes", pa.binary())])
-_SHARED = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("tokens", pa.binary())])
+_SHARED = pa.schema([("bundle", pa.int32()), ("entries", pa.binary())])
 _RANKED = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("tokens", pa.binary()), ("rare", pa.list_(pa.int64()))])
-_TOKEN = np.dtype([("sets", "<u4"), ("token", "<u8")])
+_ENTRY = np.dtype([("set_id", "<i8"), ("size", "<u4"), ("count", "<u4"), ("token", "<u8")])
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,29 +119,36 @@ def _count(parts: int):
             _, group, count = np.unique(token, return_inverse=True, return_counts=True)
             use = count[group] > 1
             token, sets, size, count = token[use], sets[use], size[use], count[group][use]
-            order = np.argsort(sets, kind="stable")
-            items = np.zeros(len(order), _TOKEN)
-            items["sets"], items["token"] = count[order], token[order] * np.uint64(parts) + np.uint64(part)
-            first = np.flatnonzero(np.insert(np.diff(sets[order]) != 0, 0, True)) if len(order) else order
-            ends = np.append(first, len(order)).astype(np.int32) * _TOKEN.itemsize
-            packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(items.tobytes())])
-            yield frame(_SHARED, sets[order][first], size[order][first], packed)
+            entries = np.zeros(len(token), _ENTRY)
+            entries["set_id"], entries["size"], entries["count"] = sets, size, count
+            entries["token"] = token * np.uint64(parts) + np.uint64(part)
+            bundle = sets % parts
+            entries = entries[np.argsort(bundle, kind="stable")]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(bundle, minlength=parts))])
+            full = np.flatnonzero(np.diff(ends))
+            yield frame(_SHARED, full, [entries[ends[b]:ends[b + 1]].tobytes() for b in full])
     return run
 
 
 def _rank(percent: int):
-    """Puts each set's shared shingles in order of rarity and names those that a similar set must share one of."""
+    """Sets with enough shared shingles, these in order of rarity, and those that a similar set must share one of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundles: dict[int, list[bytes]] = {}
         for batch in batches:
-            tokens, rare = [], []
-            for size, items in zip(batch.column("size").to_pylist(), batch.column("items").to_pylist()):
-                item = np.frombuffer(b"".join(items), _TOKEN)
-                item = item[np.lexsort((item["token"], item["sets"]))]["token"]
-                least = -(-percent * size // 100)  # what a similar set shares
-                tokens.append(item.tobytes())
-                rare.append(item[:max(len(item) - least + 1, 0)].view(np.int64))
-            yield frame(_RANKED, batch.column("set_id"), batch.column("size"), tokens, rare)
+            for bundle, entries in zip(*(batch.column(n).to_pylist() for n in _SHARED.names)):
+                bundles.setdefault(bundle, []).append(entries)
+        for bundle in list(bundles):
+            entries = np.frombuffer(b"".join(bundles.pop(bundle)), _ENTRY)
+            entries = entries[np.lexsort((entries["token"], entries["count"], entries["set_id"]))]
+            sets, first, count = np.unique(entries["set_id"], return_index=True, return_counts=True)
+            size = entries["size"][first].astype(np.int64)
+            least = -(-percent * size // 100)  # what a similar set shares
+            enough = count >= least
+            tokens = entries["token"]
+            rows = list(zip(first[enough].tolist(), count[enough].tolist(), least[enough].tolist()))
+            yield frame(_RANKED, sets[enough], size[enough], [tokens[a:a + n].tobytes() for a, n, _ in rows],
+                        [tokens[a:a + n - k + 1].astype("<i8") for a, n, k in rows])
     return run
 
 
@@ -224,11 +231,10 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFram
     info = cut_lineage(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id long"))
 
     shared = (docs.select("text").mapInArrow(_pack(width, parts), "part int, hashes binary, owners binary, sets binary, sizes binary")
-              .repartition(parts, "part").mapInArrow(_count(parts), "set_id long, size long, tokens binary"))
-    enough = (shared.groupBy("set_id", "size").agg(F.collect_list("tokens").alias("items"), F.sum(F.octet_length("tokens")).alias("bytes"))
-              .where(F.expr(f"100 * bytes >= {percent * _TOKEN.itemsize} * size")))
+              .repartition(parts, "part").mapInArrow(_count(parts), "bundle int, entries binary")
+              .repartition(parts, "bundle"))
     path = work_folder(spark, "shingle-sets")
-    enough.mapInArrow(_rank(percent), "set_id long, size long, tokens binary, rare array<long>").write.parquet(path)
+    shared.mapInArrow(_rank(percent), "set_id long, size long, tokens binary, rare array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
 
     # Similar sets are in the same block of sizes or in neighbouring ones.
@@ -236,7 +242,10 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFram
     listed = (sets.select("set_id", block.alias("block"), F.explode("rare").alias("token"))
               .select("set_id", F.explode(F.array(F.xxhash64("token", "block"), F.xxhash64("token", F.col("block") + 1))).alias("list")))
     heads = listed.groupBy("list").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head < last")
-    family = connected_components(listed.join(heads, "list").select("set_id", "head").distinct())
+    # A set hangs itself and all the heads of its lists on the least of them: few distinct links are left of a large family.
+    hung = listed.join(heads, "list").groupBy("set_id").agg(F.collect_set("head").alias("heads")).select(
+        F.explode(F.array_append("heads", F.col("set_id"))).alias("a"), F.array_min("heads").alias("b"))
+    family = connected_components(hung)
     families, found = _thin_out(sets.join(family, F.col("set_id") == F.col("node")).select(
         F.col("component").alias("family"), "set_id", "size", "tokens"), percent)
 
