@@ -74,6 +74,10 @@ def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def grams(text: bytes) -> list[bytes]:
+    return [text[i:i + 3] for i in range(len(text) - 2)]
+
+
 class ItemIndex:
     """Keys and wordings of benchmark items."""
 
@@ -89,6 +93,7 @@ class ItemIndex:
             if high - low >= LEAST_WORDS:
                 size = max(s for s in SIZES if s == SIZES[0] or s + STRIDE - 1 <= high - low)
                 windows.setdefault(size, []).extend((item, o, low + o) for o in range(max(high - low - size + 1, 1)))
+        self.grams = [grams(t) for t in self.texts]
         self.sizes = sorted(windows)
         self.keys, self.owners, self.maybe = [], [], []
         for walk in range(WALKS):
@@ -131,8 +136,12 @@ class ItemIndex:
             if best and best["start"] < ends[high - 1] - offsets[d] and best["end"] > starts[low] - offsets[d]:
                 continue  # this stretch was compared already
             region = b" ".join(raw[starts[i]:ends[i]] for i in range(low, high))
+            most = int(MOST_EDITS * len(self.texts[item]))
+            there = set(grams(region))
+            if sum(g in there for g in self.grams[item]) < len(self.grams[item]) - 3 * most:
+                continue  # an edit changes three trigrams at most, so there are too many edits
             edits, _ = edit_distance(self.texts[item], region)
-            if edits <= MOST_EDITS * len(self.texts[item]) and (not best or edits < best["edits"]):
+            if edits <= most and (not best or edits < best["edits"]):
                 out[d][item] = {"item_id": self.ids[item], "start": int(starts[low] - offsets[d]),
                                 "end": int(ends[high - 1] - offsets[d]), "edits": edits}
         return {d: list(found.values()) for d, found in out.items() if found}
