@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A date part counts as a number only when it is 1 to 9 ASCII digits.
-NUMBER_PART = r"^[0-9]{1,9}$"
+NUMBER_PART = r"^[0-9]{1,9}\z"
 
 #: Year that ages are measured against, and that fills a missing year.
 AS_OF_YEAR = 2018

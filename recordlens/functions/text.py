@@ -28,7 +28,8 @@ def split_bucket(key, seed: int = 42, buckets: int = 10000) -> Column:
 
 def code_points(col) -> Column:
     """The text cut into Unicode code points, spaces included; empty text gives an empty array."""
-    return F.split(_col(col), "")
+    text = _col(col)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
 
 
 def joined_code_points(*cols) -> Column:

@@ -87,7 +87,7 @@ def fit(train: DataFrame, label: str, dimension: int, smoothing=(1.0,),
         class_counts.join(totals, label, "left").fillna(0.0, ["s_total"])
         .withColumn("smoothing", _smoothing_values(smoothing))
         .withColumn("log_prior", F.log((F.col("n_c") + a) / (F.sum("n_c").over(every) + F.count(F.lit(1)).over(every) * a)))
-        .withColumn("log_theta0", F.log(a / (F.col("s_total") + F.lit(dimension) * a)))
+        .withColumn("log_theta0", F.log(a / (F.col("s_total") + F.lit(dimension) * a)) if dimension else F.lit(0.0))
         .withColumn("label_idx", (F.row_number().over(every.orderBy(F.asc(label))) - 1).cast("int")))
     deltas = cut_lineage(
         sums.where(F.col("s") != 0)

@@ -172,8 +172,9 @@ def top_last_names_in_top_cities(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_report_text(spark: SparkSession, folder: str) -> DataFrame:
     """The family-names-in-top-cities ranking as a plain-text report, written as a text folder."""
     ranked = top_last_names_in_top_cities(spark, folder)
+    cities = ranking.top_values(_people(spark, folder, "addr_city"), "addr_city", 10, rank="city_rank")
     lines = sinks.ranked_report_lines(ranked, "addr_city", "last_name", "n", "city_rank", "item_rank",
-                                      "top_last_names_in_top_cities")
+                                      "top_last_names_in_top_cities", cities)
     path = work_folder(spark, "ranked_report_text")
     sinks.write_text_lines(lines, path)
     return lines

@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from recordlens.operators.records import dedupe_records
 from recordlens.plans.outputs import materialize
-from recordlens.session import work_folder
+from recordlens.session import job_folder
 from recordlens.sources import lines as rl
 from recordlens.sources.tables import PERSON_COLUMNS, person_records, record_lines
 
@@ -28,7 +28,9 @@ def validate_record_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -57,8 +59,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
 
 
 def ingest_record_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the delivered lines into a typed table (one copy per text) and quarantines bad ones."""
-    base = work_folder(spark, "record_line_ingest")
+    """Loads the delivered lines into a typed table (one copy per text) and quarantines bad ones.
+
+    The table stays; another run over the same folder adds only lines that came since.
+    """
+    base = job_folder(spark, "record_line_ingest", folder)
     table, quarantine = f"{base}/rows", f"{base}/quarantine"
     ingest_lines(spark, record_lines(spark, folder), table, quarantine)
     return spark.read.parquet(table).select(*TYPED_COLUMNS)

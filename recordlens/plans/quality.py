@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.functions import dates
@@ -11,10 +11,8 @@ from recordlens.operators.records import distinct_records
 from recordlens.session import work_folder
 from recordlens.sources.tables import NUMERIC_COLUMNS, PERSON_COLUMNS, person_records
 
-#: Relative error of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-#: Groups whose sketch estimate is at most this are counted exactly.
-EXACT_DISTINCT_LIMIT = 200
+#: The distinct-count sketch keeps 2 to this power hashes; its relative error is 0.8%.
+SKETCH_BITS = 14
 #: Accuracy of the quantile sketch; its rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
@@ -29,22 +27,19 @@ def dedupe_person_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_record_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """NULL, empty and edge-space counts for each of the 17 columns, in one pass."""
-    records = person_records(spark, folder).distinct()
-    aggs = [F.count(F.lit(1)).alias("n_records")]
-    for c in PERSON_COLUMNS:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
-        if c in NUMERIC_COLUMNS:
-            continue
-        aggs.append(F.count_if(F.col(c) == "").alias(f"{c}__empty"))
-        aggs.append(F.count_if(edge_space(c)).alias(f"{c}__edge"))
-    totals = records.agg(*aggs)
-    zero = F.lit(0).cast("bigint")
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__null").alias("n_null"),
-                     (zero if c in NUMERIC_COLUMNS else F.col(f"{c}__empty")).alias("n_empty"),
-                     (zero if c in NUMERIC_COLUMNS else F.col(f"{c}__edge")).alias("n_edge_space"))
-            for c in PERSON_COLUMNS]
-    report = totals.select("n_records", F.explode(F.array(*rows)).alias("r"))
-    return report.select("r.column_name", "n_records", "r.n_null", "r.n_empty", "r.n_edge_space")
+    def bits(test) -> Column:
+        """One bit for each column that passes the test."""
+        return sum((F.coalesce(test(c), F.lit(False)).cast("int") * (1 << i) for i, c in enumerate(PERSON_COLUMNS)), F.lit(0))
+
+    texts = [c for c in PERSON_COLUMNS if c not in NUMERIC_COLUMNS]
+    tests = {"n_null": lambda c: F.col(c).isNull(), "n_empty": lambda c: (F.col(c) == "") if c in texts else F.lit(False),
+             "n_edge_space": lambda c: edge_space(c) if c in texts else F.lit(False)}
+    # Copies of a record are dropped after the tests, so that no long text is shuffled.
+    records = person_records(spark, folder).select("record_id", *[bits(t).alias(n) for n, t in tests.items()]).distinct()
+    totals = records.agg(F.count(F.lit(1)).alias("n_records"), *[
+        F.array(*[F.count_if(F.col(n).bitwiseAND(1 << i) > 0) for i in range(len(PERSON_COLUMNS))]).alias(n) for n in tests])
+    return totals.select("n_records", F.posexplode(F.array(*[F.lit(c) for c in PERSON_COLUMNS])).alias("i", "column_name"), *tests).select(
+        "column_name", "n_records", *[F.get(n, F.col("i")).alias(n) for n in tests])
 
 
 def duplicate_id_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,26 +66,16 @@ def invalid_id_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_last_names_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct family names per city from a mergeable sketch, exact for small cities.
+    """Distinct family names per city from one mergeable sketch, exact up to thousands of names.
 
-    HyperLogLog++ registers merge map-side, so a city's names are never gathered.
-    Cities whose estimate is small get an exact count from their distinct
-    (city, name) pairs; that side is bounded by ``EXACT_DISTINCT_LIMIT`` names
-    per city. The list of small cities is left to adaptive execution, which
-    broadcasts it when its measured size allows.
+    The sketch keeps the least hashes of a city's names, so small sets are held
+    whole and sketches of all tasks merge; NULL names don't count.
     """
     people = distinct_records(person_records(spark, folder).where(F.col("addr_city").isNotNull()),
                               "addr_city", "last_name")
-    sketch = people.groupBy("addr_city").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("last_name", DISTINCT_RSD).alias("_est"))
-    small = sketch.where(F.col("_est") <= EXACT_DISTINCT_LIMIT).select("addr_city")
-    exact = (people.where(F.col("last_name").isNotNull()).join(small, "addr_city", "left_semi")
-             .select("addr_city", "last_name").distinct()
-             .groupBy("addr_city").agg(F.count(F.lit(1)).alias("_exact")))
-    joined = sketch.join(exact, "addr_city", "left")
-    est = F.when(F.col("_est") <= EXACT_DISTINCT_LIMIT, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return joined.select("addr_city", "n_records", est.cast("bigint").alias("n_last_names_est"))
+    names = F.theta_sketch_estimate(F.theta_sketch_agg("last_name", SKETCH_BITS))
+    return people.groupBy("addr_city").agg(F.count(F.lit(1)).alias("n_records"),
+                                           F.coalesce(names, F.lit(0)).cast("bigint").alias("n_last_names_est"))
 
 
 def approx_age_quartiles_by_city(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,8 +45,9 @@ def write_split_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     records = add_splits(person_records(spark, folder).distinct(), "record_id", REGISTRY_WEIGHTS, SPLIT_SEED)
     sinks.write_split_folders(records, work_folder(spark, "split_files"))
-    sizes = ranking.count_by(records, "split", name="n_records")
-    names = distinct_count_by(records, "split", "first_name", "n_first_names")
+    named = add_splits(distinct_records(person_records(spark, folder), "first_name"), "record_id", REGISTRY_WEIGHTS, SPLIT_SEED)
+    sizes = ranking.count_by(named, "split", name="n_records")
+    names = distinct_count_by(named, "split", "first_name", "n_first_names")
     return sizes.join(names, "split").select("split", "n_records", "n_first_names")
 
 
@@ -60,16 +61,17 @@ def first_names_per_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
     """People present in two or more splits, with their splits and row count."""
-    rows = split_people(spark, folder).select("record_id", "split")
+    rows = split_rows(spark, folder)
     per = rows.groupBy("record_id").agg(F.sort_array(F.collect_set("split")).alias("splits"),
                                         F.count(F.lit(1)).alias("n_rows"))
     return per.where(F.size("splits") >= 2)
 
 
 def preview_split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    cols = ["record_id", "split", "id_number", "first_name", "last_name", "gender", "birth_date",
-            "addr_city", "addr_district"]
-    return ranking.preview_rows(split_people(spark, folder).select(*cols), ["record_id", "split"], 20)
+    """The first twenty rows by record and split; a row that is there twice counts once."""
+    cols = ["id_number", "first_name", "last_name", "gender", "birth_date", "addr_city", "addr_district"]
+    rows = split_rows(spark, folder, *cols).select("record_id", "split", *cols)
+    return ranking.preview_rows(rows, ["record_id", "split"], 20)
 
 
 def frequency_index(spark: SparkSession, folder: str) -> DataFrame:

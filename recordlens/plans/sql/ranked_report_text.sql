@@ -11,7 +11,11 @@ r AS (SELECT top.addr_city, population, city_rank, last_name, n,
       FROM c JOIN top ON c.addr_city = top.addr_city)
 SELECT addr_city, population, city_rank, last_name, n, item_rank FROM r WHERE item_rank <= 3
 ),
-sizes AS (SELECT addr_city, city_rank, count(*) AS items FROM ranked GROUP BY 1, 2),
+cities AS (SELECT addr_city, row_number() OVER (ORDER BY count(*) DESC, addr_city)::INTEGER AS city_rank
+           FROM (SELECT DISTINCT record_id, addr_city FROM person_records WHERE addr_city IS NOT NULL)
+           GROUP BY 1 ORDER BY count(*) DESC, addr_city LIMIT 10),
+sizes AS (SELECT c.addr_city, c.city_rank, count(r.last_name) AS items
+          FROM cities c LEFT JOIN ranked r ON r.addr_city = c.addr_city GROUP BY 1, 2),
 starts AS (SELECT addr_city, city_rank,
                   2 + coalesce(sum(items + 2) OVER (ORDER BY city_rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
            FROM sizes)

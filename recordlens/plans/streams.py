@@ -2,27 +2,27 @@
 
 Each job reads ``record_lines`` as a file stream, runs until everything
 available is processed (``availableNow``), and returns its final state read from
-its sink. The sink and checkpoint folders live under the shared work folder, so
-a stopped job can be resumed by starting it again with the same folders.
+its sink. The sink and checkpoint folders live under the shared work folder and
+follow from the source folder, so a stopped job resumes when it is started again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlens.session import work_folder
+from recordlens.session import job_folder
 from recordlens.sources.tables import table_path
 from recordlens.streaming import record_stream as rs
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_folder(spark, name)
+def _folders(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    base = job_folder(spark, name, folder)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
 def ingest_record_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows loaded continuously: one per distinct well-formed line text."""
-    sink, checkpoint = _folders(spark, "record_stream_ingest")
+    sink, checkpoint = _folders(spark, "record_stream_ingest", folder)
     lines = rs.read_line_stream(spark, table_path(folder, "record_lines"))
     rs.run_to_end(rs.start_ingest(lines, sink, checkpoint))
     return rs.ingested_rows(spark, sink)
@@ -30,7 +30,7 @@ def ingest_record_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running people per residence city, each person in the city of their latest line."""
-    sink, checkpoint = _folders(spark, "record_stream_cities")
+    sink, checkpoint = _folders(spark, "record_stream_cities", folder)
     lines = rs.read_line_stream(spark, table_path(folder, "record_lines"))
     rs.run_to_end(rs.start_city_counts(lines, sink, checkpoint))
     return rs.city_counts(spark, sink)
@@ -38,7 +38,7 @@ def stream_city_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines_per_batch_day(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct delivered lines per batch day, well-formed and malformed, late ones included."""
-    sink, checkpoint = _folders(spark, "record_stream_batch_days")
+    sink, checkpoint = _folders(spark, "record_stream_batch_days", folder)
     lines = rs.read_line_stream(spark, table_path(folder, "record_lines"))
     rs.run_to_end(rs.start_batch_day_counts(lines, sink, checkpoint))
     return rs.batch_day_counts(spark, sink)

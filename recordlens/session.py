@@ -8,6 +8,7 @@ does :func:`work_folder` create a private temporary folder and register it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,13 +50,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    A session without one gets a fresh temporary folder, which is also set as
-    the checkpoint folder so that ``DataFrame.checkpoint`` works.
+    A local session without one gets a fresh temporary folder, which is also set as
+    the checkpoint folder so that ``DataFrame.checkpoint`` works. On a cluster,
+    whose machines don't share temporary folders, that is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="recordlens-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if not spark.sparkContext.getCheckpointDir():
@@ -68,6 +73,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/recordlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job over one source folder: the same for every run, so that a run goes on where the last stopped."""
+    return f"{shared_folder(spark)}/recordlens/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df):
     """Writes ``df`` to the shared checkpoint folder and returns it as a new plan leaf.
 

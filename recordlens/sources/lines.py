@@ -16,7 +16,7 @@ from recordlens.sources.tables import NUMERIC_COLUMNS, PERSON_COLUMNS
 #: Fields in a well-formed line.
 FIELD_COUNT = len(PERSON_COLUMNS)
 #: A record_id or id_number field: 1 to 18 ASCII digits, which always fits a long.
-ID_FIELD = r"^[0-9]{1,18}$"
+ID_FIELD = r"^[0-9]{1,18}\z"
 #: Where a file name carries its batch day.
 BATCH_DAY_PATTERN = r"batch_day=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
@@ -42,10 +42,10 @@ def malformed_reason() -> Column:
 
 
 def batch_day(file_name="file_name") -> Column:
-    """The ``batch_day=YYYY-MM-DD`` date of a file name, NULL when it has none."""
+    """The ``batch_day=YYYY-MM-DD`` date of a file name, NULL when it has none or names no real day."""
     col = F.col(file_name) if isinstance(file_name, str) else file_name
     text = F.regexp_extract(col, BATCH_DAY_PATTERN, 1)
-    return F.to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
 
 def with_validation(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -26,15 +26,19 @@ METRICS_SCHEMA = T.StructType([
 
 
 def ranked_report_lines(ranked: DataFrame, group: str, item: str, count: str,
-                        group_rank: str, item_rank: str, title: str) -> DataFrame:
+                        group_rank: str, item_rank: str, title: str, groups: DataFrame | None = None) -> DataFrame:
     """Renders a two-level ranking as numbered text lines ``(line_no, text)``.
 
     Line 1 is the title; each group adds a rule, its name and one ``item   count``
     line per item. Line numbers are computed arithmetically from the ranks, so the
     report needs no global sort: a group's first line is ``2 + sum of the sizes of
-    the groups ranked before it``. ``ranked`` is a small top-k result.
+    the groups ranked before it``. ``ranked`` is a small top-k result; ``groups``
+    names all ranked groups, where some may have no items.
     """
     sizes = ranked.groupBy(group, group_rank).agg(F.count("*").alias("_items"))
+    if groups is not None:
+        sizes = (groups.select(group, group_rank).join(sizes.drop(group_rank), group, "left")
+                 .withColumn("_items", F.coalesce("_items", F.lit(0))))
     w = Window.orderBy(group_rank).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.lit(2) + F.coalesce(F.sum(F.col("_items") + 2).over(w), F.lit(0)))
     header = starts.select(
