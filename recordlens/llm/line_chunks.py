@@ -18,11 +18,12 @@ LINES_PER_CHUNK = 3
 
 
 def _cut(docs: DataFrame) -> DataFrame:
-    """``docs`` with its lines, their hashes, and the line number each chunk ends at."""
-    return (docs.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
-            .withColumn("prints", F.transform("lines", lambda x: F.xxhash64(x)))
-            .withColumn("ends", F.expr(f"""filter(sequence(1, size(prints)), i -> i = size(prints)
-                        or pmod(xxhash64(get(prints, i - 2), prints[i - 1]), {LINES_PER_CHUNK}) = 0)""")))
+    """``docs`` with its lines and the line number each chunk ends at."""
+    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
+    # The hashes are bound to a name, so that they aren't worked out anew for every line.
+    ends = f"""transform(array(transform(lines, x -> xxhash64(x))), prints -> filter(sequence(1, size(prints)), i ->
+               i = size(prints) or pmod(xxhash64(get(prints, i - 2), prints[i - 1]), {LINES_PER_CHUNK}) = 0))[0]"""
+    return docs.withColumn("lines", lines).withColumn("ends", F.expr(ends))
 
 
 def _span(array: str, no: str) -> str:
