@@ -56,21 +56,25 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, sizes: list[int], walk: in
     return keys
 
 
-def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
-    """Fewest edits that turn some stretch of ``text`` into ``item``, and where the first such stretch ends."""
-    at: dict[int, int] = {}
+def edit_distance(item: bytes, text: bytes) -> int:
+    """Fewest edits that turn some stretch of ``text`` into ``item``."""
+    at = [0] * 256
     for i, c in enumerate(item):
-        at[c] = at.get(c, 0) | 1 << i
+        at[c] |= 1 << i
     full, top = (1 << len(item)) - 1, 1 << len(item) - 1
-    plus, minus, score, best = full, 0, len(item), (len(item), 0)
-    for j, c in enumerate(text, 1):  # a column of the edit table at a time, as bits of its rises and falls
-        same = at.get(c, 0)
+    plus, minus, score, best = full, 0, len(item), len(item)
+    for c in text:  # a column of the edit table at a time, as bits of its rises and falls
+        same = at[c]
         diagonal = ((same & plus) + plus ^ plus) | same | minus
         up, down = minus | ~(diagonal | plus) & full, plus & diagonal
-        score += bool(up & top) - bool(down & top)
+        if up & top:
+            score += 1
+        elif down & top:
+            score -= 1
+            if score < best:
+                best = score
         up, down = up << 1 & full, down << 1 & full
         plus, minus = down | ~(diagonal | up) & full, up & diagonal
-        best = min(best, (score, j))
     return best
 
 
@@ -140,7 +144,7 @@ class ItemIndex:
             there = set(grams(region))
             if sum(g in there for g in self.grams[item]) < len(self.grams[item]) - 3 * most:
                 continue  # an edit changes three trigrams at most, so there are too many edits
-            edits, _ = edit_distance(self.texts[item], region)
+            edits = edit_distance(self.texts[item], region)
             if edits <= most and (not best or edits < best["edits"]):
                 out[d][item] = {"item_id": self.ids[item], "start": int(starts[low] - offsets[d]),
                                 "end": int(ends[high - 1] - offsets[d]), "edits": edits}

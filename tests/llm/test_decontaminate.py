@@ -17,7 +17,7 @@ def test_edit_distance_equals_table():
             for j, b in enumerate(text, 1):
                 new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
             row = new
-        assert edit_distance(item, text)[0] == min(row)
+        assert edit_distance(item, text) == min(row)
 
 
 def test_finds_planted_items_and_spares_others(spark):
