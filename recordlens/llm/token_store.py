@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,30 +104,52 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     For tokenizers that never join characters across white space; the words'
-    ids one after the other are then the text's ids.
+    ids one after the other are then the text's ids. New words are encoded as
+    one text, with a word of a single id between them that shows where each ends.
     """
 
+    MARK = b"0"
+    #: Distinct words kept, which bounds the memory; forgotten words come back as they are met.
+    MOST_WORDS = 1_000_000
+
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
         self.known: dict[bytes, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.mark, = self._encode(self.MARK)
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        found, = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, f"<u{self.width}")
+
+    def _learn(self, words: set[bytes]) -> None:
+        plain = [w for w in words if self.MARK not in w]
+        ids = self._encode((b" " + self.MARK + b" ").join([*plain, b""]))
+        ends, raw, start = np.flatnonzero(ids == self.mark) * self.width, ids.tobytes(), 0
+        for word, end in zip(plain, ends.tolist(), strict=True):
+            self.known[word] = raw[start:end]
+            start = end + self.width
+        for word in words.difference(plain):
+            self.known[word] = self._encode(word).tobytes()
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        known = self.known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > 400_000:  # bounded memory; words come back as they are met
+        words, known = text.split(), self.known
+        if new := {w for w in words if w not in known}:
+            if len(known) > self.MOST_WORDS:
                 known.clear()
-                new = list(set(words))
-            dtype = f"<u{self.width}"
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype).tobytes()
+                new = set(words)
+            self._learn(new)
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(file: str) -> WordEncoder:
+    """The encoder of a file, kept with the words it knows for the worker's next task."""
+    return WordEncoder(file)
+
+
 def _shard(part: int, number: int, doc_ids: list[int], repeats: list[int], texts: list[bytes], width: int) -> dict:
     ids, again = np.array(doc_ids, np.int64), np.array(repeats, np.int64)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // width
@@ -154,7 +177,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, shard_ids:
                .withColumn("part", F.spark_partition_id()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, last, again = WordEncoder(tokenizer), 0, None, 0
+        encode, shard, last, again = word_encoder(tokenizer), 0, None, 0
         end = np.array([END_ID], f"<u{encode.width}").tobytes()
         ids, repeats, texts, size, part = [], [], [], 0, 0
         rows = lambda: pa.RecordBatch.from_pylist([_shard(part, shard, ids, repeats, texts, encode.width)], _schema)
