@@ -13,6 +13,7 @@ A document's key is its id and, where an id repeats, which of its rows it is.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -100,15 +101,22 @@ def repeats_of(sorted_ids: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_ids)) - first
 
 
+_LETTER, _SIGN = r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]", r"""[!"#$%&()*+,\-./:;=?@[\\\]^_`{}~]"""
+#: Between a letter that stays one when normalised and ASCII punctuation, but for the signs of contractions and special tokens.
+_PARTS = re.compile(f"(?<={_LETTER})(?={_SIGN})|(?<={_SIGN})(?={_LETTER})")
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that never join characters across white space; the words'
-    ids one after the other are then the text's ids. New words are encoded as
-    one text, with a word of a single id between them that shows where each ends.
+    For tokenizers that drop white space, part letters from punctuation and mark
+    the last token of each part with ``</w>``: the parts' ids one after the other
+    are then the text's ids. New parts are encoded many at a time. For those of
+    letters alone the marked tokens tell where each ends; between others stands
+    a word of a single id.
     """
 
-    MARK = b"0"
+    BETWEEN = b"0"
     #: Distinct words kept, which bounds the memory; forgotten words come back as they are met.
     MOST_WORDS = 1_000_000
 
@@ -118,30 +126,46 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.known: dict[bytes, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.mark, = self._encode(self.MARK)
+        self.between, = self._encode(self.BETWEEN)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def _encode(self, text: bytes) -> np.ndarray:
         found, = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(found.ids, f"<u{self.width}")
 
-    def _learn(self, words: set[bytes]) -> None:
-        plain = [w for w in words if self.MARK not in w]
-        ids = self._encode((b" " + self.MARK + b" ").join([*plain, b""]))
-        ends, raw, start = np.flatnonzero(ids == self.mark) * self.width, ids.tobytes(), 0
-        for word, end in zip(plain, ends.tolist(), strict=True):
-            self.known[word] = raw[start:end]
-            start = end + self.width
-        for word in words.difference(plain):
-            self.known[word] = self._encode(word).tobytes()
-
-    def __call__(self, text: bytes) -> bytes:
-        words, known = text.split(), self.known
-        if new := {w for w in words if w not in known}:
-            if len(known) > self.MOST_WORDS:
-                known.clear()
-                new = set(words)
-            self._learn(new)
-        return b"".join([known[w] for w in words])
+    def _keep(self, parts: list[bytes], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        raw, start = ids.tobytes(), 0
+        for part, end in zip(parts, (ends * self.width).tolist(), strict=True):
+            self.known[part] = raw[start:end]
+            start = end + gap * self.width
+
+    def _learn(self, words: list[bytes]) -> None:
+        split = _PARTS.sub(" ", b"\n".join(words).decode()).encode()
+        new = set(split.split()).difference(self.known)
+        letters = [p for p in new if p.decode().isalpha()]
+        ids = self._encode(b" ".join(letters))
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(letters):  # else some letter turns into more than letters when normalised
+            self._keep(letters, ids, ends, 0)
+            new.difference_update(letters)
+        plain = [p for p in new if self.BETWEEN not in p]
+        ids = self._encode((b" " + self.BETWEEN + b" ").join([*plain, b""]))
+        self._keep(plain, ids, np.flatnonzero(ids == self.between), 1)
+        for part in new.difference(plain):
+            self.known[part] = self._encode(part).tobytes()
+        part_ids = self.known.__getitem__
+        for word, parts in zip(words, split.split(b"\n")):
+            if word not in self.known:
+                self.known[word] = b"".join(map(part_ids, parts.split()))
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        words = [t.split() for t in texts]
+        if len(self.known) > self.MOST_WORDS:
+            self.known.clear()
+        if new := set().union(*words).difference(self.known):
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
 
 @lru_cache(maxsize=1)
@@ -183,12 +207,13 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, shard_ids:
         rows = lambda: pa.RecordBatch.from_pylist([_shard(part, shard, ids, repeats, texts, encode.width)], _schema)
         for batch, data, offsets in chunks(batches):
             part, data = batch.column("part")[0].as_py(), data.tobytes()
-            for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), offsets.tolist(), offsets[1:].tolist()):
+            found = encode([data[low:high] for low, high in zip(offsets.tolist(), offsets[1:].tolist())])
+            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), found):
                 again = again + 1 if doc_id == last else 0
                 last = doc_id
                 ids.append(doc_id)
                 repeats.append(again)
-                texts.append(encode(data[low:high]) + end)
+                texts.append(encoded + end)
                 size += len(texts[-1])
                 if size >= shard_ids * encode.width:
                     yield rows()
