@@ -15,11 +15,11 @@ sparse correction from the features the label did see. The model is therefore
 ``K`` class rows plus the non-zero counts: its size follows the label and feature
 vocabularies, never the number of rows.
 
-Scoring works on distinct feature lists, not rows. Lists are hashed into
-groups, the model (label rows and non-zero counts) is copied once per group,
-and a vectorised NumPy kernel scores each group block by block, so the
-list-by-label product is never materialised as rows or shuffled. Several
-smoothing values are fitted and scored in the same pass.
+Scoring works on distinct feature lists, not rows. Lists are hashed into groups
+of a bounded number of scores, each group gets the counts of the features that its
+lists hold, and a vectorised NumPy kernel scores it, so the list-by-label product
+is never materialised as rows or shuffled. Several smoothing values are fitted and
+scored in the same pass.
 """
 
 from __future__ import annotations
@@ -43,15 +43,13 @@ class NaiveBayesModel:
 
     ``classes``: smoothing, label, label_idx, n_c, s_total, log_prior, log_theta0.
     ``deltas``: smoothing, j, label_idx, s, delta (non-zero counts only).
-    ``rows``: one row per smoothing with ``labels``, ``priors``, ``theta0`` arrays
-    ordered by label.
+    ``labels``: K.
     """
 
     label: str
     dimension: int
     classes: DataFrame
     deltas: DataFrame
-    rows: DataFrame
     smoothing: tuple[float, ...]
     labels: int
 
@@ -95,16 +93,7 @@ def fit(train: DataFrame, label: str, dimension: int, smoothing=(1.0,),
         .join(classes.select("smoothing", label, "label_idx"), ["smoothing", label])
         .select("smoothing", "j", "label_idx", "s", F.log((F.col("s") + a) / a).alias("delta")))
     k_labels = classes.count() // len(_as_tuple(smoothing))
-    return NaiveBayesModel(label, dimension, classes, deltas, label_arrays(classes, label),
-                           _as_tuple(smoothing), k_labels)
-
-
-def label_arrays(classes: DataFrame, label: str) -> DataFrame:
-    """One row per smoothing value with ``labels``, ``priors`` and ``theta0`` in label order."""
-    entry = F.struct("label_idx", F.col(label).alias("label"), "log_prior", "log_theta0")
-    return (classes.groupBy("smoothing").agg(F.sort_array(F.collect_list(entry)).alias("_m"))
-            .select("smoothing", F.col("_m.label").alias("labels"), F.col("_m.log_prior").alias("priors"),
-                    F.col("_m.log_theta0").alias("theta0")))
+    return NaiveBayesModel(label, dimension, classes, deltas, _as_tuple(smoothing), k_labels)
 
 
 def parameters(model: NaiveBayesModel) -> DataFrame:
@@ -126,88 +115,30 @@ def parameters(model: NaiveBayesModel) -> DataFrame:
     return joined.select("smoothing", label, "j", "log_prior", theta.alias("log_theta"))
 
 
-#: Largest number of non-zero counts for which the model is copied to the
-#: scoring groups; beyond it the top label is found relationally.
-KERNEL_ENTRIES = 20_000_000
-#: Most model rows made by copying (copies x non-zero counts); it caps the
-#: number of scoring groups on large clusters.
-COPY_BUDGET = 200_000_000
-#: Scores (lists x labels) and feature lists per scoring group: enough work to
-#: amortise a model copy, small enough to spread the work over many tasks.
-CELLS_PER_GROUP = 500_000
-LISTS_PER_GROUP = 4096
-
-
-def _weight(features: str) -> Column:
-    return F.aggregate(F.col(features), F.lit(0.0), lambda acc, e: acc + e["x"])
+#: Scores (lists x labels) and feature lists per scoring group. They bound a group's
+#: memory, whatever the size of the model: it needs at most one count for each score
+#: and feature of a list.
+CELLS_PER_GROUP = 1_000_000
+LISTS_PER_GROUP = 16384
+#: Groups that take a feature's counts from one row; more groups get them from several tasks.
+GROUPS_PER_COPY = 256
 
 
-def _score_sparse(model: NaiveBayesModel, lists: DataFrame, features: str) -> DataFrame:
-    """Top label per list without forming the list-by-label product.
+def _model_rows(model: NaiveBayesModel) -> DataFrame:
+    """One row per smoothing value and feature: its ``labels`` and their corrections ``a``.
 
-    A label the list's features never met scores its base ``log_prior + L theta0``;
-    the others add their corrections, found by joining the lists' entries to the
-    non-zero counts. The best corrected label comes from those join rows. The best
-    uncorrected one is the first label, in the ranking of bases for the list's
-    ``L``, that is not corrected; it lies within the first ``corrected + 1`` ranks.
+    Feature ``kernel.BASE`` stands for what every list needs: all labels in order, with
+    priors ``a`` and ``log_theta0`` as ``b``.
     """
-    classes = model.classes.select("smoothing", "label_idx", F.col(model.label).alias("_label"),
-                                   "log_prior", "log_theta0")
-    lists = lists.withColumns({"smoothing": _smoothing_values(model.smoothing), "_L": _weight(features)})
-    entries = lists.select(features, "smoothing", "_L", F.explode(features).alias("_f"))
-    entries = entries.withColumn("j", F.col("_f.j"))
-    corr = entries.join(model.deltas.select("smoothing", "j", "label_idx", "delta"), ["smoothing", "j"])
-    corr = corr.groupBy(features, "smoothing", "_L", "label_idx").agg(
-        F.sum(F.col("_f.x") * F.col("delta")).alias("_c"))
-    base = F.col("log_prior") + F.col("_L") * F.col("log_theta0")
-    corrected = corr.join(classes, ["smoothing", "label_idx"]).withColumns({
-        "_base": F.round(base, SCORE_DECIMALS), "_score": F.round(base + F.col("_c"), SCORE_DECIMALS)})
-    best_corr = corrected.groupBy(features, "smoothing").agg(
-        F.max(F.struct("_score", (-F.col("label_idx")).alias("_neg"), "_label")).alias("_bc"),
-        F.count(F.lit(1)).alias("_n_corr"),
-        F.collect_list(F.struct("_score", "_base")).alias("_cs"))
-    levels = lists.select("smoothing", "_L").distinct()
-    ranking = levels.join(classes, "smoothing").withColumn("_base", F.round(base, SCORE_DECIMALS))
-    ranking = ranking.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("smoothing", "_L").orderBy(F.desc("_base"), F.asc("label_idx"))))
-    level_stats = ranking.groupBy("smoothing", "_L").agg(F.max("_base").alias("_M"))
-    ranking = ranking.join(level_stats, ["smoothing", "_L"])
-    level_z = ranking.groupBy("smoothing", "_L").agg(F.sum(F.exp(F.col("_base") - F.col("_M"))).alias("_Z"))
-    with_corr = (lists.join(best_corr, [features, "smoothing"], "left")
-                 .join(level_stats, ["smoothing", "_L"]).join(level_z, ["smoothing", "_L"])
-                 .fillna(0, ["_n_corr"]))
-    probes = with_corr.select(features, "smoothing", "_L",
-                              F.explode(F.sequence(F.lit(1), F.col("_n_corr").cast("int") + 1)).alias("_rank"))
-    free = (probes.join(ranking.select("smoothing", "_L", "_rank", "label_idx", "_label", "_base"),
-                        ["smoothing", "_L", "_rank"])
-            .join(corr.select(features, "smoothing", "label_idx"), [features, "smoothing", "label_idx"], "left_anti")
-            .groupBy(features, "smoothing")
-            .agg(F.min(F.struct("_rank", "_base", "label_idx", "_label")).alias("_bf")))
-    out = with_corr.join(free, [features, "smoothing"], "left")
-    corr_score, free_score = F.col("_bc._score"), F.col("_bf._base")
-    take_corr = free_score.isNull() | (corr_score > free_score) | (
-        (corr_score == free_score) & (-F.col("_bc._neg") < F.col("_bf.label_idx")))
-    take_corr = F.coalesce(take_corr & corr_score.isNotNull(), F.lit(False))
-    top = F.when(take_corr, corr_score).otherwise(free_score)
-    predicted = F.when(take_corr, F.col("_bc._label")).otherwise(F.col("_bf._label"))
-    # Softmax total: every label at its base, with the corrected labels moved to their scores.
-    moved = F.aggregate(F.coalesce(F.col("_cs"), F.array().cast("array<struct<_score:double,_base:double>>")),
-                        F.lit(0.0), lambda acc, c: acc + F.exp(c["_score"] - top) - F.exp(c["_base"] - top))
-    total = F.exp(F.col("_M") - top) * F.col("_Z") + moved
-    return out.select("smoothing", features, predicted.alias("predicted"), (F.lit(1.0) / total).alias("probability"))
-
-
-def _model_rows(model: NaiveBayesModel) -> DataFrame:
-    """Label rows and non-zero counts in one narrow layout for the scoring groups."""
-    labels = model.classes.select("smoothing", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("j"),
-                                  "label_idx", F.col("log_prior").alias("a"), F.col("log_theta0").alias("b"))
-    counts = model.deltas.select("smoothing", F.lit(1).alias("kind"), "j", "label_idx",
-                                 F.col("delta").alias("a"), F.lit(None).cast("double").alias("b"))
-    return labels.unionByName(counts)
+    counts = model.deltas.select("smoothing", "j", "label_idx", F.col("delta").alias("a"), F.lit(None).cast("double").alias("b"))
+    base = model.classes.select("smoothing", F.lit(kernel.BASE).cast("bigint").alias("j"), "label_idx",
+                                F.col("log_prior").alias("a"), F.col("log_theta0").alias("b"))
+    rows = counts.unionByName(base).groupBy("smoothing", "j").agg(
+        F.sort_array(F.collect_list(F.struct("label_idx", "a", "b"))).alias("_c"))
+    return rows.select("smoothing", "j", F.col("_c.label_idx").alias("labels"), F.col("_c.a").alias("a"), F.col("_c.b").alias("b"))
 
 
-def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features", label: str | None = "label",
-            entries_limit: int = KERNEL_ENTRIES) -> DataFrame:
+def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features", label: str | None = "label") -> DataFrame:
     """Top label, its probability and the true label's rank for distinct (feature list, label) pairs.
 
     Returns ``smoothing``, the list, the label, ``predicted`` (top score, ties to
@@ -215,45 +146,41 @@ def predict(model: NaiveBayesModel, pairs: DataFrame, features: str = "features"
     label) and ``n_higher`` (labels scoring strictly above the given label; NULL
     when training never saw it).
 
-    The model's non-zero counts are measured first. Within ``entries_limit``,
-    pairs are hashed into groups (one per ``LISTS_PER_GROUP`` pairs or
-    ``CELLS_PER_GROUP`` scores, whichever asks for more, at most the shuffle partitions, fewer when the copies would exceed ``COPY_BUDGET`` rows),
-    the model is copied once per group, and each group is scored by a vectorised NumPy kernel
-    (``cogroup().applyInPandas``): the list-by-label product exists only block by
-    block in memory, never as rows. Beyond the limit, the top label is found
-    relationally (:func:`_score_sparse`), which never forms that product; the
-    rank of the true label is then not available.
+    Pairs are hashed into groups of about ``LISTS_PER_GROUP`` pairs or
+    ``CELLS_PER_GROUP`` scores, whichever is less. Each group is joined to the counts
+    of its own features and scored by a vectorised NumPy kernel
+    (``cogroup().applyInPandas``). What is shuffled and held grows with the scores
+    to compute, never with the whole model times the groups.
     """
     spark = pairs.sparkSession
     cols = [features] + ([label] if label else [])
-    distinct = pairs.select(*cols).distinct()
-    entries = model.deltas.count()
-    if entries > entries_limit:
-        if label:
-            raise ValueError("ranking the true label needs a model within the scoring limit")
-        return _score_sparse(model, distinct, features).withColumn("n_higher", F.lit(None).cast("int"))
-    keyed = distinct.withColumn("smoothing", _smoothing_values(model.smoothing))
+    keyed = pairs.select(*cols).distinct().withColumn("smoothing", _smoothing_values(model.smoothing))
     if label:
         keyed = keyed.join(model.classes.select("smoothing", F.col(model.label).alias(label), "label_idx"),
                            ["smoothing", label], "left")
     else:
         keyed = keyed.withColumn("label_idx", F.lit(None).cast("int"))
     keyed = cut_lineage(keyed.withColumn("_pid", F.monotonically_increasing_id()))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lists = keyed.count()
-    wanted = max(-(-lists // LISTS_PER_GROUP), -(-lists * max(model.labels, 1) // CELLS_PER_GROUP))
-    groups = max(1, min(partitions, wanted, COPY_BUDGET // max(entries + model.labels, 1)))
+    n = keyed.count()
+    groups = max(1, -(-n // LISTS_PER_GROUP), -(-n * model.labels // CELLS_PER_GROUP))
     lists = keyed.select(
         "_pid", "smoothing",
         F.transform(features, lambda e: e["j"]).alias("fj"), F.transform(features, lambda e: e["x"]).alias("fx"),
         F.coalesce(F.col("label_idx"), F.lit(-1)).cast("bigint").alias("_true"),
-        F.pmod(F.xxhash64("_pid"), F.lit(groups)).cast("int").alias("_group"))
-    copies = _model_rows(model).withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    # Scoring is CPU-bound on few bytes: an explicit partition count keeps one
-    # task per group instead of letting adaptive execution merge them.
-    lists = lists.repartition(groups, "_group", "smoothing")
-    copies = copies.repartition(groups, "_group", "smoothing")
-    verdicts = (lists.groupBy("_group", "smoothing").cogroup(copies.groupBy("_group", "smoothing"))
+        F.pmod(F.xxhash64("_pid"), F.lit(groups)).alias("_group"))
+    base = F.array(F.lit(kernel.BASE).cast("bigint"))
+    needed = lists.select("smoothing", "_group", F.floor(F.col("_group") / GROUPS_PER_COPY).alias("_copy"),
+                          F.explode(F.concat(base, "fj")).alias("j")).distinct()
+    # A feature that all groups need is first copied for every GROUPS_PER_COPY of them, so no task hands it to all.
+    copies = needed.select("smoothing", "j", "_copy").distinct().join(_model_rows(model), ["smoothing", "j"])
+    parts = needed.join(copies, ["smoothing", "j", "_copy"]).select(
+        F.col("_group").alias("_to"), F.col("smoothing").alias("_for"), "j", "labels", "a", "b")
+    # Scoring is CPU-bound on few bytes: an explicit partition count keeps the
+    # groups apart instead of letting adaptive execution merge them.
+    tasks = min(groups * len(model.smoothing), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lists = lists.repartition(tasks, "_group", "smoothing")
+    parts = parts.repartition(tasks, "_to", "_for")
+    verdicts = (lists.groupBy("_group", "smoothing").cogroup(parts.groupBy("_to", "_for"))
                 .applyInPandas(kernel.score_block, "_pid long, _best long, probability double, n_higher long"))
     names = model.classes.select("smoothing", F.col("label_idx").alias("_best"),
                                  F.col(model.label).alias("predicted"))

@@ -43,8 +43,13 @@ def judge(examples: DataFrame, encoding: FittedEncoding, label: str = "label", t
     label (NULL when training never saw it). That comparison needs the scores of
     every label, so it is computed per distinct (feature list, label) pair.
     """
-    encoded = cut_lineage(encoding.transform(examples))
-    model = bayes.fit(encoded.where(F.col("split") == train), label, encoding.dimension, smoothing, "n")
+    return judge_encoded(cut_lineage(encoding.transform(examples)), encoding.dimension, label, train, smoothing, with_rank)
+
+
+def judge_encoded(encoded: DataFrame, dimension: int, label: str = "label", train: str = "train",
+                  smoothing=(1.0,), with_rank: bool = False) -> Judged:
+    """:func:`judge` for examples that have their feature lists; they are read several times."""
+    model = bayes.fit(encoded.where(F.col("split") == train), label, dimension, smoothing, "n")
     verdicts = bayes.predict(model, encoded, "features", label if with_rank else None)
     keys = ["features", label] if with_rank else ["features"]
     return Judged(model, encoded.join(verdicts, keys))

@@ -11,15 +11,17 @@ from pyspark import cloudpickle
 #: Scores are rounded to this many decimals before ranking, so that the argmax
 #: and the "strictly higher" counts do not depend on summation order.
 SCORE_DECIMALS = 9
-#: Feature lists scored per NumPy block inside a scoring task.
-KERNEL_BLOCK = 2048
+#: Scores held at once inside a scoring task.
+BLOCK_CELLS = 2_000_000
+#: The feature number under which the model gives priors and scores of unseen features.
+BASE = -1
 
 
 def score_block(lists, model):
-    """NumPy scoring of one group of feature lists against one copy of the model.
+    """NumPy scoring of one group of feature lists against the part of the model that they need.
 
-    ``model`` holds the K label rows (``kind`` 0: prior, theta0) and the non-zero
-    counts (``kind`` 1: feature, label, correction). Scores are built block by
+    ``model`` holds a row for each feature ``j``: ``labels`` and their corrections
+    ``a``; row ``BASE`` has all K priors ``a`` and theta0 ``b``. Scores are built block by
     block as ``prior + L theta0`` plus the corrections scattered in with
     ``np.bincount``; the top label is the first maximum after rounding, as in
     label order.
@@ -31,19 +33,19 @@ def score_block(lists, model):
         return pd.DataFrame({"_pid": pd.Series([], dtype="int64"), "_best": pd.Series([], dtype="int64"),
                              "probability": pd.Series([], dtype="float64"),
                              "n_higher": pd.Series([], dtype="int64")})
-    classes = model[model["kind"] == 0].sort_values("label_idx")
-    prior = classes["a"].to_numpy(dtype="float64")
-    theta0 = classes["b"].to_numpy(dtype="float64")
+    base = model[model["j"] == BASE]
+    prior, theta0 = (np.concatenate([np.zeros(0), *base[c]]) for c in ("a", "b"))
     k = len(prior)
-    deltas = model[model["kind"] == 1].sort_values(["j", "label_idx"])
-    dj = deltas["j"].to_numpy(dtype="int64")
-    dc = deltas["label_idx"].to_numpy(dtype="int64")
-    dv = deltas["a"].to_numpy(dtype="float64")
-    uj, start = np.unique(dj, return_index=True)
-    stop = np.append(start[1:], len(dj)).astype("int64")
+    counts = model[model["j"] != BASE].sort_values("j")
+    uj = counts["j"].to_numpy(dtype="int64")
+    dc = np.concatenate([np.zeros(0, "int64"), *counts["labels"]])
+    dv = np.concatenate([np.zeros(0), *counts["a"]])
+    stop = np.cumsum(counts["labels"].map(len).to_numpy(dtype="int64"))
+    start = np.concatenate(([0], stop[:-1])).astype("int64")
     out = []
-    for lo in range(0, len(lists), KERNEL_BLOCK):
-        part = lists.iloc[lo:lo + KERNEL_BLOCK]
+    block = max(BLOCK_CELLS // max(k, 1), 1)
+    for lo in range(0, len(lists), block):
+        part = lists.iloc[lo:lo + block]
         n = len(part)
         lens = part["fj"].map(len).to_numpy()
         rows = np.repeat(np.arange(n), lens)

@@ -48,8 +48,7 @@ def load(spark: SparkSession, path: str) -> tuple[bayes.NaiveBayesModel, FittedE
     classes = spark.read.parquet(f"{path}/classes")
     deltas = spark.read.parquet(f"{path}/deltas")
     label = meta["label"]
-    rows = bayes.label_arrays(classes, label)
     smoothing = tuple(float(a) for a in meta["smoothing"].split(","))
-    model = bayes.NaiveBayesModel(label, int(meta["dimension"]), classes, deltas, rows, smoothing,
+    model = bayes.NaiveBayesModel(label, int(meta["dimension"]), classes, deltas, smoothing,
                                   classes.count() // len(smoothing))
     return model, encoding

@@ -80,8 +80,10 @@ def top_k_accuracy_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def addr_city_nb_model(spark: SparkSession, folder: str) -> DataFrame:
     """The district-to-city model's log prior and log likelihood per (city, feature)."""
-    judged, encoding = _one_hot_judged(spark, folder, "addr_city", "addr_district", with_rank=False)
-    params = bayes.parameters(judged.model)
+    examples = _examples(split_rows(spark, folder, "addr_city", "addr_district"), "addr_city", "addr_district")
+    encoding = feats.one_hot(examples, "addr_district", weight="n")
+    train = encoding.transform(_labelled(examples).where(F.col("split") == "train"))
+    params = bayes.parameters(bayes.fit(train, "label", encoding.dimension))
     return params.select(F.col("label").alias("addr_city"), F.col("j").cast("int").alias("feature"),
                          "log_prior", "log_theta")
 
@@ -143,14 +145,14 @@ def classifier_metrics_log(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- hashed names
 
 def _hashed_gender_examples(spark, folder) -> DataFrame:
-    rows = split_rows(spark, folder, "gender", "first_name", "last_name")
-    return _examples(rows, binary_label("gender", "E"), ["first_name", "last_name"])
+    """Names hashed first and counted then: at most splits x labels x buckets^2 rows, whatever the data size."""
+    rows = split_rows(spark, folder, "gender", "first_name", "last_name").withColumn("label", binary_label("gender", "E"))
+    encoded = feats.hashed_tokens(("first_name", "last_name"), HASH_BUCKETS).transform(rows)
+    return cut_lineage(encoded.groupBy("split", "label", "features").agg(F.count(F.lit(1)).alias("n")))
 
 
 def _hashed_gender_accuracy(spark, folder, smoothing) -> DataFrame:
-    examples = _hashed_gender_examples(spark, folder)
-    encoding = feats.hashed_tokens(("first_name", "last_name"), HASH_BUCKETS)
-    judged = evaluation.judge(examples, encoding, smoothing=smoothing)
+    judged = evaluation.judge_encoded(_hashed_gender_examples(spark, folder), HASH_BUCKETS, smoothing=smoothing)
     return evaluation.accuracy_by_split(judged.rows)
 
 
@@ -333,12 +335,7 @@ def predict_gender_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_reg_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed-name gender logistic regression for L2 0.01, 0.1, 1 and 10; best on validation marked."""
-    examples = _hashed_gender_examples(spark, folder)
-    encoded = feats.hashed_tokens(("first_name", "last_name"), HASH_BUCKETS).transform(examples)
-    # Names that hash alike are one example: weights add up, and L-BFGS passes
-    # over at most splits x labels x buckets^2 rows whatever the data size.
-    merged = cut_lineage(encoded.groupBy("split", "label", "features").agg(F.sum("n").alias("n")))
-    vectors = logistic.hashed_vectors(merged, "features", HASH_BUCKETS)
+    vectors = logistic.hashed_vectors(_hashed_gender_examples(spark, folder), "features", HASH_BUCKETS)
     judged = logistic.fit_and_judge(vectors.drop("features"), REG_SWEEP)
     acc = _logistic_accuracy(judged)
     # Four rows per split: the window over the small result picks the best validation reg.

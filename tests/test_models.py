@@ -43,23 +43,34 @@ def test_rank_of_true_label_counts_strictly_higher_only(spark):
     assert acc["test"]["n_correct"] == 0 and acc["test"]["n_top1"] == 1
 
 
-def test_sparse_scoring_agrees_with_kernel(spark):
+def test_scores_do_not_depend_on_grouping(spark, monkeypatch):
     rng = np.random.default_rng(7)
     rows = [("train" if i % 4 else "test", f"L{rng.integers(0, 12)}", f"v{rng.integers(0, 30)}", f"w{rng.integers(0, 5)}")
             for i in range(600)]
     df = spark.createDataFrame(rows, "split string, label string, f string, g string")
     ex = evaluation.aggregate_examples(df, "label", ["f", "g"])
     encoding = feats.one_hot(ex, ("f", "g"), weight="n")
-    encoded = encoding.transform(ex)
+    encoded = encoding.transform(ex).cache()
+    train = [r for r in encoded.collect() if r["split"] == "train"]
+    labels = sorted({r["label"] for r in train})
+    counts, rows_of = np.zeros((len(labels), encoding.dimension)), np.zeros(len(labels))
+    for r in train:
+        rows_of[labels.index(r["label"])] += r["n"]
+        for f in r["features"]:
+            counts[labels.index(r["label"]), f["j"]] += r["n"] * f["x"]
+    prior = np.log((rows_of + 1) / (rows_of.sum() + len(labels)))
+    theta = np.log((counts + 1) / (counts.sum(1, keepdims=True) + encoding.dimension))
     model = bayes.fit(encoded.where(F.col("split") == "train"), "label", encoding.dimension)
-    kernel = {tuple(map(tuple, r["features"])): (r["predicted"], r["probability"])
-              for r in bayes.score(model, encoded).collect()}
-    sparse = {tuple(map(tuple, r["features"])): (r["predicted"], r["probability"])
-              for r in bayes._score_sparse(model, encoded.select("features").distinct(), "features").collect()}
-    assert kernel.keys() == sparse.keys()
-    for key, (label, prob) in kernel.items():
-        assert sparse[key][0] == label
-        assert sparse[key][1] == pytest.approx(prob, rel=1e-9)
+    for cells, copies in ((1_000_000, 256), (100, 3)):  # one group, then one for every few lists
+        monkeypatch.setattr(bayes, "CELLS_PER_GROUP", cells)
+        monkeypatch.setattr(bayes, "GROUPS_PER_COPY", copies)
+        got = bayes.predict(model, encoded).collect()
+        assert len(got) == encoded.select("features", "label").distinct().count()
+        for r in got:
+            scores = np.round(prior + sum((theta[:, f["j"]] * f["x"] for f in r["features"]), np.zeros(len(labels))), 9)
+            assert r["predicted"] == labels[scores.argmax()]
+            assert r["probability"] == pytest.approx(1 / np.exp(scores - scores.max()).sum())
+            assert r["n_higher"] == (scores > scores[labels.index(r["label"])]).sum()
 
 
 def test_saved_model_scores_the_same(spark, tmp_path):
@@ -114,17 +125,3 @@ def test_logistic_matches_newton_on_weighted_examples(spark):
     assert agree > 0.99
     model = logistic.classifier(0.1).fit(df)
     assert np.allclose(model.coefficients.toArray(), beta, atol=1e-4)
-
-
-def test_large_models_fall_back_to_relational_scoring(spark):
-    rows = [("train", "X", "a"), ("train", "Y", "b"), ("train", "X", "b"), ("test", "Y", "a")]
-    ex = evaluation.aggregate_examples(spark.createDataFrame(rows, "split string, label string, f string"), "label", "f")
-    encoding = feats.one_hot(ex, "f", weight="n", drop_last=False)
-    encoded = encoding.transform(ex)
-    model = bayes.fit(encoded.where(F.col("split") == "train"), "label", encoding.dimension)
-    limited = {tuple(map(tuple, r["features"])): r["predicted"]
-               for r in bayes.predict(model, encoded, label=None, entries_limit=0).collect()}
-    full = {tuple(map(tuple, r["features"])): r["predicted"] for r in bayes.score(model, encoded).collect()}
-    assert limited == full
-    with pytest.raises(ValueError):
-        bayes.predict(model, encoded, label="label", entries_limit=0)
