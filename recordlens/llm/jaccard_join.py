@@ -105,13 +105,18 @@ def _count(parts: int):
             token = np.zeros((len(low), 8), np.uint8)
             token[:, :6] = low
             token = token.reshape(-1).view("<u8")
-            sets = np.concatenate([np.frombuffer(r[2], "<i8")[np.frombuffer(r[1], "<u4")] for r in rows])
-            size = np.concatenate([np.frombuffer(r[3], "<i8")[np.frombuffer(r[1], "<u4")] for r in rows])
+            begins = np.cumsum([0] + [len(r[2]) // 8 for r in rows], dtype=np.uint32)
+            owner = np.concatenate([np.frombuffer(r[1], "<u4") + begin for r, begin in zip(rows, begins)])
+            sets, size = (np.frombuffer(b"".join(r[k] for r in rows), "<i8") for k in (2, 3))
             del rows, low
             order = np.argsort(token)
-            same = token[order][1:] == token[order][:-1]
+            ordered = token[order]
+            same = ordered[1:] == ordered[:-1]
+            del ordered
             order = order[np.append(same, False) | np.insert(same, 0, False)]  # the others are in one set only
-            order = order[np.lexsort((sets[order], token[order]))]
+            token, owner = token[order], owner[order]
+            sets, size = sets[owner], size[owner]
+            order = np.lexsort((sets, token))
             token, sets, size = token[order], sets[order], size[order]
             new = np.ones(len(order), bool)
             new[1:] = (token[1:] != token[:-1]) | (sets[1:] != sets[:-1])  # equal sets of different batches
