@@ -24,6 +24,8 @@ BITS = 15
 BUCKETS = 4096
 #: Labelled texts that the classifiers are fitted on: so many for each language, of so many bytes at most.
 SAMPLE_TEXTS, SAMPLE_BYTES = 400, 16_384
+#: Texts whose trigrams are counted at once; bounds the memory of the counts.
+TEXTS_AT_ONCE = 512
 #: An answer with a smaller lead over the second language, as a share of all weight, is ambiguous.
 CLEAR_LEAD = 0.1
 
@@ -112,7 +114,7 @@ def identify_languages(docs: DataFrame, train: DataFrame | None = None, whole: b
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, "und"], object)
-        for batch, _, _ in chunks(batches):
+        for batch, _, _ in chunks(batches, rows=TEXTS_AT_ONCE):
             first, second, agree = model.predict(batch.column("text"))
             known = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False)
             known = known.to_numpy(zero_copy_only=False) & bool(model.languages)
