@@ -159,6 +159,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     have none; items under five words are not looked for.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
     out = docs.select(F.struct("*").alias("document"), F.col("text").cast("string"), F.array().cast(LEAKS).alias("leaks"))
