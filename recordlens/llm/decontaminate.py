@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.llm.text import FOLD_LETTERS, chunks, mix, texts, words
+from recordlens.llm.text import FOLD_LETTERS, bound_batches, chunks, mix, texts, words
 
 #: Words in a window; an item uses the largest that leaves room to line up.
 SIZES = (4, 8, 16, 32)
@@ -133,9 +133,15 @@ class ItemIndex:
                 at = begins[np.repeat(hit, count)]
                 found.append(np.stack([doc[at], item, np.maximum(at - offset, first[doc[at]])], 1))
         raw, out = FOLD_LETTERS[data].tobytes(), {}
-        for d, item, at in np.unique(np.concatenate(found), axis=0).tolist():
-            slack = int(self.lengths[item] * MOST_EDITS) + 2
-            low, high = max(at - slack, first[d]), min(at + int(self.lengths[item]) + slack, first[d + 1])
+        found = np.unique(np.concatenate(found), axis=0)
+        slack = (self.lengths[found[:, 1]] * MOST_EDITS).astype(np.int64) + 2
+        # Places of an item that lie close together make one stretch.
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:, :2] != found[:-1, :2]).any(1) | (found[1:, 2] > found[:-1, 2] + slack[1:])
+        opens = np.flatnonzero(new)
+        last = found[np.append(opens[1:], len(found))[:len(opens)] - 1, 2]
+        for (d, item, at), until, slack in zip(found[opens].tolist(), last.tolist(), slack[opens].tolist()):
+            low, high = max(at - slack, first[d]), min(until + int(self.lengths[item]) + slack, first[d + 1])
             best = out.setdefault(d, {}).get(item)
             if best and best["start"] < ends[high - 1] - offsets[d] and best["end"] > starts[low] - offsets[d]:
                 continue  # this stretch was compared already

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.llm.components import connected_components
-from recordlens.llm.text import chunks, frame, mix, shingles, words
+from recordlens.llm.text import bound_batches, chunks, frame, mix, shingles, words
 from recordlens.session import cut_lineage, work_folder
 
 #: A family with more bytes of shingles is first thinned out by all executors together.
@@ -231,6 +231,7 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFram
     linked with nothing.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     info = cut_lineage(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id long"))

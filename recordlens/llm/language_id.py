@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordlens.llm.text import chunks, frame, texts
+from recordlens.llm.text import bound_batches, chunks, frame, texts
 
 BITS = 15
 BUCKETS = 4096
@@ -107,6 +107,7 @@ def identify_languages(docs: DataFrame, train: DataFrame | None = None, whole: b
     was learned; score from 0 to 1; second_lang; ambiguous. One row per input
     row, which ``whole`` adds as struct ``document``.
     """
+    bound_batches(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit((docs if train is None else train).where(~held_out))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS x BITS weights, whatever the data

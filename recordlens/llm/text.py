@@ -14,9 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; bounds the memory of the temporary arrays.
 CHUNK_BYTES = 2 << 20
+#: Bytes of rows that Spark hands to Python at once.
+BATCH_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _INVERSE)}
@@ -75,6 +78,11 @@ def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Has the session cut Arrow batches at ``BATCH_BYTES``; ten thousand long texts would fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES,
            rows: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches that hold about ``limit`` bytes of text and ``rows`` rows at most, with bytes and offsets."""

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordlens.llm.text import chunks, mix
+from recordlens.llm.text import bound_batches, chunks, mix
 from recordlens.session import work_folder
 
 END_ID = 1
@@ -195,6 +195,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, shard_ids:
     NULL doc_id counts as the least long. Returns the written table.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.col("text").cast("string"))
                .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
