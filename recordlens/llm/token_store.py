@@ -117,14 +117,15 @@ class WordEncoder:
     """
 
     BETWEEN = b"0"
-    #: Distinct words kept, which bounds the memory; forgotten words come back as they are met.
-    MOST_WORDS = 1_000_000
+    #: Distinct words after which those not met since as many words ago are forgotten; bounds the memory.
+    MOST_WORDS = 250_000
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.between, = self._encode(self.BETWEEN)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -140,9 +141,16 @@ class WordEncoder:
             self.known[part] = raw[start:end]
             start = end + gap * self.width
 
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        """The words without ids so far; older words become known again."""
+        words = words.difference(self.known)
+        again = {w: self.older[w] for w in words if w in self.older}
+        self.known.update(again)
+        return words.difference(again)
+
     def _learn(self, words: list[bytes]) -> None:
         split = _PARTS.sub(" ", b"\n".join(words).decode()).encode()
-        new = set(split.split()).difference(self.known)
+        new = self._unknown(set(split.split()))
         letters = [p for p in new if p.decode().isalpha()]
         ids = self._encode(b" ".join(letters))
         ends = np.flatnonzero(self.last[ids]) + 1
@@ -162,8 +170,8 @@ class WordEncoder:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         words = [t.split() for t in texts]
         if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
-        if new := set().union(*words).difference(self.known):
+            self.known, self.older = {}, self.known
+        if new := self._unknown(set().union(*words)):
             self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
