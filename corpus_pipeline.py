@@ -25,8 +25,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the least id of each group of similar ones."""
-    kept = link_similar(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept"))
+    """Keeps the document with the least id of each group that shares 80 percent of its five-word shingles."""
+    kept = link_similar(docs, percent=80, width=5).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept"))
     once = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"), "doc_id")
     return (once.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id", "row"])
             .select("document.*"))
