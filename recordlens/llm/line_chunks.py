@@ -1,11 +1,10 @@
 """Removal of multi-line passages that repeat across documents.
 
-Texts are cut into chunks of lines where a rolling hash over two neighbouring
-line hashes hits a fixed residue. Boundaries depend on the lines around them
-only, so a passage is cut alike wherever it stands, and lines added before it
-shift nothing. Chunk hashes find the repeats; before anything is removed, the
-chunks' bytes are compared by grouping on their text. All of it is DataFrame
-expressions.
+A passage of several lines repeats exactly if all its pairs of neighbouring
+lines do. So every line forms a chunk with the next one, chunks overlap, and a
+repeated passage is found whole wherever it begins or ends. Chunk hashes find
+the repeats; before anything is removed, the chunks' bytes are compared by
+grouping on their text. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -13,55 +12,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: On average a chunk has so many lines.
-LINES_PER_CHUNK = 3
-
 
 def _cut(docs: DataFrame) -> DataFrame:
-    """``docs`` with its lines and the line number each chunk ends at."""
+    """``docs`` with its lines and the numbers, from 1, of those that hold a word."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    # The hashes are bound to a name, so that they aren't worked out anew for every line.
-    ends = f"""transform(array(transform(lines, x -> xxhash64(x))), prints -> filter(sequence(1, size(prints)), i ->
-               i = size(prints) or pmod(xxhash64(get(prints, i - 2), prints[i - 1]), {LINES_PER_CHUNK}) = 0))[0]"""
-    return docs.withColumn("lines", lines).withColumn("ends", F.expr(ends))
+    worded = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.get("lines", i - 1).rlike(r"[^\x20\x09-\x0D]"))
+    return docs.withColumn("lines", lines).withColumn("worded", worded)
 
 
-def _span(array: str, no: str) -> str:
-    """SQL for the part of ``array`` that belongs to chunk ``no``."""
-    before = f"coalesce(get(ends, {no} - 1), 0)"
-    return f"slice({array}, {before} + 1, ends[{no}] - {before})"
+def _span(no: str) -> str:
+    """SQL for the lines of chunk ``no``: a line with words, the next such line and blank ones between."""
+    return f"slice(lines, worded[{no}], worded[{no} + 1] - worded[{no}] + 1)"
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Keeps each chunk of two or more lines only where it comes first, by doc_id and place.
+    """Keeps each passage of two or more lines with words only where it comes first, by doc_id and place.
 
-    One row per input row: doc_id, n_lines, removed_chunks, removed_lines and
-    the remaining text. Chunks without a word stay. A NULL text reads as empty;
-    rows equal in id and text count as one document and stay alike.
+    One row per input row: doc_id, n_lines, removed_chunks (passages),
+    removed_lines and the remaining text. Every line stays where the documents
+    first have it. A NULL text reads as empty; rows equal in id and text count as
+    one document and stay alike.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.col("text").cast("string")).withColumn("row", F.xxhash64("doc_id", "text"))
     dealt = docs.repartition(parts, "row")  # read twice below with the same columns, shuffled once
-    worded = F.transform("lines", lambda x: F.when(x.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(x)))
-    chunks = (_cut(docs).withColumn("worded", worded)
-              .select("row", "worded", "ends", F.posexplode("ends").alias("no", "end"))
-              .withColumn("span", F.expr(_span("worded", "no")))
-              .where("size(span) > 1 and exists(span, x -> x is not null)")
-              .select("row", "no", F.xxhash64("span").alias("key")))
+    chunks = (_cut(docs).where("size(worded) > 1")
+              .select("row", F.posexplode(F.expr(f"transform(sequence(0, size(worded) - 2), k -> xxhash64({_span('k')}))")).alias("no", "key")))
     repeated = chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     found = chunks.join(repeated, "key", "left_semi").groupBy("row").agg(F.collect_set("no").alias("found"))
 
-    compared = (_cut(dealt.join(found, "row")).withColumn("no", F.explode("found"))
-                .select("doc_id", "row", "no", F.array_join(F.expr(_span("lines", "no")), "\n").alias("chunk")))
+    compared = _cut(dealt.join(found, "row")).select("doc_id", "row", F.inline(F.expr(
+        f"transform(found, k -> struct(k as no, array_join({_span('k')}, '\\n') as chunk))")))
     first = (compared.groupBy("chunk").agg(F.min(F.struct("doc_id", "row", "no")).alias("first"))
              .groupBy("first.row").agg(F.collect_set("first.no").alias("first")))
-    gone = found.join(first, "row", "left").select(
-        "row", F.array_except("found", F.coalesce("first", F.array().cast("array<int>"))).alias("gone"))
+    none = F.array().cast("array<int>")
+    again = found.join(first, "row", "left").select("row", "found", F.coalesce("first", none).alias("first"))
 
-    kept = "filter(sequence(0, size(ends) - 1), k -> not array_contains(gone, k))"
-    return (_cut(dealt.join(gone, "row", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>"))))
-            .withColumn("left", F.expr(f"flatten(transform({kept}, k -> {_span('lines', 'k')}))"))
-            .select("doc_id", F.size("lines").alias("n_lines"), F.size("gone").alias("removed_chunks"),
+    # In a run of one line, the second chunk shares a line with the first and is no repeat of it.
+    gone = f"""filter(array_except(found, first), k ->
+               not (k > 0 and {_span('k')} = {_span('(k - 1)')} and array_contains(first, k - 1)))"""
+    left = "array_except(sequence(1, size(lines)), flatten(transform(gone, k -> sequence(worded[k], worded[k + 1]))))"
+    return (_cut(dealt.join(again, "row", "left")).withColumn("gone", F.coalesce(F.expr(gone), none))
+            .withColumn("left", F.expr(f"transform({left}, i -> lines[i - 1])"))
+            .select("doc_id", F.size("lines").alias("n_lines"),
+                    F.size(F.array_except("gone", F.transform("gone", lambda k: k + 1))).alias("removed_chunks"),
                     (F.size("lines") - F.size("left")).alias("removed_lines"), F.array_join("left", "\n").alias("text")))
 
 

@@ -138,6 +138,24 @@ def test_line_chunks(spark, empty):
     assert remove_repeated_chunks(empty).count() == 0
 
 
+def test_short_repeated_passages_go_whole(spark):
+    rng = random.Random(8)
+    line = lambda: prose(rng, "bb", 8)
+    texts, want = [], []
+    for i in range(60):
+        passage = [line() for _ in range(2 + i % 5)]
+        if i % 2:
+            passage[1:1] = [""]
+        for again in range(2):
+            before, after = ([line() for _ in range(rng.randrange(1, 4))] for _ in range(2))
+            texts.append("\n".join(before + passage + after))
+            want.append((again, again * len(passage), "\n".join(before + passage * (not again) + after)))
+    texts += ["x\nx\nx", "y\ny\ny\ny", "p q\nr", "s\nr\np q"]
+    want += [(0, 0, "x\nx\nx"), (1, 2, "y\ny"), (0, 0, "p q\nr"), (0, 0, "s\nr\np q")]
+    got = remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.removed_chunks, r.removed_lines, r.text) for r in got] == want
+
+
 def test_licenses(spark, docs, empty):
     texts = ["so\nReleased under the MIT License.\nend", "Licensed under the Apache License, Version 2.0.", "my licence plate is lost", None,
              "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\ndocumentation "
