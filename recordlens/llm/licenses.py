@@ -1,6 +1,8 @@
 """Search for licence notices by how well a template explains a passage.
 
-A passage is compressed alone and with each licence's wording as dictionary; the
+A notice within the accepted differences has some part of its template's wording
+unchanged, so wherever such a part stands, in mid-line, wrapped or behind comment
+signs, a passage begins that may be the notice. It is compressed alone and with each licence's wording as dictionary; the
 more a template shrinks it, the more of its wording they share. The best few
 templates are then compared with the passage word by word, which confirms the
 licence and lists every difference in wording.
@@ -8,6 +10,7 @@ licence and lists every difference in wording.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -38,11 +41,13 @@ TEMPLATES = {
     "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. *",
     "Public domain": "This is free and unencumbered software released into the public domain",
 }
-#: Words that a line must have one of to begin a notice.
-LEGAL = r"(?i)licen[sc]e|copyright|permission|permitted|redistribut|public domain|free software"
 #: Templates compared word by word for each passage, and the largest share of words that may differ.
 COMPARED, MOST_DIFFERENT = 3, 0.15
 
+#: A word without the comment and markup signs around it, and the comment signs that are words.
+_WORD = re.compile(r"[^\s#*/;%<>!|=+~_`\\-](?:\S*[^\s#*/;%<>!|=+~_`\\-])?")
+_SIGN_WORD = re.compile(r"^[ \t]*(?:dnl|@?rem)[ \t]", re.IGNORECASE | re.MULTILINE)
+
 _RESULT = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("line", pa.int32()), ("reduction", pa.float64()),
                      ("differences", pa.list_(pa.string())), ("passage", pa.string())])
 
@@ -51,6 +56,19 @@ def _words(text: str) -> list[str]:
     return [w for w in (x.strip(".,;:()\"'").lower() for x in text.split()) if w]
 
 
+def unchanged_parts(template: str) -> list[list[tuple[int, str]]]:
+    """Words of a template with their places, in so many parts that accepted differences can't touch all."""
+    want = _words(template)
+    fixed = [(i, w) for i, w in enumerate(want) if w != "*"]
+    n = min(int(MOST_DIFFERENT * len(want)) + 1, len(fixed))
+    return [fixed[len(fixed) * k // n:len(fixed) * (k + 1) // n] for k in range(n)]
+
+
+def _rarest(part: list[tuple[int, str]]) -> tuple[int, str]:
+    """The longest word of a part, which few texts have."""
+    return max(part, key=lambda x: len(x[1]))
+
+
 def differences(template: str, passage: str) -> tuple[list[str], float]:
     """Changes of wording from template to passage, and the share of words they touch; ``*`` fits any word."""
     want, have = _words(template), _words(passage)
@@ -77,9 +95,50 @@ class Matcher:
             wording = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.given[name] = make(dict_data=wording)
         self.match = lru_cache(100_000)(self._match)
-
-    def _match(self, passage: str) -> tuple[str, float, list[str], str] | None:
-        """Licence, size reduction, differences and wording of the notice that ``passage`` begins with."""
+        self.parts: dict[str, list] = {}
+        for text in templates.values():
+            parts = unchanged_parts(text)
+            for part in parts:
+                place, word = _rarest(part)
+                # Words added or left out before a part move the notice's beginning.
+                moved = len(parts) - 1 if part[0][0] else 0
+                self.parts.setdefault(word, []).append((place, part, range(-moved, moved + 1)))
+
+    def starts(self, words: list[str]) -> list[int]:
+        """Where in a text's normalised words a notice may begin."""
+        found = set()
+        for at, word in enumerate(words):
+            for place, part, moves in self.parts.get(word, ()):
+                begin = at - place
+                if begin + part[0][0] >= 0 and begin + part[-1][0] < len(words) and all(words[begin + i] == w for i, w in part):
+                    found.update(begin + k for k in moves if begin + k >= 0)
+        return sorted(found)
+
+    def notices(self, text: str) -> Iterator[tuple[str, int, float, list[str], str]]:
+        """Licence, line, size reduction, differences and wording of each notice in ``text``."""
+        words, places = [], []
+        text = _SIGN_WORD.sub("", text)
+        for no, line in enumerate(text.split("\n")):
+            here = [w for w in _WORD.findall(line) if _words(w)]
+            words += here
+            places += [no] * len(here)
+        open_, starts = 0, self.starts([_words(w)[0] for w in words])
+        passage = lambda start: self.match(" ".join(words[start:start + self.longest]))
+        for k, start in enumerate(starts):
+            if start < open_ or not (best := passage(start)):
+                continue
+            reach = start + round(best[0] * self.sizes[best[1]])
+            for later in starts[k + 1:]:  # the same notice may fit better from a few words on
+                if later > reach:
+                    break
+                if (other := passage(later)) and other[0] < best[0]:
+                    best, start = other, later
+            _, name, gain, changes, block = best
+            yield name, places[start], gain, changes, block
+            open_ = start + len(block.split())
+
+    def _match(self, passage: str) -> tuple[float, str, float, list[str], str] | None:
+        """Share of differing words, licence, size reduction, differences and wording of the notice that ``passage`` begins with."""
         words, ranked = passage.split(), []
         for name, size in self.sizes.items():
             block = " ".join(words[:size])
@@ -90,8 +149,8 @@ class Matcher:
         for gain, name, block in sorted(ranked, reverse=True)[:COMPARED]:
             found, share = differences(self.templates[name], block)
             if share <= MOST_DIFFERENT and (best is None or share < best[0]):
-                best = share, (name, gain, found, block)
-        return best and best[1]
+                best = share, name, gain, found, block
+        return best
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
@@ -99,35 +158,20 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
 
     Columns: doc_id, license, line (from 0), reduction (share of the passage's
     compressed size that the template saves), differences in wording, passage.
-    A notice may run over several lines. Texts without one, and NULL, have no row.
+    A notice may begin anywhere in a line and run over several; comment signs are
+    no part of it. Texts without one, and NULL, have no row.
     """
     templates = templates or TEMPLATES
+    needed = "|".join(sorted({re.escape(_rarest(part)[1]) for text in templates.values() for part in unchanged_parts(text)}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-
-        matcher, legal, out = Matcher(templates), re.compile(LEGAL), []
+        matcher = Matcher(templates)
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                lines, open_ = text.split("\n"), 0
-                for no, line in enumerate(lines):
-                    if no < open_ or not legal.search(line):
-                        continue
-                    words, last = [], no
-                    while last < len(lines) and len(words) < matcher.longest:
-                        words += lines[last].split()[:matcher.longest - len(words)]
-                        last += 1
-                    if found := matcher.match(" ".join(words)):
-                        name, gain, changes, block = found
-                        out.append((doc_id, name, no, gain, changes, block))
-                        open_, left = no, len(block.split())
-                        while left > 0:  # the next notice begins after this one
-                            left -= len(lines[open_].split())
-                            open_ += 1
+            out = [(doc_id, *notice) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                   for notice in matcher.notices(text)]
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out) if out else [[]] * 6, _RESULT)], schema=_RESULT)
-            out = []
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(LEGAL))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(f"(?iu){needed}"))
             .mapInArrow(run, "doc_id long, license string, line int, reduction double, differences array<string>, passage string"))
 
 

@@ -15,7 +15,7 @@ import pytest
 from recordlens.llm.components import connected_components
 from recordlens.llm.language_id import identify_languages
 from recordlens.llm.language_model import score_texts
-from recordlens.llm.licenses import find_licenses
+from recordlens.llm.licenses import TEMPLATES, find_licenses
 from recordlens.llm.line_chunks import remove_repeated_chunks
 from recordlens.llm.mixture import mix_sources, mixed_documents, shard_quotas, source_targets
 from recordlens.llm.quality_ratio import quality_rules
@@ -166,6 +166,20 @@ def test_licenses(spark, docs, empty):
     assert find_licenses(docs).count() == find_licenses(empty).count() == 0
 
 
+def test_licenses_in_comments_mid_line_and_wrapped(spark):
+    notice = TEMPLATES["GPL notice"].replace("*", "2").split()
+    wrapped = lambda sign: "\n".join(sign + " ".join(notice[i:i + 9]) for i in range(0, len(notice), 9))
+    texts = ["# Released under the MIT License", "some words before it. Released under the MIT License. Licensed under CC BY 4.0 and more",
+             f"/*\n{wrapped(' * ')}\n */", wrapped("dnl "), "x\n// This Source Code\n// Form is subject to the terms of the Mozilla\n// Public License, v. 2.0.",
+             "so: This is free and\nunencumbered software released\ninto the public domain.", "well, " + " ".join(["That", *notice[1:]]),
+             "Released under the terms of a license",
+             "Licensed under an Apache License, Version 2.0. Released under the MIT License."]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.line, len(r.differences)) for r in got) == [
+        (0, "MIT", 0, 0), (1, "CC-BY", 0, 0), (1, "MIT", 0, 0), (2, "GPL notice", 1, 0), (3, "GPL notice", 0, 0), (4, "MPL", 1, 0),
+        (5, "Public domain", 0, 0), (6, "GPL notice", 0, 1), (8, "Apache", 0, 1), (8, "MIT", 0, 0)]
+
+
 def test_token_store(docs, rows, empty):
     from tokenizers import Tokenizer
 
