@@ -6,20 +6,23 @@ written out, and a random bit of step and word says whether to move on. Some
 sampled positions of the output form a hash key; several walks with other bits
 make up for those that an edit throws off. Documents are embedded in windows of
 about an item's size at every ``STRIDE``-th word, items at every word, so one of
-an item's windows always lines up. Whatever shares a key is then compared by
-exact edit distance.
+an item's windows always lines up. Walks can miss; so each item is also looked
+for by runs of neighbouring words, at every word and short enough that one run is
+left whole when up to ``MOST_EDITS`` of the item's words are changed. Such items
+are all found, and the walks add others with more words changed by a letter or so.
+Whatever shares a key is then compared by exact edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.llm.text import FOLD_LETTERS, bound_batches, chunks, mix, texts, words
+from recordlens.llm.text import FOLD_LETTERS, bound_batches, chunks, mix, shingles, texts, words
 
 #: Words in a window; an item uses the largest that leaves room to line up.
 SIZES = (4, 8, 16, 32)
@@ -56,6 +59,17 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, sizes: list[int], walk: in
     return keys
 
 
+def whole_run(length: int) -> int:
+    """Neighbouring words that stay unchanged somewhere in an item of ``length`` words with ``MOST_EDITS`` of them changed."""
+    changed = int(MOST_EDITS * length)
+    return -(-(length - changed) // (changed + 1))
+
+
+def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Keys of the runs of ``size`` words, by first word."""
+    return mix(shingles(hashes, size) + np.uint64(size))
+
+
 def edit_distance(item: bytes, text: bytes) -> int:
     """Fewest edits that turn some stretch of ``text`` into ``item``."""
     at = [0] * 256
@@ -92,27 +106,44 @@ class ItemIndex:
         padded = np.concatenate([hashes, np.zeros(3 * SIZES[-1], np.uint64)])
         self.ids, self.texts, self.lengths = item_ids, [], np.diff(first)
         windows: dict[int, list] = {}
+        runs: dict[int, list] = {}
         for item, (low, high) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
             self.texts.append(b" ".join(raw[starts[i]:ends[i]] for i in range(low, high)))
             if high - low >= LEAST_WORDS:
                 size = max(s for s in SIZES if s == SIZES[0] or s + STRIDE - 1 <= high - low)
                 windows.setdefault(size, []).extend((item, o, low + o) for o in range(max(high - low - size + 1, 1)))
+                run = whole_run(high - low)
+                runs.setdefault(run, []).extend((item, o, low + o) for o in range(high - low - run + 1))
         self.grams = [grams(t) for t in self.texts]
-        self.sizes = sorted(windows)
+        self.sizes, self.runs = sorted(windows), sorted(runs)
         self.keys, self.owners, self.maybe = [], [], []
         for walk in range(WALKS):
-            keys, owners = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
-            for size in self.sizes:
-                rows = np.array(windows[size], np.int64)
-                keys.append(walk_keys(padded, rows[:, 2], [size], walk)[size])
-                owners.append(rows[:, :2])
-            keys, owners = np.concatenate(keys), np.concatenate(owners)
-            order = np.argsort(keys, kind="stable")
-            maybe = np.zeros(1 << 22, bool)
-            maybe[keys >> np.uint64(42)] = True
-            self.keys.append(keys[order])
-            self.owners.append(owners[order])
-            self.maybe.append(maybe)
+            self._add(windows, lambda size, at: walk_keys(padded, at, [size], walk)[size])
+        self._add(runs, lambda size, at: run_keys(hashes, size)[at])
+
+    def _add(self, places: dict[int, list], key_of: Callable[[int, np.ndarray], np.ndarray]) -> None:
+        """One more table of keys, for places given by size as item, offset in it and word."""
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
+        for size in sorted(places):
+            rows = np.array(places[size], np.int64)
+            keys.append(key_of(size, rows[:, 2]))
+            owners.append(rows[:, :2])
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        order = np.argsort(keys, kind="stable")
+        maybe = np.zeros(1 << 22, bool)
+        maybe[keys >> np.uint64(42)] = True
+        self.keys.append(keys[order])
+        self.owners.append(owners[order])
+        self.maybe.append(maybe)
+
+    def _places(self, table: int, keys: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items that share a key of a table, the offset in the item and the word it was met at."""
+        hit = np.flatnonzero(self.maybe[table][keys >> np.uint64(42)])
+        low = np.searchsorted(self.keys[table], keys[hit], "left")
+        count = np.searchsorted(self.keys[table], keys[hit], "right") - low
+        rows = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        item, offset = self.owners[table][rows].T
+        return item, offset, begins[np.repeat(hit, count)]
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[dict]]:
         """Items found in each text, by the text's number: best place and edits."""
@@ -122,16 +153,9 @@ class ItemIndex:
         padded = np.concatenate([hashes, np.zeros(3 * SIZES[-1], np.uint64)])
         doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         begins = np.flatnonzero((np.arange(len(hashes)) - first[doc]) % STRIDE == 0)
-        found = []
-        for walk in range(WALKS):
-            for keys in walk_keys(padded, begins, self.sizes, walk).values():
-                hit = np.flatnonzero(self.maybe[walk][keys >> np.uint64(42)])
-                low = np.searchsorted(self.keys[walk], keys[hit], "left")
-                count = np.searchsorted(self.keys[walk], keys[hit], "right") - low
-                rows = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                item, offset = self.owners[walk][rows].T
-                at = begins[np.repeat(hit, count)]
-                found.append(np.stack([doc[at], item, np.maximum(at - offset, first[doc[at]])], 1))
+        met = [self._places(walk, keys, begins) for walk in range(WALKS) for keys in walk_keys(padded, begins, self.sizes, walk).values()]
+        met += [self._places(WALKS, run_keys(hashes, size), np.arange(len(hashes))) for size in self.runs]
+        found = [np.stack([doc[at], item, np.maximum(at - offset, first[doc[at]])], 1) for item, offset, at in met]
         raw, out = FOLD_LETTERS[data].tobytes(), {}
         found = np.unique(np.concatenate(found), axis=0)
         slack = (self.lengths[found[:, 1]] * MOST_EDITS).astype(np.int64) + 2

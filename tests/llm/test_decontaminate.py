@@ -48,3 +48,20 @@ def test_finds_planted_items_and_spares_others(spark):
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {r.doc_id for r in docs.collect()} - {d for d, _ in found}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_finds_all_items_with_a_fifth_of_the_words_misspelt(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(5, 9)))
+    items, docs = [], []
+    for length in (5, 6, 7, 9, 12, 20, 36, 60):
+        for share in (0, 0.12, 0.2):
+            for _ in range(12):
+                item = [word() for _ in range(length)]
+                copy = item[:]
+                for k in rng.sample(range(length), int(share * length)):
+                    copy[k] = "x" + copy[k][1:]  # a wrong letter, made up for the test
+                docs.append((len(items), " ".join([word() for _ in range(rng.randrange(9))] + copy + [word() for _ in range(9)])))
+                items.append((len(items), " ".join(item)))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(len(items))}
