@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Characters with the Unicode White_Space property, as the inside of a character class.
+WHITE_SPACE = r"\u0009-\u000D\u0020\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,3 +54,33 @@ def edge_space(col) -> Column:
     """True when the text starts or ends with a space (U+0020)."""
     c = _col(col)
     return c.startswith(" ") | c.endswith(" ")
+
+
+#: How delimited files write the characters that would end a field or a line.
+ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+#: How they write NULL; no escaped text equals it.
+NULL_FIELD = "\\N"
+#: How a folder name writes empty text.
+EMPTY_NAME = "\\E"
+
+
+def escaped(col) -> Column:
+    """The text with :data:`ESCAPES` applied, NULL as :data:`NULL_FIELD`."""
+    text = _col(col)
+    for plain, written in ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return F.coalesce(text, F.lit(NULL_FIELD))
+
+
+def unescaped(col) -> Column:
+    """The text that :func:`escaped` was given."""
+    text = _col(col)
+
+    def plain_part(part: Column) -> Column:
+        for plain, written in ESCAPES[1:]:
+            part = F.replace(part, F.lit(written), F.lit(plain))
+        return part
+
+    # Split at escaped backslashes first, so that the rest of an escape is never read as part of another one.
+    parts = F.transform(F.split(text, r"\\\\", -1), plain_part)
+    return F.when(text != NULL_FIELD, F.array_join(parts, "\\"))

@@ -28,9 +28,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from recordlens.models import kernel
+from recordlens.operators.vocab import global_positions
 from recordlens.session import cut_lineage
 
 #: Decimals kept before ranking scores (see :mod:`recordlens.models.kernel`).
@@ -79,21 +79,18 @@ def fit(train: DataFrame, label: str, dimension: int, smoothing=(1.0,),
     sums = entries.groupBy(label, F.col("_f.j").alias("j")).agg(F.sum(F.col("_w") * F.col("_f.x")).alias("s"))
     totals = sums.groupBy(label).agg(F.sum("s").alias("s_total"))
     a = F.col("smoothing")
-    # N and K enter every prior: window totals over the K label rows (one small partition per smoothing).
-    every = Window.partitionBy("smoothing")
+    labels = global_positions(class_counts.join(totals, label, "left").fillna(0.0, ["s_total"]), [F.asc(label)], "label_idx")
+    n_rows, n_labels = labels.agg(F.sum("n_c"), F.count("*")).first()
     classes = cut_lineage(
-        class_counts.join(totals, label, "left").fillna(0.0, ["s_total"])
-        .withColumn("smoothing", _smoothing_values(smoothing))
-        .withColumn("log_prior", F.log((F.col("n_c") + a) / (F.sum("n_c").over(every) + F.count(F.lit(1)).over(every) * a)))
-        .withColumn("log_theta0", F.log(a / (F.col("s_total") + F.lit(dimension) * a)) if dimension else F.lit(0.0))
-        .withColumn("label_idx", (F.row_number().over(every.orderBy(F.asc(label))) - 1).cast("int")))
+        labels.withColumn("smoothing", _smoothing_values(smoothing))
+        .withColumn("log_prior", F.log((F.col("n_c") + a) / (F.lit(n_rows or 0.0) + F.lit(n_labels) * a)))
+        .withColumn("log_theta0", F.log(a / (F.col("s_total") + F.lit(dimension) * a)) if dimension else F.lit(0.0)))
     deltas = cut_lineage(
         sums.where(F.col("s") != 0)
         .withColumn("smoothing", _smoothing_values(smoothing))
         .join(classes.select("smoothing", label, "label_idx"), ["smoothing", label])
         .select("smoothing", "j", "label_idx", "s", F.log((F.col("s") + a) / a).alias("delta")))
-    k_labels = classes.count() // len(_as_tuple(smoothing))
-    return NaiveBayesModel(label, dimension, classes, deltas, _as_tuple(smoothing), k_labels)
+    return NaiveBayesModel(label, dimension, classes, deltas, _as_tuple(smoothing), n_labels)
 
 
 def parameters(model: NaiveBayesModel) -> DataFrame:

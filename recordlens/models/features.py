@@ -13,14 +13,14 @@ to count each row that many times.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlens.functions.text import code_points, md5_bucket
-from recordlens.operators.vocab import BROADCAST_VALUES, dense_dictionary, index_counts
+from recordlens.operators.vocab import dense_dictionary, index_counts, measure
 from recordlens.session import cut_lineage
 
 FEATURE_TYPE = T.ArrayType(T.StructType([
@@ -56,6 +56,8 @@ class FittedEncoding:
     mode: str
     drop_last: bool
     buckets: int = 0
+    #: Which vocabularies are small enough to broadcast.
+    small: tuple[bool, ...] = ()
 
     def _width(self, p: int) -> int:
         return max(self.sizes[p] - 1, 0) if self.drop_last else self.sizes[p]
@@ -78,9 +80,9 @@ class FittedEncoding:
         for p, (col, vocab) in enumerate(zip(self.columns, self.vocabs)):
             code = "code" if self.mode == "single_code" else "idx"
             side = vocab.select(F.col(col), F.col(code).alias(f"_idx{p}"))
-            # The size was counted at fit time: a hot value (one district name
-            # shared by every city) then never concentrates rows in one task.
-            if self.sizes[p] <= BROADCAST_VALUES:
+            # Measured at fit time: a hot value (one district name shared by
+            # every city) then never concentrates rows in one task.
+            if self.small[p]:
                 side = F.broadcast(side)
             out = out.join(side, col, "left")
         return out
@@ -111,11 +113,15 @@ class FittedEncoding:
         return out.drop(*entries, *[f"_idx{p}" for p in range(len(self.columns))])
 
 
-def _fit_vocabs(df: DataFrame, columns, weight):
-    """Vocabularies written once to the checkpoint folder, and their sizes V."""
-    vocabs = tuple(cut_lineage(weighted_frequency_index(df, c, weight)) for c in columns)
-    sizes = tuple(v.count() for v in vocabs)
-    return vocabs, sizes
+def fitted(columns: tuple[str, ...], vocabs, mode: str, drop_last: bool = False) -> FittedEncoding:
+    """An encoding over vocabularies that are written already; measures them."""
+    sizes = [measure(vocab, column) for vocab, column in zip(vocabs, columns)]
+    return FittedEncoding(columns, tuple(vocabs), tuple(n for n, _ in sizes), mode, drop_last, small=tuple(s for _, s in sizes))
+
+
+def _fit_vocabs(df: DataFrame, columns, weight) -> list[DataFrame]:
+    """Vocabularies written once to the checkpoint folder."""
+    return [cut_lineage(weighted_frequency_index(df, c, weight)) for c in columns]
 
 
 def one_hot(df: DataFrame, columns, weight: str | None = None, drop_last: bool = True) -> FittedEncoding:
@@ -125,21 +131,18 @@ def one_hot(df: DataFrame, columns, weight: str | None = None, drop_last: bool =
     does NULL, so D = V - 1 per column; without it, unseen and NULL get none and D = V.
     """
     columns = (columns,) if isinstance(columns, str) else tuple(columns)
-    vocabs, sizes = _fit_vocabs(df, columns, weight)
-    return FittedEncoding(columns, vocabs, sizes, "onehot", drop_last)
+    return fitted(columns, _fit_vocabs(df, columns, weight), "onehot", drop_last)
 
 
 def ordinal(df: DataFrame, columns, weight: str | None = None) -> FittedEncoding:
     """One feature per column weighted by the value's frequency index (NULL adds nothing)."""
     columns = (columns,) if isinstance(columns, str) else tuple(columns)
-    vocabs, sizes = _fit_vocabs(df, columns, weight)
-    return FittedEncoding(columns, vocabs, sizes, "ordinal", False)
+    return fitted(columns, _fit_vocabs(df, columns, weight), "ordinal")
 
 
 def as_mode(encoding: FittedEncoding, mode: str, drop_last: bool = True) -> FittedEncoding:
     """The same fitted vocabularies used with another encoding (``onehot`` or ``ordinal``)."""
-    return FittedEncoding(encoding.columns, encoding.vocabs, encoding.sizes, mode,
-                          drop_last if mode == "onehot" else False)
+    return replace(encoding, mode=mode, drop_last=drop_last and mode == "onehot")
 
 
 def hashed_tokens(columns, buckets: int = 50) -> FittedEncoding:
@@ -155,8 +158,7 @@ def hashed_characters(column: str, buckets: int = 50) -> FittedEncoding:
 
 def single_code(df: DataFrame, column: str) -> FittedEncoding:
     """One feature weighted by the value's dense dictionary code (1-based, 0 when unseen)."""
-    vocab = cut_lineage(dense_dictionary(df, column, "code"))
-    return FittedEncoding((column,), (vocab,), (vocab.count(),), "single_code", False)
+    return fitted((column,), [cut_lineage(dense_dictionary(df, column, "code"))], "single_code")
 
 
 def _bucket_sum(bucket: int):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.models import bayes
-from recordlens.models.features import FittedEncoding
+from recordlens.models.features import FittedEncoding, fitted
 
 
 def save(model: bayes.NaiveBayesModel, encoding: FittedEncoding, path: str) -> None:
@@ -39,12 +39,10 @@ def load(spark: SparkSession, path: str) -> tuple[bayes.NaiveBayesModel, FittedE
     meta = spark.read.parquet(f"{path}/meta").first()
     columns = tuple(meta["columns"].split(","))
     mode = meta["mode"]
-    vocabs: tuple[DataFrame, ...] = ()
-    sizes = ()
     if mode in ("onehot", "ordinal", "single_code"):
-        vocabs = tuple(spark.read.parquet(f"{path}/vocab_{p}") for p in range(len(columns)))
-        sizes = tuple(v.count() for v in vocabs)
-    encoding = FittedEncoding(columns, vocabs, sizes, mode, bool(meta["drop_last"]), int(meta["buckets"]))
+        encoding = fitted(columns, [spark.read.parquet(f"{path}/vocab_{p}") for p in range(len(columns))], mode, bool(meta["drop_last"]))
+    else:
+        encoding = FittedEncoding(columns, (), (), mode, False, int(meta["buckets"]))
     classes = spark.read.parquet(f"{path}/classes")
     deltas = spark.read.parquet(f"{path}/deltas")
     label = meta["label"]

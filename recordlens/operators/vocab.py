@@ -2,9 +2,8 @@
 
 A vocabulary holds one row per distinct value, so its size follows the number of
 distinct values, not the rows. Positions in a total order are computed without a
-global window: values are grouped into coarse, order-consistent buckets, each
-bucket's offset comes from a running sum over the small bucket-size table, and
-rows are numbered inside their bucket in parallel.
+global window: rows are dealt into sorted ranges, numbered range by range in
+parallel, and shifted by the sizes of the ranges before.
 """
 
 from __future__ import annotations
@@ -15,32 +14,27 @@ from pyspark.sql.window import Window
 
 from recordlens.session import cut_lineage
 
+#: ``monotonically_increasing_id`` counts a partition's rows in its lower bits.
+_ROW_BITS = 33
 
-def global_positions(df: DataFrame, order: list[Column], coarse: list[tuple[Column, bool]],
-                     name: str = "idx") -> DataFrame:
-    """Adds the 0-based position of each row in ``order``.
-
-    ``coarse`` lists ``(expression, ascending)`` pairs forming an order-consistent
-    prefix of ``order`` (for a text value, its first code point works). Only the
-    table of bucket sizes is ordered globally; every bucket is numbered in its own
-    window partition. ``order`` must be a strict total order (include a unique column).
-    """
-    keys = [f"_b{i}" for i in range(len(coarse))]
-    tagged = df.withColumns({k: expr for k, (expr, _) in zip(keys, coarse)})
-    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    bucket_order = [F.asc_nulls_first(k) if asc else F.desc_nulls_last(k) for k, (_, asc) in zip(keys, coarse)]
-    before = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
-    within = Window.partitionBy(*keys).orderBy(*order)
-    # Null-safe join: a bucket key may be NULL (for example an empty first code point).
-    cond = [tagged[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = tagged.join(offsets, cond).drop(*[offsets[k] for k in keys])
-    numbered = joined.withColumn(name, (F.col("_offset") + F.row_number().over(within) - 1).cast("int"))
-    return numbered.drop("_offset", *keys)
 
+def global_positions(df: DataFrame, order: list[Column], name: str = "idx") -> DataFrame:
+    """Adds the 0-based position of each row in ``order``, which must be a strict total order.
 
-def first_code_point(col: str) -> Column:
-    return F.substring(F.col(col), 1, 1)
+    Ranges are cut by sampled quantiles, so no value or prefix that many rows
+    share gathers them in one task. Only the table of range sizes, one row a
+    range, is ordered as a whole.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = cut_lineage(df.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", _ROW_BITS)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+               .select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    within = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
+    # One row a range: broadcast.
+    return rows.join(F.broadcast(offsets), part == F.col("_part")).withColumn(
+        name, (F.col("_offset") + within).cast("int")).drop("_id", "_part", "_offset")
 
 
 def frequency_index(df: DataFrame, col: str, count: str = "n", name: str = "idx") -> DataFrame:
@@ -55,33 +49,38 @@ def frequency_index(df: DataFrame, col: str, count: str = "n", name: str = "idx"
 
 def index_counts(counts: DataFrame, col: str, count: str = "n", name: str = "idx") -> DataFrame:
     """Indexes a (value, count) table: count descending, then value ascending."""
-    return global_positions(
-        counts, [F.desc(count), F.asc(col)],
-        [(F.col(count), False), (first_code_point(col), True)], name)
+    return global_positions(counts, [F.desc(count), F.asc(col)], name)
 
 
 def dense_dictionary(df: DataFrame, col: str, name: str = "code") -> DataFrame:
     """Distinct non-NULL values coded 1, 2, ... in ascending code-point order; 0 stays free for unseen."""
     values = df.where(F.col(col).isNotNull()).select(col).distinct()
-    ranked = global_positions(values, [F.asc(col)], [(first_code_point(col), True)], "_pos")
+    ranked = global_positions(values, [F.asc(col)], "_pos")
     return ranked.select(col, (F.col("_pos") + 1).cast("int").alias(name))
 
 
-#: Vocabularies of at most this many values are broadcast to the rows they code.
-BROADCAST_VALUES = 1_000_000
+#: Vocabularies of at most this many bytes are broadcast to the rows they code.
+BROADCAST_BYTES = 64 << 20
+#: What a broadcast row takes besides its text.
+_ROW_BYTES = 64
+
+
+def measure(vocab: DataFrame, col: str, limit: int | None = None) -> tuple[int, bool]:
+    """The number of values, and whether their table is small enough to broadcast."""
+    n, size = vocab.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(col)), F.lit(0))).first()
+    return n, size + n * _ROW_BYTES <= (BROADCAST_BYTES if limit is None else limit)
 
 
-def lookup_codes(df: DataFrame, col: str, vocab: DataFrame, code: str, default: int = 0,
-                 broadcast_values: int = BROADCAST_VALUES) -> DataFrame:
+def lookup_codes(df: DataFrame, col: str, vocab: DataFrame, code: str, default: int = 0, limit: int | None = None) -> DataFrame:
     """Replaces ``col`` by its vocabulary code; NULL and unseen values get ``default``.
 
-    The vocabulary is written once to the checkpoint folder and counted. Within
-    ``broadcast_values`` it is broadcast, so a value shared by a large share of
+    The vocabulary is written once to the checkpoint folder and measured. Within
+    ``limit`` bytes it is broadcast, so a value shared by a large share of
     the rows never gathers them in one task; beyond it both sides are shuffled
     and adaptive execution splits a hot value's partition.
     """
     side = cut_lineage(vocab.select(col, code))
-    if side.count() <= broadcast_values:
+    if measure(side, col, limit)[1]:
         side = F.broadcast(side)
     joined = df.join(side, col, "left")
     return joined.withColumn(code, F.coalesce(F.col(code), F.lit(default)).cast("int"))

@@ -125,8 +125,11 @@ def predict_gender(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def classifier_metrics_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the three one-hot classifiers and logs their accuracy in one metrics table."""
+def classifier_metrics_log(spark: SparkSession, folder: str, mode: str = "append") -> DataFrame:
+    """Runs the three one-hot classifiers and logs their accuracy in one metrics table.
+
+    ``mode='overwrite'`` starts the table afresh.
+    """
     runs = (("addr_city_from_district", "addr_city", "addr_district"),
             ("reg_city_from_district", "reg_city", "reg_district"),
             ("gender_from_first_name", "gender", "first_name"))
@@ -138,7 +141,7 @@ def classifier_metrics_log(spark: SparkSession, folder: str) -> DataFrame:
                                 "split", "n_rows", "accuracy"))
     result = parts[0].unionByName(parts[1]).unionByName(parts[2])
     result = materialize(spark, result, "classifier_metrics_log")
-    log_accuracy(spark, result, "", run_col="run", param_col="param")
+    log_accuracy(spark, result, "", run_col="run", param_col="param", mode=mode)
     return result
 
 

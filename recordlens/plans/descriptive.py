@@ -18,7 +18,7 @@ from recordlens.operators import aggregate, ranking
 from recordlens.operators.records import distinct_records
 from recordlens.sources import sinks
 from recordlens.sources.tables import person_records
-from recordlens.session import work_folder
+from recordlens.session import cut_lineage, work_folder
 
 MALE, FEMALE = "E", "K"
 
@@ -256,3 +256,20 @@ def birth_city_retention(spark: SparkSession, folder: str) -> DataFrame:
         "share_living_there": F.col("n_living_there") / F.col("n_born"),
         "share_registered_there": F.col("n_registered_there") / F.col("n_born"),
     })
+
+
+def distinctive_last_names_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The three family names most typical of each city: n * ln(n / expected) weighs how common and how far over-represented.
+
+    All totals come from one table of (city, name) counts.
+    """
+    people = _people(spark, folder, "addr_city", "last_name").where("addr_city is not null and last_name is not null")
+    counts = cut_lineage(people.groupBy("addr_city", "last_name").agg(F.count("*").alias("n")))
+    cities, names = (counts.groupBy(c).agg(F.sum("n").alias(f"{c}_n")) for c in ("addr_city", "last_name"))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    expected = F.col("addr_city_n").cast("double") * F.col("last_name_n") / F.lit(float(total))
+    scored = (counts.join(cities, "addr_city").join(names, "last_name").withColumn("expected", expected)
+              .withColumn("score", F.round(F.col("n") * F.log(F.col("n") / F.col("expected")), 6)).where("score > 0"))
+    best = Window.partitionBy("addr_city").orderBy(F.desc("score"), "last_name")
+    return (scored.withColumn("item_rank", F.row_number().over(best)).where("item_rank <= 3")
+            .select("addr_city", "item_rank", "last_name", "n", "expected", "score"))

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from recordlens.operators.records import dedupe_records
 from recordlens.plans.outputs import materialize
 from recordlens.session import job_folder
 from recordlens.sources import lines as rl
+from recordlens.sources.layers import LayeredTable
 from recordlens.sources.tables import PERSON_COLUMNS, person_records, record_lines
 
-TYPED_COLUMNS = ("line_id", "received_at", *PERSON_COLUMNS)
-
 
 def parse_record_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed lines as typed registry rows; redelivered lines each give a row."""
@@ -25,83 +23,90 @@ def validate_record_lines(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(spark, rl.malformed_lines(record_lines(spark, folder)), "record_line_quarantine")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def _first_texts(rows: DataFrame) -> DataFrame:
+    """Each line text's delivery that is first in line order."""
+    return rows.groupBy("line_sha").agg(F.min(F.struct("order", "row")).alias("_first")).select("line_sha", "_first.*")
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> None:
-    """Appends new deliveries to a typed table and a quarantine table.
+    """Adds new deliveries to a typed table and a quarantine table.
 
     Lines with identical text are one delivery; the first in delivery order is
-    kept. A text already in the table, or a line already quarantined, is skipped,
-    so loading the same lines again adds nothing. Both appends are anti-joins on
-    hashed keys against what the tables already hold.
+    kept, whichever run it comes with. A run adds a layer with the texts that are
+    new or came earlier than the delivery held so far, so loading the same lines
+    again adds nothing.
     """
-    firsts = rl.first_deliveries(lines)
-    checked = rl.with_validation(firsts).withColumn("line_sha", F.sha2(F.col("line"), 256))
-    typed = checked.where(F.col("reason").isNull()).select(
-        "line_id", "received_at", *rl.typed_fields(), "line_sha")
-    existing = _read_or_none(spark, table)
-    if existing is not None:
-        typed = typed.join(existing.select("line_sha"), "line_sha", "left_anti")
-    typed.write.mode("append").parquet(table)
-
-    bad = rl.malformed_lines(lines)
-    held = _read_or_none(spark, quarantine)
+    checked = rl.with_validation(lines).withColumn("line_sha", F.sha2("line", 256)).where(F.col("reason").isNull())
+    found = _first_texts(checked.select("line_sha", rl.line_order().alias("order"),
+                                        F.struct("line_id", "received_at", *rl.typed_fields()).alias("row")))
+    rows, bad = LayeredTable(spark, table), LayeredTable(spark, quarantine)
+    held = rows.read()
+    if held is not None:
+        known = held.groupBy("line_sha").agg(F.min("order").alias("held"))
+        found = found.join(known, "line_sha", "left").where("held is null or order < held").drop("held")
+    rows.add(found, _first_texts)
+
+    malformed = rl.malformed_lines(lines)
+    held = bad.read()
     if held is not None:
-        bad = bad.join(held.select("line_id"), "line_id", "left_anti")
-    bad.write.mode("append").parquet(quarantine)
+        malformed = malformed.join(held.select("line_id"), "line_id", "left_anti")
+    bad.add(malformed)
+
+
+def ingested_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The typed rows of an ingest table: one per line text."""
+    return _first_texts(LayeredTable(spark, table).read()).select("row.*")
 
 
 def ingest_record_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the delivered lines into a typed table (one copy per text) and quarantines bad ones.
 
-    The table stays; another run over the same folder adds only lines that came since.
+    The table stays; another run over the same folder adds only what came since.
     """
     base = job_folder(spark, "record_line_ingest", folder)
     table, quarantine = f"{base}/rows", f"{base}/quarantine"
     ingest_lines(spark, record_lines(spark, folder), table, quarantine)
-    return spark.read.parquet(table).select(*TYPED_COLUMNS)
+    return ingested_lines(spark, table)
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """The last well-formed line of each record in delivery order, as typed columns.
+    """The last well-formed line of each record in delivery order: record_id, order and row.
 
     One aggregation keyed by record id takes the maximum of (delivery order,
     fields); partial aggregation keeps one candidate per record per map task.
     """
     parsed = rl.with_validation(lines).where(F.col("reason").isNull())
-    candidate = F.struct(rl.line_order().alias("order"), F.struct(*rl.typed_fields()).alias("row"))
-    latest = parsed.groupBy(rl.typed_fields()[0].alias("record_id")).agg(F.max(candidate).alias("_best"))
-    # The grouping column itself is kept, so the result stays hash-partitioned by record id.
-    return latest.select("record_id", *[F.col(f"_best.row.{c}").alias(c) for c in PERSON_COLUMNS[1:]])
+    return _latest(parsed.select(rl.typed_fields()[0].alias("record_id"), rl.line_order().alias("order"),
+                                 F.struct(*rl.typed_fields()[1:]).alias("row")))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("record_id").agg(F.max(F.struct("order", "row")).alias("_last"))
+    return latest.select("record_id", "_last.*")
 
 
-def merge_updates(base: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert: the latest line per record replaces the base row; new records are inserted.
+def merge_updates(spark: SparkSession, base: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+    """Merges lines into the registry table in ``table``: the latest line per record wins, new records are inserted.
 
-    Both sides are aggregated by record id (copies dropped, latest line kept), so
-    each is already hash-partitioned on the join key and the full outer join adds
-    no further shuffle of the registry.
+    The first run fills the table from ``base``. Each run adds a layer with the
+    records that a later line changed; a run without such lines adds none. Rows
+    from ``base`` have no order, which is less than any line's.
     """
-    records = dedupe_records(base.select(*PERSON_COLUMNS))
-    updates = latest_lines(lines).withColumn("_line", F.lit(True))
-    merged = records.alias("b").join(updates.alias("u"), "record_id", "full_outer")
-    from_line = F.col("u._line").isNotNull()
-    cols = [F.when(from_line, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in PERSON_COLUMNS[1:]]
-    return merged.select("record_id", *cols,
-                         F.when(from_line, F.lit("line")).otherwise(F.lit("base")).alias("source"))
+    registry = LayeredTable(spark, table)
+    if registry.read() is None:
+        order = F.lit(None).cast("struct<batch_day:date,received_at:timestamp,line_id:bigint>")
+        registry.add(dedupe_records(base).select("record_id", order.alias("order"), F.struct(*PERSON_COLUMNS[1:]).alias("row")))
+    held = registry.read().groupBy("record_id").agg(F.max("order").alias("held"))
+    changes = latest_lines(lines).join(held, "record_id", "left").where("held is null or order > held").drop("held")
+    registry.add(changes, _latest)
+    return _latest(registry.read()).select(
+        "record_id", "row.*", F.when(F.col("order").isNull(), "base").otherwise("line").alias("source"))
 
 
 def merge_record_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry after upserting the delivered lines, written as a new table version."""
-    merged = merge_updates(person_records(spark, folder), record_lines(spark, folder))
-    return materialize(spark, merged, "registry_merged")
+    """The registry with the delivered lines merged in; the table stays and later runs go on from it."""
+    return merge_updates(spark, person_records(spark, folder), record_lines(spark, folder),
+                         f"{job_folder(spark, 'registry', folder)}/records")
 
 
 def late_lines_by_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def log_accuracy(spark: SparkSession, results: DataFrame, run: str, param: float | None = None,
                  run_col: str | None = None, param_col: str | None = None, mode: str = "append") -> None:
-    """Appends (run, param, split, accuracy) rows to the metrics table."""
+    """Adds (run, param, split, n_rows, accuracy) rows to the metrics table, or starts it afresh with them."""
     rows = sinks.metrics_rows(results, run, param if param is not None else 0.0,
                               run_col=run_col, param_col=param_col)
     sinks.write_metrics(rows, metrics_table(spark), mode)

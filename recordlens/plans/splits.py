@@ -18,6 +18,7 @@ from recordlens.operators.records import distinct_records
 from recordlens.operators.splits import assign_splits as add_splits
 from recordlens.session import work_folder
 from recordlens.sources import sinks
+from recordlens.sources.delimited import read_exact_splits
 from recordlens.sources.tables import person_records, split_people
 
 #: The registry split: 70% train, 10% validation, 20% test.
@@ -51,6 +52,13 @@ def write_split_files(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.join(names, "split").select("split", "n_records", "n_first_names")
 
 
+def split_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The ready-made splits delivered as tab-separated text folders and read back from these, value for value."""
+    path = work_folder(spark, "split_delivery")
+    sinks.write_exact_split_folders(split_people(spark, folder).distinct(), path)
+    return read_exact_splits(spark, path)
+
+
 def first_names_per_split(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct given names per split (NULL counts as one value)."""
     rows = split_rows(spark, folder, "first_name")

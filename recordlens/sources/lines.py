@@ -79,19 +79,3 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def line_order() -> Column:
     """Delivery order of a line: batch day, then arrival, then line id."""
     return F.struct(batch_day("file_name").alias("batch_day"), F.col("received_at"), F.col("line_id"))
-
-
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """One line per distinct text: the first in delivery order.
-
-    A redelivered line repeats the text of an earlier one. The pick is an
-    aggregation keyed by the text, so partial aggregation collapses repeats before
-    the shuffle and a text repeated many times never gathers its copies in one task.
-    """
-    firsts = lines.groupBy("line").agg(F.min(line_order()).alias("_first"))
-    return firsts.select(
-        F.col("_first.line_id").alias("line_id"),
-        F.col("_first.received_at").alias("received_at"),
-        F.col("_first.batch_day").alias("batch_day"),
-        "line",
-    )

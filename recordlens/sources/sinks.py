@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from recordlens.functions.text import EMPTY_NAME, escaped
+from recordlens.sources.layers import LayeredTable
 from recordlens.sources.tables import PERSON_COLUMNS
 
 #: Separator between an item and its count in a ranked report.
@@ -21,6 +23,7 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),
     T.StructField("param", T.DoubleType()),
     T.StructField("split", T.StringType()),
+    T.StructField("n_rows", T.LongType()),
     T.StructField("accuracy", T.DoubleType()),
 ])
 
@@ -75,20 +78,27 @@ def write_ranked_report(ranked: DataFrame, path: str, group: str, item: str, cou
 
 def metrics_rows(results: DataFrame, run: str, param: float, accuracy: str = "accuracy",
                  split: str = "split", run_col: str | None = None, param_col: str | None = None) -> DataFrame:
-    """Per-split accuracy rows in the metrics-log layout ``(run, param, split, accuracy)``."""
+    """Per-split accuracy rows in the metrics-log layout; ``n_rows`` is NULL where the results don't count rows."""
     run_expr = F.col(run_col).cast("string") if run_col else F.lit(run)
     param_expr = F.col(param_col).cast("double") if param_col else F.lit(float(param))
-    return results.select(run_expr.alias("run"), param_expr.alias("param"),
-                          F.col(split).alias("split"), F.col(accuracy).cast("double").alias("accuracy"))
+    n_rows = F.col("n_rows") if "n_rows" in results.columns else F.lit(None)
+    return results.select(run_expr.alias("run"), param_expr.alias("param"), F.col(split).alias("split"),
+                          n_rows.cast("long").alias("n_rows"), F.col(accuracy).cast("double").alias("accuracy"))
 
 
 def write_metrics(metrics: DataFrame, path: str, mode: str = "append") -> None:
-    """Appends (or, with ``mode='overwrite'``, replaces) rows of the metrics table."""
-    metrics.write.mode(mode).parquet(path)
+    """Adds rows to the metrics table, or starts it afresh with ``mode='overwrite'``."""
+    table = LayeredTable(metrics.sparkSession, path)
+    if mode == "overwrite":
+        table.replace(metrics)
+    else:
+        table.add(metrics)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(METRICS_SCHEMA).parquet(path)
+    """The metrics table: rows of all runs since it was last started afresh."""
+    rows = LayeredTable(spark, path).read()
+    return spark.createDataFrame([], METRICS_SCHEMA) if rows is None else rows
 
 
 def write_split_folders(people: DataFrame, path: str, split: str = "split", sep: str = "\t") -> None:
@@ -100,3 +110,14 @@ def write_split_folders(people: DataFrame, path: str, split: str = "split", sep:
     cols = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in PERSON_COLUMNS]
     line = F.concat_ws(sep, *cols).alias("value")
     people.select(line, F.col(split)).write.mode("overwrite").partitionBy(split).text(path)
+
+
+def write_exact_split_folders(people: DataFrame, path: str) -> None:
+    """Writes each split as a folder ``<path>/split=<name>`` of headerless tab-separated lines that lose nothing.
+
+    NULL is written as ``\\N``; backslash, tab, line feed and carriage return as
+    ``\\\\``, ``\\t``, ``\\n`` and ``\\r``. :func:`recordlens.sources.delimited.read_exact_splits` reads them back.
+    """
+    line = F.concat_ws("\t", *[escaped(F.col(c).cast("string")) for c in PERSON_COLUMNS])
+    people.select(line.alias("value"), F.coalesce(F.nullif(escaped("split"), F.lit("")), F.lit(EMPTY_NAME)).alias("split")).write.partitionBy(
+        "split").text(path)

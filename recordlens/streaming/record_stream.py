@@ -126,6 +126,30 @@ def batch_day_counts(spark: SparkSession, sink: str) -> DataFrame:
         F.count_if(~F.col("first.well_formed")).alias("n_malformed"))
 
 
+# ---------------------------------------------------------------- scored cities
+
+def start_city_scores(lines: DataFrame, verdicts: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Gives every well-formed line the city that its district speaks for.
+
+    ``verdicts`` is a fitted model's answer per district: addr_district,
+    predicted and probability, with a NULL district for unknown ones. Lines are
+    scored batch by batch without state.
+    """
+    good = rl.with_validation(lines).where(F.col("reason").isNull())
+    fields = {c: f for c, f in zip(PERSON_COLUMNS, rl.typed_fields())}
+    scored = good.select("line_id", fields["addr_city"], fields["addr_district"]).join(
+        verdicts.where("addr_district is not null"), "addr_district", "left")
+    # One row: what the model says without a known district.
+    other = verdicts.where("addr_district is null").select(F.col("predicted").alias("_city"), F.col("probability").alias("_share"))
+    scored = scored.crossJoin(F.broadcast(other)).select(
+        "line_id", "addr_city", F.coalesce("predicted", "_city").alias("predicted"), F.coalesce("probability", "_share").alias("probability"))
+    return _start(scored, sink, checkpoint, "append", available_now)
+
+
+def city_scores(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).drop("batch")
+
+
 def run_to_end(queries) -> None:
     """Waits for ``availableNow`` queries to drain their source, raising any failure."""
     for q in queries if isinstance(queries, (list, tuple)) else [queries]:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from recordlens.plans import descriptive, ingest, quality, splits, streams
+from recordlens.plans import descriptive, ingest, quality, registry, selection, splits, streams
 from recordlens.plans.oracles import ORACLES
 from tests.compare import assert_same, duck
 
-MODULES = (descriptive, quality, splits, ingest, streams)
+MODULES = (descriptive, quality, registry, selection, splits, ingest, streams)
 
 
 def job(name):
