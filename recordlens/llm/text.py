@@ -53,10 +53,10 @@ def _power(base: int, size: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """Fingerprints of any spans of one byte array, after one pass over it."""
+    """Fingerprints of any spans of an array of bytes or of 64-bit fingerprints, after one pass over it."""
 
     def __init__(self, data: np.ndarray):
-        terms = _VALUES[data]
+        terms = _VALUES[data] if data.dtype == np.uint8 else data.copy()
         terms *= _power(_BASE, len(data) + 1)[: len(data)]
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(terms, out=self._sums[1:])
