@@ -5,9 +5,8 @@ set decide with whom. So all shingles are counted first, as packed numbers that
 go to one task each by hash; sets whose shared shingles can't reach the limit
 drop out. The rest are listed under their rarest shingles, in blocks by size so
 that sets of unlike sizes are never looked at together. Sets that meet in a
-block form a family, and within each family links are found from a few sets'
-answers: what is known of one set bounds the similarity of all those close to
-it, and most comparisons are skipped. Equal sets count as one throughout.
+block form a family, within which the links are found. Equal sets count as one
+throughout.
 """
 
 from __future__ import annotations
@@ -21,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.llm.components import connected_components
-from recordlens.llm.text import bound_batches, chunks, frame, mix, shingles, words
+from recordlens.llm.set_links import link_families, shingle_sets
+from recordlens.llm.text import bound_batches, chunks, frame
 from recordlens.session import cut_lineage, work_folder
 
-#: A family with more bytes of shingles is first thinned out by all executors together.
-FAMILY_BYTES = 64 << 20
-
 _INFO = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _PACKED = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary()), ("sets", pa.binary()), ("sizes", pa.binary())])
 _SHARED = pa.schema([("bundle", pa.int32()), ("entries", pa.binary())])
@@ -34,29 +31,6 @@ _RANKED = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("tokens", pa
 _ENTRY = np.dtype([("set_id", "<i8"), ("size", "<u4"), ("count", "<u4"), ("token", "<u8")])
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts, text by text, with each text's first one and a fingerprint of its set."""
-    hashes, _, _, first = words(data, offsets)
-    counts = np.diff(first)
-    grams = shingles(hashes, width)
-    per = np.maximum(counts - width + 1, 0)
-    doc = np.repeat(np.arange(len(counts)), per)
-    grams = grams[np.repeat(first[:-1] - np.cumsum(per) + per, per) + np.arange(len(doc))]
-    short = np.flatnonzero((counts > 0) & (counts < width))
-    whole = [shingles(hashes[first[i]:first[i + 1]], int(counts[i]))[0] ^ np.uint64(counts[i]) for i in short]
-    doc = np.concatenate([doc, short]).astype(np.uint16 if len(counts) < 1 << 16 else np.int64)
-    grams = np.concatenate([grams, np.array(whole, np.uint64)])
-    order = np.argsort(grams)
-    order = order[np.argsort(doc[order], kind="stable")]
-    doc, grams = doc[order], grams[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (grams[1:] != grams[:-1])
-    doc, grams = doc[new], grams[new]
-    begins = np.searchsorted(doc, np.arange(len(counts) + 1))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(1)), dtype=np.uint64)])
-    return grams, begins, mix(total[begins[1:]] - total[begins[:-1]] + np.diff(begins).astype(np.uint64))
-
-
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in chunks(batches):
@@ -157,71 +131,6 @@ def _rank(percent: int):
     return run
 
 
-def open_after(far: np.ndarray, linked: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets may still have unknown links, given all distances to one set.
-
-    Jaccard distance keeps the triangle inequality: a linked set that is nearer
-    than the nearest unlinked one by over the limit can't link to any of those.
-    """
-    if linked.all():
-        return ~linked
-    return ~linked | (far >= far[~linked].min() - (1 - percent / 100) - 1e-9)
-
-
-def family_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect exactly the sets that similar pairs connect."""
-    links, left = [], np.arange(len(ids))
-    _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    ends = np.cumsum([len(s) for s in sets])
-    sets = np.split(tokens, ends[:-1])
-    mark = np.zeros(int(tokens.max(initial=0)) + 1, bool)
-    while len(left) > 1:
-        pivot, left = left[0], left[1:]
-        mark[sets[pivot]] = True
-        counts = np.fromiter((len(sets[i]) for i in left), np.int64, len(left))
-        shared = np.bincount(np.repeat(np.arange(len(left)), counts), mark[np.concatenate([sets[i] for i in left])], len(left))
-        mark[sets[pivot]] = False
-        union = sizes[pivot] + sizes[left] - shared
-        linked = 100 * shared >= percent * union
-        links += [(int(ids[pivot]), int(i)) for i in ids[left[linked]]]
-        left = left[open_after(1 - shared / union, linked, percent)]
-    return links
-
-
-def _thin_out(families: DataFrame, percent: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Compares one set of each very large family with all its others until the rest is small.
-
-    Returns the sets whose links are still open and the links found.
-    """
-    found = []
-    while True:
-        large = (families.groupBy("family").agg(F.sum(F.octet_length("tokens")).alias("bytes"), F.min("set_id").alias("pivot_id"))
-                 .where(F.col("bytes") > FAMILY_BYTES))
-        if large.isEmpty():
-            return families, found
-        pivots = families.join(large.select("family", "pivot_id"), "family").where("set_id = pivot_id").select(
-            "family", "pivot_id", F.col("size").alias("pivot_size"), F.col("tokens").alias("pivot"))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shared = []
-                for a, b in zip(batch.column("pivot").to_pylist(), batch.column("tokens").to_pylist()):
-                    shared.append(len(np.intersect1d(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8"), True)) if a else 0)
-                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("family", "pivot_id", "set_id", "size", "tokens")),
-                                                  batch.column("pivot_size"), pa.array(shared, pa.int64())],
-                                                 ["family", "pivot_id", "set_id", "size", "tokens", "pivot_size", "shared"])
-
-        seen = cut_lineage(families.join(pivots, "family").mapInArrow(
-            compare, "family long, pivot_id long, set_id long, size long, tokens binary, pivot_size long, shared long")
-            .withColumn("all", F.expr("size + pivot_size - shared")).withColumn("far", F.expr("1 - shared / all"))
-            .withColumn("linked", F.expr(f"100 * shared >= {percent} * all")))
-        found.append(seen.where("linked and set_id <> pivot_id").select("set_id", "pivot_id"))
-        nearest = seen.where("not linked").groupBy("family").agg(F.min("far").alias("nearest"))
-        still = (seen.where("set_id <> pivot_id").join(nearest, "family")
-                 .where(F.expr(f"not linked or far >= nearest - {1 - percent / 100} - 1e-9")).select(*families.columns))
-        families = cut_lineage(families.join(large, "family", "left_anti").select(*still.columns).union(still))
-
-
 def link_similar(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
     """Groups of documents connected by a shingle similarity of ``percent`` or more.
 
@@ -252,17 +161,8 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFram
     hung = listed.join(heads, "list").groupBy("set_id").agg(F.collect_set("head").alias("heads")).select(
         F.explode(F.array_append("heads", F.col("set_id"))).alias("a"), F.array_min("heads").alias("b"))
     family = connected_components(hung)
-    families, found = _thin_out(sets.join(family, F.col("set_id") == F.col("node")).select(
-        F.col("component").alias("family"), "set_id", "size", "tokens"), percent)
-
-    def relate(table: pa.Table) -> pa.Table:
-        ids, sizes = (table.column(n).to_numpy() for n in ("set_id", "size"))
-        links = family_links(ids, sizes, [np.frombuffer(t, "<u8") for t in table.column("tokens").to_pylist()], percent)
-        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    links = families.groupBy("family").applyInArrow(relate, "a long, b long")
-    for more in found:
-        links = links.union(more)
+    families = sets.join(family, F.col("set_id") == F.col("node")).select(F.col("component").alias("family"), "set_id", "size", "tokens")
+    links = link_families(families, percent)
     group = connected_components(links)
     sets = info.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     sets = sets.join(group, F.col("set_id") == F.col("node"), "left").select(

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from recordlens.llm import jaccard_join
+from recordlens.llm import set_links
 from recordlens.llm.jaccard_join import link_similar
 
 
-def brute(texts: list[str | None], percent: int) -> list[tuple[int, int]]:
+def brute(texts: list[str | None], percent: int, width: int = 4) -> list[tuple[int, int]]:
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
-        sets.append({tuple(w[i:i + 4]) for i in range(max(len(w) - 3, 1))} if w else set())
+        sets.append({tuple(w[i:i + width]) for i in range(max(len(w) - width + 1, 1))} if w else set())
     group = list(range(len(sets)))
 
     def root(i: int) -> int:
@@ -50,13 +51,21 @@ def made_up_texts() -> list[str | None]:
 
 @pytest.mark.parametrize("family_bytes", [64 << 20, 3000])
 def test_equals_all_pairs(spark, monkeypatch, family_bytes):
-    monkeypatch.setattr(jaccard_join, "FAMILY_BYTES", family_bytes)
+    monkeypatch.setattr(set_links, "FAMILY_BYTES", family_bytes)
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(docs).collect()}
     assert got == dict(enumerate(brute(texts, 85)))
 
 
+def test_large_family_gives_fewer_links_than_sets():
+    rng = np.random.default_rng(1)
+    base = np.arange(200)
+    sets = [np.unique(np.concatenate([rng.choice(base, 190, False), rng.integers(1000, 10 ** 6, 5)])) for _ in range(500)]
+    links = set_links.family_links(np.arange(500), np.array([len(s) for s in sets]), sets, 85)
+    assert len(links) == 499
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert link_similar(spark.createDataFrame([], schema)).collect() == []
