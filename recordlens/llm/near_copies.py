@@ -18,7 +18,6 @@ full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +30,14 @@ from recordlens.llm.text import bound_batches, chunks, frame, mix
 from recordlens.session import cut_lineage, work_folder
 
 REGISTERS, BAND = 125, 5
-#: Ratio between neighbouring register values, rate of the hashes and greatest register value.
-BASE, RATE, GREATEST = 1.001, 20.0, 65535
+#: Ratio between neighbouring register values, rate of the hashes and greatest register value: a byte serves sets of up to a billion.
+BASE, RATE, GREATEST = 1.1, 20.0, 255
 #: Pairs at least this similar by their registers belong to one family.
 LIKELY = 0.5
 #: Sets at least this similar to the first of their bucket need no other comparison in it.
 CLOSE = 0.85
-#: Rounds in which all executors compare sets with the first of their bucket; what is left then is few or unlike.
-ROUNDS = 2
+#: Links that one task holds while groups are formed.
+LINKS_PER_TASK = 200_000
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _INFO = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.binary())])
@@ -52,7 +51,7 @@ def sketches(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
         np.minimum.reduceat(grams * seed, begins, out=least[i])
     # The least of n uniform numbers, as the least of n exponential ones.
     arrival = -np.log1p(-(least.T + 0.5) / 2.0 ** 64) / RATE
-    return np.clip(np.floor(1 - np.log(arrival) / np.log(BASE)), 0, GREATEST).astype("<u2")
+    return np.clip(np.floor(1 - np.log(arrival) / np.log(BASE)), 0, GREATEST).astype(np.uint8)
 
 
 def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -91,7 +90,7 @@ def _describe(width: int):
 
 
 def _registers(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, REGISTERS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,21 +118,24 @@ def _bucket_links(table: pa.Table) -> pa.Table:
 def likely_families(sets: DataFrame) -> DataFrame:
     """Sets connected by likely pairs, as (node, component); ``sets`` has set_id, size and sketch."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-                        lambda i: F.xxhash64(F.substring("sketch", 2 * BAND * i + 1, F.lit(2 * BAND)), i))
+                        lambda i: F.xxhash64(F.substring("sketch", BAND * i + 1, F.lit(BAND)), i))
     members = sets.select("set_id", F.explode(bands).alias("bucket"))
-    first = F.min("set_id").alias("head")
-    heads = members.groupBy("bucket").agg(first, F.max("set_id").alias("last")).where("head < last").drop("last")
-    members, links = cut_lineage(members.join(heads, "bucket")), []
-    for _ in range(ROUNDS):
-        pairs = members.where("set_id <> head").select("set_id", "head").distinct()
-        other = sets.select(F.col("set_id").alias("head"), F.col("size").alias("head_size"), F.col("sketch").alias("head_sketch"))
-        seen = cut_lineage(pairs.join(sets, "set_id").join(other, "head").mapInArrow(_compare, "set_id long, head long, likely double"))
-        links.append(seen.where(F.col("likely") >= LIKELY).select(F.col("set_id").alias("a"), F.col("head").alias("b")))
-        members = members.join(seen.where(F.col("likely") < CLOSE), ["set_id", "head"]).select("set_id", "bucket")
-        heads = members.groupBy("bucket").agg(first, F.max("set_id").alias("last")).where("head < last").drop("last")
-        members = cut_lineage(members.join(heads, "bucket"))
-    links.append(members.select("bucket", "set_id").join(sets, "set_id").groupBy("bucket").applyInArrow(_bucket_links, "a long, b long"))
-    return connected_components(reduce(DataFrame.union, links))
+
+    def in_company(members: DataFrame) -> DataFrame:
+        """Members of buckets with two sets or more, with the least of these."""
+        heads = members.groupBy("bucket").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head < last").drop("last")
+        return cut_lineage(members.join(heads, "bucket"))
+
+    members = in_company(members)
+    pairs = members.where("set_id <> head").select("set_id", "head").distinct()
+    other = sets.select(F.col("set_id").alias("head"), F.col("size").alias("head_size"), F.col("sketch").alias("head_sketch"))
+    seen = cut_lineage(pairs.join(sets, "set_id").join(other, "head").mapInArrow(_compare, "set_id long, head long, likely double"))
+    # A set and all the heads like it hang on the least of these, which leaves few distinct links of a large group.
+    hung = (seen.where(F.col("likely") >= LIKELY).groupBy("set_id").agg(F.collect_set("head").alias("heads"))
+            .select(F.explode(F.array_append("heads", F.col("set_id"))).alias("a"), F.array_min("heads").alias("b")).where("a <> b").distinct())
+    left = in_company(members.join(seen.where(F.col("likely") < CLOSE), ["set_id", "head"]).select("set_id", "bucket"))
+    rest = left.select("bucket", "set_id").join(sets, "set_id").groupBy("bucket").applyInArrow(_bucket_links, "a long, b long")
+    return connected_components(hung.union(rest), LINKS_PER_TASK)
 
 
 def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -165,7 +167,7 @@ def group_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
 
     texts = docs.join(members, F.col("row") == F.col("found")).select("text", "family")
     families = texts.mapInArrow(full_sets, "family long, set_id long, size long, tokens binary").dropDuplicates(["set_id"])
-    group = connected_components(link_families(cut_lineage(families), percent))
+    group = connected_components(link_families(cut_lineage(families), percent), LINKS_PER_TASK)
     sets = sets.join(group, F.col("set_id") == F.col("node"), "left").select("set_id", "least", F.coalesce("component", "set_id").alias("component"))
     least = sets.groupBy("component").agg(F.min("least").alias("component_id"))
     named = sets.join(least, "component").select(F.col("set_id").alias("named"), "component_id")
