@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordlens.plans import ingest
-from recordlens.sources import delimited, lines as rl, sinks
-from recordlens.sources.tables import PERSON_COLUMNS, RECORD_LINE_SCHEMA
+from recordlens.sources import delimited, layers as layers_module, lines as rl, sinks
+from recordlens.sources.layers import LayeredTable
+from recordlens.sources.tables import PERSON_COLUMNS, RECORD_LINE_SCHEMA, SPLIT_PEOPLE_SCHEMA
 from recordlens.streaming import record_stream as rs
 
 UTC = dt.timezone.utc
@@ -63,26 +64,60 @@ def test_parse_keeps_text_exactly(lines):
     assert parsed[6]["extra"] == "<NULL>" and parsed[13]["id_number"] is None
 
 
+def _line_ids(spark, table) -> list[int]:
+    return sorted(r["line_id"] for r in ingest.ingested_lines(spark, table).collect())
+
+
 def test_ingest_is_idempotent(spark, lines, tmp_path):
     table, quarantine = str(tmp_path / "rows"), str(tmp_path / "quarantine")
-    ingest.ingest_lines(spark, lines, table, quarantine)
-    first = sorted(r["line_id"] for r in spark.read.parquet(table).collect())
-    assert first == [1, 2, 4, 5, 6, 11, 13]
-    ingest.ingest_lines(spark, lines, table, quarantine)
-    assert sorted(r["line_id"] for r in spark.read.parquet(table).collect()) == first
-    assert spark.read.parquet(quarantine).count() == 5
+    for _ in range(2):
+        ingest.ingest_lines(spark, lines, table, quarantine)
+        assert _line_ids(spark, table) == [1, 2, 4, 5, 6, 11, 13]
+        assert LayeredTable(spark, quarantine).read().count() == 5
+        assert LayeredTable(spark, table).n_layers == LayeredTable(spark, quarantine).n_layers == 1
+
+
+def test_earlier_delivery_of_a_known_text_counts(spark, lines, tmp_path):
+    table, quarantine = str(tmp_path / "rows"), str(tmp_path / "quarantine")
+    ingest.ingest_lines(spark, lines.where("line_id <> 1"), table, quarantine)
+    assert 3 in _line_ids(spark, table)
+    ingest.ingest_lines(spark, lines.where("line_id = 1"), table, quarantine)
+    assert _line_ids(spark, table) == [1, 2, 4, 5, 6, 11, 13]
+
+
+def test_interrupted_first_load_is_taken_up(spark, lines, tmp_path):
+    table = tmp_path / "rows"
+    for name in ("log", "layer-0"):  # what a write leaves that never finished
+        (table / name / "_temporary" / "0").mkdir(parents=True)
+    ingest.ingest_lines(spark, lines, str(table), str(tmp_path / "quarantine"))
+    assert _line_ids(spark, str(table)) == [1, 2, 4, 5, 6, 11, 13]
 
 
-def test_merge_takes_latest_line_by_batch_day(spark, lines):
+def test_merge_takes_latest_line_by_batch_day(spark, lines, tmp_path):
     base = spark.createDataFrame([(11, "CITY_Z"), (99, "CITY_Y"), (99, "CITY_Y")], "record_id long, addr_city string")
     for c in PERSON_COLUMNS:
         if c not in base.columns:
             base = base.withColumn(c, F.lit(None).cast("bigint" if c == "id_number" else "string"))
-    merged = {r["record_id"]: r for r in ingest.merge_updates(base.select(*PERSON_COLUMNS), lines).collect()}
-    assert merged[11]["addr_city"] == "CITY_D" and merged[11]["source"] == "line"   # the late line does not win
-    assert merged[99]["addr_city"] == "CITY_Y" and merged[99]["source"] == "base"
-    assert merged[12]["addr_city"] == "CITY_C" and merged[12]["source"] == "line"
+    table = str(tmp_path / "registry")
+
+    def merge(some):
+        return {r["record_id"]: (r["addr_city"], r["source"]) for r in ingest.merge_updates(spark, base, some, table).collect()}
+
+    assert merge(lines.where("line_id < 3"))[11] == ("CITY_A", "line")
+    merged = merge(lines)
+    assert merged[11] == ("CITY_D", "line")   # the late line does not win
+    assert merged[99] == ("CITY_Y", "base") and merged[12] == ("CITY_C", "line")
     assert sorted(merged) == [11, 12, 13, 15, 17, 99]
+    layers = LayeredTable(spark, table).n_layers
+    assert merge(lines) == merge(lines.where("line_id = 5")) == merged and LayeredTable(spark, table).n_layers == layers
+
+
+def test_many_layers_become_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers_module, "MOST_LAYERS", 3)
+    table = LayeredTable(spark, str(tmp_path / "t"))
+    for i in range(5):
+        table.add(spark.range(i, i + 2), lambda rows: rows.distinct())
+    assert table.n_layers == 2 and sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4, 4, 5]
 
 
 def _land(spark, folder, rows, name):
@@ -162,3 +197,15 @@ def test_metrics_append_and_overwrite(spark, tmp_path):
     assert sinks.read_metrics(spark, path).count() == 4
     sinks.write_metrics(sinks.metrics_rows(rows, "run_c", 3.0), path, "overwrite")
     assert {r["run"] for r in sinks.read_metrics(spark, path).collect()} == {"run_c"}
+
+
+def test_exact_split_files_keep_odd_text(spark, tmp_path):
+    """Made-up values with everything that could end a field, a line or an escape."""
+    odd = [None, "", " ", "<NULL>", "\\N", "\\", "\\\\t", "a\tb", "a\nb\r", "\r\n", '"', "\\n", "\\\n", "\u2028\u0085", "\U0001F600", "\\E", "\x00", "1"]
+    rows = [(i, None if i % 2 else i, *[odd[(i + k) % len(odd)] for k in range(15)], split)
+            for i in range(len(odd)) for split in ("train", "", "a/b=c", "007", "\\E")]
+    people = spark.createDataFrame(rows, SPLIT_PEOPLE_SCHEMA)
+    sinks.write_exact_split_folders(people, str(tmp_path / "out"))
+    back = delimited.read_exact_splits(spark, str(tmp_path / "out"))
+    assert back.schema == people.schema
+    assert sorted(map(str, back.collect())) == sorted(map(str, people.collect()))
