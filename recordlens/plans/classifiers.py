@@ -16,10 +16,14 @@ from recordlens.functions.text import binary_label, digit_suffix
 from recordlens.models import bayes, evaluation, logistic
 from recordlens.models import features as feats
 from recordlens.operators.ranking import top_values
+from recordlens.operators.records import distinct_records
 from recordlens.operators.splits import assign_splits as add_splits
 from recordlens.plans.outputs import log_accuracy, materialize
 from recordlens.plans.splits import SPLIT_SEED, split_rows
 from recordlens.session import cut_lineage, work_folder
+from recordlens.sources import sinks
+from recordlens.sources.delimited import read_splits
+from recordlens.sources.tables import split_people
 
 HASH_BUCKETS = 50
 SMOOTHING_SWEEP = (0.1, 1.0, 10.0, 100.0)
@@ -48,7 +52,10 @@ def _accuracy_columns(df: DataFrame, top_k: bool, *keys: str) -> DataFrame:
 # ---------------------------------------------------------------- one-hot district models
 
 def _one_hot_judged(spark, folder, label: str, feature: str, with_rank: bool, smoothing=(1.0,)):
-    rows = split_rows(spark, folder, label, feature)
+    return _rows_judged(split_rows(spark, folder, label, feature), label, feature, with_rank, smoothing)
+
+
+def _rows_judged(rows: DataFrame, label: str, feature: str, with_rank: bool = False, smoothing=(1.0,)):
     examples = _examples(rows, label, feature)
     encoding = feats.one_hot(examples, feature, weight="n")
     return evaluation.judge(_labelled(examples), encoding, smoothing=smoothing, with_rank=with_rank), encoding
@@ -125,6 +132,17 @@ def predict_gender(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def predict_gender_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`predict_gender` from delivered text files: one tab-separated folder for each split, read with a declared schema."""
+    path = work_folder(spark, "delivered_splits")
+    sinks.write_split_folders(split_people(spark, folder).distinct(), path)
+    people = read_splits(spark, {split: f"{path}/split={split}" for split in ("train", "validation", "test")})
+    judged, _ = _rows_judged(distinct_records(people, "split", "gender", "first_name"), "gender", "first_name")
+    result = materialize(spark, _accuracy_columns(evaluation.accuracy_by_split(judged.rows), False), "predict_gender_from_files")
+    log_accuracy(spark, result, "predict_gender_from_files", 1.0)
+    return result
+
+
 def classifier_metrics_log(spark: SparkSession, folder: str, mode: str = "append") -> DataFrame:
     """Runs the three one-hot classifiers and logs their accuracy in one metrics table.
 

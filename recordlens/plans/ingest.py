@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlens.operators.records import dedupe_records
+from recordlens.operators.records import dedupe_records, distinct_records
 from recordlens.plans.outputs import materialize
-from recordlens.session import job_folder
+from recordlens.session import cut_lineage, job_folder
 from recordlens.sources import lines as rl
 from recordlens.sources.layers import LayeredTable
-from recordlens.sources.tables import PERSON_COLUMNS, person_records, record_lines
+from recordlens.sources.tables import PERSON_COLUMNS, person_records, record_lines, split_people
 
 
 def parse_record_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +121,39 @@ def late_lines_by_batch(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("delay") >= 24).alias("n_late"),
         F.max("delay").alias("max_delay_hours"))
+
+
+#: Columns whose values drift is watched for.
+WATCHED = ("first_name", "last_name", "gender", "birth_city", "reg_city", "reg_district", "addr_city", "addr_district")
+
+
+def value_drift(known: DataFrame, delivered: DataFrame, columns=WATCHED) -> DataFrame:
+    """Distance between the values delivered each month and those known, per column.
+
+    Both sides are reduced to counts of values first. The distance is half the
+    summed difference of shares; for values that a month lacks it adds up from the
+    known shares that the month doesn't cover, so no month is paired with all values.
+    """
+    def counts(rows: DataFrame, *keys: str) -> DataFrame:
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(c, F.lit("")).alias("value")) for c in columns]))
+        return rows.select(*keys, values.alias("v")).groupBy(*keys, "v.column_name", "v.value").agg(F.count("*").alias("n"))
+
+    before = counts(known)
+    before = before.join(before.groupBy("column_name").agg(F.sum("n").alias("total")), "column_name").select(
+        "column_name", "value", (F.col("n") / F.col("total")).alias("share"))
+    now = cut_lineage(counts(delivered, "month"))
+    now = now.join(now.groupBy("month", "column_name").agg(F.sum("n").alias("n_lines")), ["month", "column_name"])
+    share = F.coalesce("share", F.lit(0.0))
+    return now.join(before, ["column_name", "value"], "left").groupBy("month", "column_name").agg(
+        F.max("n_lines").alias("n_lines"), F.sum(F.when(F.col("share").isNull(), F.col("n")).otherwise(0)).alias("n_unseen"),
+        ((F.sum(F.abs(F.col("n") / F.col("n_lines") - share)) + F.lit(1.0) - F.sum(share)) / 2).alias("distance"))
+
+
+def delivery_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far delivered people differ from the training data, per month and column, to see when models need refitting."""
+    known = distinct_records(split_people(spark, folder).where("split = 'train'"), *WATCHED)
+    day = rl.batch_day("file_name")
+    lines = record_lines(spark, folder).where(day.isNotNull()).withColumn("month", F.trunc(day, "month").cast("date"))
+    # Lines that repeat all fields within a file count once.
+    people = rl.parse_lines(lines, keep=("file_name", "month", "_fields")).distinct()
+    return value_drift(known, people)

@@ -9,7 +9,7 @@ from recordlens.functions import dates
 from recordlens.functions.text import edge_space
 from recordlens.operators.records import distinct_records
 from recordlens.session import work_folder
-from recordlens.sources.tables import NUMERIC_COLUMNS, PERSON_COLUMNS, person_records
+from recordlens.sources.tables import NUMERIC_COLUMNS, PERSON_COLUMNS, person_records, split_people
 
 #: The distinct-count sketch keeps 2 to this power hashes; its relative error is 0.8%.
 SKETCH_BITS = 14
@@ -25,8 +25,8 @@ def dedupe_person_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def person_record_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """NULL, empty and edge-space counts for each of the 17 columns, in one pass."""
+def column_defects(people: DataFrame, *keys: str) -> DataFrame:
+    """NULL, empty and edge-space counts for each of the 17 columns, in one pass; per value of ``keys``, if any."""
     def bits(test) -> Column:
         """One bit for each column that passes the test."""
         return sum((F.coalesce(test(c), F.lit(False)).cast("int") * (1 << i) for i, c in enumerate(PERSON_COLUMNS)), F.lit(0))
@@ -35,11 +35,21 @@ def person_record_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     tests = {"n_null": lambda c: F.col(c).isNull(), "n_empty": lambda c: (F.col(c) == "") if c in texts else F.lit(False),
              "n_edge_space": lambda c: edge_space(c) if c in texts else F.lit(False)}
     # Copies of a record are dropped after the tests, so that no long text is shuffled.
-    records = person_records(spark, folder).select("record_id", *[bits(t).alias(n) for n, t in tests.items()]).distinct()
-    totals = records.agg(F.count(F.lit(1)).alias("n_records"), *[
+    records = people.select(*keys, "record_id", *[bits(t).alias(n) for n, t in tests.items()]).distinct()
+    totals = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_records"), *[
         F.array(*[F.count_if(F.col(n).bitwiseAND(1 << i) > 0) for i in range(len(PERSON_COLUMNS))]).alias(n) for n in tests])
-    return totals.select("n_records", F.posexplode(F.array(*[F.lit(c) for c in PERSON_COLUMNS])).alias("i", "column_name"), *tests).select(
-        "column_name", "n_records", *[F.get(n, F.col("i")).alias(n) for n in tests])
+    return totals.select(*keys, "n_records", F.posexplode(F.array(*[F.lit(c) for c in PERSON_COLUMNS])).alias("i", "column_name"), *tests).select(
+        *keys, "column_name", "n_records", *[F.get(n, F.col("i")).alias(n) for n in tests])
+
+
+def person_record_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, empty and edge-space counts for each column of the registry."""
+    return column_defects(person_records(spark, folder))
+
+
+def split_people_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The same counts for each ready-made split, to show whether dirt differs between them."""
+    return column_defects(split_people(spark, folder), "split")
 
 
 def duplicate_id_numbers(spark: SparkSession, folder: str) -> DataFrame:

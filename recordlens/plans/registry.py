@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,3 +122,39 @@ def address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every person's residence addresses over time, written as a table."""
     periods = address_periods(person_records(spark, folder), record_lines(spark, folder))
     return materialize(spark, periods, "address_history")
+
+
+# ---------------------------------------------------------------- releases for outsiders
+
+#: Columns of a release that describe people.
+DESCRIPTION = ("gender", "birth_from", "birth_to", "addr_city", "addr_district")
+#: Least number of people that share a published description.
+LEAST_PEOPLE = 10
+
+
+def anonymous_groups(people: DataFrame, least: int = LEAST_PEOPLE) -> DataFrame:
+    """Counts of people by description, as detailed as ``least`` people to each allow.
+
+    Each level describes people less closely than the one before and takes in
+    those whom no earlier level could release. Only counts by description go from
+    level to level, never records.
+    """
+    year, nothing = F.col("birth_from"), F.lit(None)
+    decade = F.floor(year / 10) * 10
+    coarser = [{}, {"birth_from": decade.cast("int"), "birth_to": (decade + 9).cast("int"), "addr_district": nothing.cast("string")},
+               {"addr_city": nothing.cast("string")}]
+    groups = people.withColumn("n_people", F.lit(1))
+    released = []
+    for level, columns in enumerate(coarser, 1):
+        groups = cut_lineage(groups.withColumns(columns).groupBy(*DESCRIPTION).agg(F.sum("n_people").alias("n_people")))
+        released.append(groups.where(F.col("n_people") >= least).select(F.lit(level).alias("level"), *DESCRIPTION, "n_people"))
+        groups = groups.where(F.col("n_people") < least)
+    return reduce(DataFrame.union, released)
+
+
+def anonymised_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """A release of the registry in which every description fits ten people or more, written as a table of its own."""
+    people = distinct_records(person_records(spark, folder), "gender", "birth_date", "addr_city", "addr_district")
+    year = dates.birth_year("birth_date")
+    described = people.select("gender", year.alias("birth_from"), year.alias("birth_to"), "addr_city", "addr_district")
+    return materialize(spark, anonymous_groups(described), "anonymised_registry")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from recordlens.plans import classifiers
+from recordlens.plans.outputs import metrics_table
+from recordlens.sources import sinks
 from tests import brute_bayes as bb
 
 
@@ -222,3 +224,20 @@ def test_metrics_log(spark, sf001):
         assert row["n_rows"] == exp["n_rows"]
         assert row["accuracy"] == pytest.approx(exp["n_correct"] / exp["n_rows"])
         assert row["param"] == 1.0
+
+
+def test_gender_from_delivered_files_equals_gender_from_table(spark, sf001):
+    from_files, from_table = (sorted(map(tuple, job(spark, sf001).collect())) for job in (classifiers.predict_gender_from_files, classifiers.predict_gender))
+    assert from_files == from_table
+
+
+def test_metrics_log_is_started_afresh_when_asked(spark, sf001):
+    def logged():
+        return {(r["run"], r["n_rows"] is not None) for r in sinks.read_metrics(spark, metrics_table(spark)).collect()}
+
+    runs = {(run, True) for run in ("addr_city_from_district", "reg_city_from_district", "gender_from_first_name")}
+    classifiers.predict_gender(spark, sf001)
+    classifiers.classifier_metrics_log(spark, sf001)
+    assert logged() > runs
+    classifiers.classifier_metrics_log(spark, sf001, mode="overwrite")
+    assert logged() == runs

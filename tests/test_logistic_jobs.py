@@ -61,7 +61,28 @@ def test_regularisation_sweep_matches_newton(spark, sf001):
     assert all(result[(reg, sp)]["best"] == (reg == chosen) for reg in best for sp in ("train", "validation", "test"))
 
 
-def test_multinomial_last_names_beat_chance(spark, sf001):
+def test_multinomial_last_names_match_exact_optimiser(spark, sf001):
+    """Plain gradient descent: with an L2 strength of 0.1 it reaches the optimum quickly."""
     result = {r["split"]: r for r in classifiers.predict_last_name_logistic(spark, sf001).collect()}
-    assert result["train"]["accuracy"] > 1 / 20
-    assert set(result) == {"train", "validation", "test"}
+    people = bb.split_rows(sf001)
+    top = list(bb.frequency_index(people["last_name"]))[:20]
+    people = people[people["last_name"].isin(top)]
+    vocab = bb.frequency_index(people["addr_district"])
+    # A last slot for the rarest value and NULL, whose weights stay 0.
+    slot = np.array([min(vocab.get(v, len(vocab)), len(vocab) - 1) for v in people["addr_district"]])
+    y = np.array([sorted(top).index(v) for v in people["last_name"]])
+    train = (people["split"] == "train").to_numpy()
+    seen = np.zeros((len(vocab), 20))
+    np.add.at(seen, (slot[train], y[train]), 1 / train.sum())
+    weights = np.zeros_like(seen)
+    for _ in range(2000):
+        odds = np.exp(weights)
+        gradient = seen.sum(1, keepdims=True) * odds / odds.sum(1, keepdims=True) - seen + 0.1 * weights
+        gradient[-1] = 0
+        weights -= 2 * gradient
+    assert abs(gradient).max() < 1e-12
+    predicted = weights.argmax(1)[slot]
+    for split in ("train", "validation", "test"):
+        rows = (people["split"] == split).to_numpy()
+        assert result[split]["n_rows"] == rows.sum()
+        assert result[split]["accuracy"] == pytest.approx((predicted[rows] == y[rows]).mean(), abs=0.01)

@@ -140,3 +140,14 @@ def test_item_lists_sorted_by_count_then_item(spark):
     df = spark.createDataFrame([("c", "B"), ("c", "A"), ("c", "B"), ("c", None), ("d", "Z")], "g string, i string")
     got = {r["g"]: (r["total"], [(e["i"], e["n"]) for e in r["names"]]) for r in aggregate.collect_item_counts(df, "g", "i").collect()}
     assert got == {"c": (3, [("B", 2), ("A", 1)]), "d": (1, [("Z", 1)])}
+
+
+def test_positions_are_dealt_over_tasks(spark):
+    """A million values with one initial: no task numbers them all."""
+    values = spark.range(1_000_000).select(F.concat(F.lit("A"), F.col("id").cast("string")).alias("v"))
+    placed = vocab.global_positions(values, [F.asc("v")]).cache()
+    assert placed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300_000
+    assert placed.agg(F.min("idx"), F.max("idx"), F.countDistinct("idx")).first() == (0, 999_999, 1_000_000)
+    before = {r.idx: r.v for r in placed.where("idx < 3").collect()}
+    assert before == {0: "A0", 1: "A1", 2: "A10"}
+    placed.unpersist()
