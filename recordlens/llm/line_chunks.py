@@ -25,8 +25,12 @@ def _span(no: str) -> str:
     return f"slice(lines, worded[{no}], worded[{no} + 1] - worded[{no}] + 1)"
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Keeps each passage of two or more lines with words only where it comes first, by doc_id and place.
+#: Words that a passage must have to be removed; shorter ones, such as closing brackets, belong to ordinary text and code.
+LEAST_WORDS = 12
+
+
+def remove_repeated_chunks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Keeps each passage of two or more lines and ``least_words`` words only where it comes first, by doc_id and place.
 
     One row per input row: doc_id, n_lines, removed_chunks (passages),
     removed_lines and the remaining text. Every line stays where the documents
@@ -51,11 +55,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     # In a run of one line, the second chunk shares a line with the first and is no repeat of it.
     gone = f"""filter(array_except(found, first), k ->
                not (k > 0 and {_span('k')} = {_span('(k - 1)')} and array_contains(first, k - 1)))"""
-    left = "array_except(sequence(1, size(lines)), flatten(transform(gone, k -> sequence(worded[k], worded[k + 1]))))"
-    return (_cut(dealt.join(again, "row", "left")).withColumn("gone", F.coalesce(F.expr(gone), none))
-            .withColumn("left", F.expr(f"transform({left}, i -> lines[i - 1])"))
-            .select("doc_id", F.size("lines").alias("n_lines"),
-                    F.size(F.array_except("gone", F.transform("gone", lambda k: k + 1))).alias("removed_chunks"),
+    # Neighbouring chunks make one passage.
+    passages = f"""filter(transform(array_except(gone, transform(gone, k -> k + 1)), (k, i) ->
+                       struct(worded[k] as first, worded[array_except(gone, transform(gone, k -> k - 1))[i] + 1] as last)), p ->
+                   regexp_count(array_join(slice(lines, p.first, p.last - p.first + 1), '\n'), '[^\\\\x20\\\\x09-\\\\x0D]+') >= {least_words})"""
+    left = "array_except(sequence(1, size(lines)), flatten(transform(passages, p -> sequence(p.first, p.last))))"
+    return (_cut(dealt.join(again, "row", "left")).withColumn("gone", F.coalesce(F.array_sort(F.expr(gone)), none))
+            .withColumn("passages", F.expr(passages)).withColumn("left", F.expr(f"transform({left}, i -> lines[i - 1])"))
+            .select("doc_id", F.size("lines").alias("n_lines"), F.size("passages").alias("removed_chunks"),
                     (F.size("lines") - F.size("left")).alias("removed_lines"), F.array_join("left", "\n").alias("text")))
 
 

@@ -152,10 +152,20 @@ def test_short_repeated_passages_go_whole(spark):
             want.append((again, again * len(passage), "\n".join(before + passage * (not again) + after)))
     texts += ["x\nx\nx", "y\ny\ny\ny", "p q\nr", "s\nr\np q"]
     want += [(0, 0, "x\nx\nx"), (1, 2, "y\ny"), (0, 0, "p q\nr"), (0, 0, "s\nr\np q")]
-    got = remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    got = remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least_words=1).orderBy("doc_id").collect()
     assert [(r.removed_chunks, r.removed_lines, r.text) for r in got] == want
 
 
+def test_code_keeps_its_closing_lines(spark):
+    """Made-up functions that share only how they end, and a shared passage of two long lines."""
+    ends = ["    }\n  }\n}", "    except Error:\n        pass\n    return None"]
+    shared = "\n".join(" ".join(f"w{i}{k}" for i in range(8)) for k in range(2))
+    texts = [f"call {name} of {i}\n{end}" for i, end in enumerate(ends) for name in ("a", "b")] + [f"one\n{shared}\ntwo", f"three\n{shared}\nfour"]
+    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate([*texts, texts[-1]])], "doc_id long, text string, lines string, gone int")
+    got = [r.text for r in remove_repeated_chunks(docs).orderBy("doc_id").collect()]
+    assert got == [*texts[:5], "three\nfour", ""]
+
+
 def test_licenses(spark, docs, empty):
     texts = ["so\nReleased under the MIT License.\nend", "Licensed under the Apache License, Version 2.0.", "my licence plate is lost", None,
              "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\ndocumentation "
