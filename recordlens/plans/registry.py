@@ -124,6 +124,45 @@ def address_history(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(spark, periods, "address_history")
 
 
+# ---------------------------------------------------------------- populations over time
+
+def population_by_month(people: DataFrame, lines: DataFrame) -> DataFrame:
+    """Residents, arrivals and departures per city and month, while lines were delivered.
+
+    Someone who moves within a month counts once, from the city of the month
+    before to that of their last line. Residents are the registry's plus all moves
+    so far, so a month never looks at people who stay.
+    """
+    city = F.nullif("addr_city", F.lit("")).alias("city")
+    home = people.select("record_id", city).distinct()
+    delivered = rl.parse_lines(lines.withColumn("order", rl.line_order()).where("order.batch_day is not null"), keep=("order",))
+    month = F.trunc("order.batch_day", "month").alias("month")
+    last = cut_lineage(delivered.groupBy("record_id", month).agg(F.max(F.struct("order", city)).alias("last")).select("record_id", "month", "last.city"))
+    before = F.lag(F.struct("city")).over(Window.partitionBy("record_id").orderBy("month"))
+    moves = (last.withColumn("before", before).join(home.withColumnRenamed("city", "home"), "record_id", "left")
+             .withColumn("origin", F.when(F.col("before").isNull(), F.col("home")).otherwise(F.col("before.city")))
+             .where(~F.col("origin").eqNullSafe(F.col("city"))))
+    ends = F.inline(F.array(F.struct("city", F.lit(1).alias("arrived"), F.lit(0).alias("left")), 
+                           F.struct(F.col("origin").alias("city"), F.lit(0).alias("arrived"), F.lit(1).alias("left"))))
+    flows = cut_lineage(moves.select("month", ends).where("city is not null").groupBy("city", "month").agg(
+        F.sum("arrived").alias("arrivals"), F.sum("left").alias("departures")))
+    registered = home.where("city is not null").groupBy("city").agg(F.count("*").alias("registered"))
+
+    span = last.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null")
+    cities = flows.select("city").distinct().join(registered, "city", "full_outer").crossJoin(F.broadcast(span))
+    so_far = Window.partitionBy("city").orderBy("month")
+    return (cities.select("city", "registered", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+            .join(flows, ["city", "month"], "left").fillna(0, ["registered", "arrivals", "departures"])
+            .withColumn("residents", F.col("registered") + F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+            .where("residents > 0 or arrivals > 0 or departures > 0")
+            .select("month", F.col("city").alias("addr_city"), "residents", "arrivals", "departures"))
+
+
+def city_population_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How each city's population changed while record lines were delivered."""
+    return population_by_month(person_records(spark, folder), record_lines(spark, folder))
+
+
 # ---------------------------------------------------------------- releases for outsiders
 
 #: Columns of a release that describe people.
