@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from recordlens.functions.text import binary_label, digit_suffix
-from recordlens.models import bayes, evaluation, logistic
+from recordlens.models import bayes, evaluation, logistic, many_labels
 from recordlens.models import features as feats
 from recordlens.operators.ranking import top_values
 from recordlens.operators.records import distinct_records
@@ -388,3 +388,19 @@ def predict_last_name_logistic(spark: SparkSession, folder: str) -> DataFrame:
                          "predict_last_name_logistic")
     log_accuracy(spark, result, "predict_last_name_logistic", 0.1)
     return result
+
+
+def predict_last_name_hashed_logistic(spark: SparkSession, folder: str, reg: float = 0.1) -> DataFrame:
+    """Any family name from the hashed characters of the residence district, multinomial logistic regression."""
+    rows = split_rows(spark, folder, "last_name", "addr_district")
+    encoding = feats.hashed_characters("addr_district", HASH_BUCKETS)
+    encoded = encoding.transform(_labelled(_examples(rows, "last_name", "addr_district")))
+    # Districts with the same counts are one example.
+    examples = cut_lineage(encoded.withColumn("x", F.array(*feats.hashed_counts(F.col("features"), HASH_BUCKETS)))
+                           .groupBy("split", "label", "x").agg(F.sum("n").alias("n")))
+    model = many_labels.fit(examples.where(F.col("split") == "train"), reg, HASH_BUCKETS)
+    judged = many_labels.with_prediction(examples, model)
+    result = _logistic_accuracy(judged, keys=()).withColumn("objective", F.lit(model.objective).cast("double"))
+    result = materialize(spark, result, "predict_last_name_hashed_logistic")
+    log_accuracy(spark, result, "predict_last_name_hashed_logistic", reg)
+    return result

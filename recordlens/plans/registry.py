@@ -15,6 +15,7 @@ from recordlens.functions import dates
 from recordlens.functions.text import WHITE_SPACE
 from recordlens.models import bayes
 from recordlens.models import features as feats
+from recordlens.operators.corrections import spelling_corrections
 from recordlens.operators.records import dedupe_records, distinct_records
 from recordlens.plans.outputs import materialize
 from recordlens.session import cut_lineage
@@ -70,6 +71,13 @@ def clean_person_records(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(spark, clean_people(person_records(spark, folder)), "clean_person_records")
 
 
+def last_name_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare family names within one edit of a common one, and that name as their correction."""
+    names = distinct_records(person_records(spark, folder), "last_name").where(F.col("last_name").rlike(f"[^{WHITE_SPACE}]"))
+    counts = names.groupBy(F.col("last_name").alias("value"), F.col("last_name").alias("spelling")).agg(F.count("*").alias("n"))
+    return spelling_corrections(composed(counts, ["spelling"])).withColumnRenamed("value", "last_name")
+
+
 # ---------------------------------------------------------------- completed genders
 
 def complete_missing_genders(spark: SparkSession, folder: str) -> DataFrame:

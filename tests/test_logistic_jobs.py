@@ -86,3 +86,38 @@ def test_multinomial_last_names_match_exact_optimiser(spark, sf001):
         rows = (people["split"] == split).to_numpy()
         assert result[split]["n_rows"] == rows.sum()
         assert result[split]["accuracy"] == pytest.approx((predicted[rows] == y[rows]).mean(), abs=0.01)
+
+
+def test_any_last_name_from_hashed_characters_matches_plain_descent(spark, sf001):
+    """Every label and row by itself, without the merging that the job relies on."""
+    result = {r["split"]: r for r in classifiers.predict_last_name_hashed_logistic(spark, sf001).collect()}
+    people = bb.split_rows(sf001)
+    people = people[people["last_name"].notna()]
+    vectors = np.zeros((len(people), 50))
+    for row, text in enumerate(people["addr_district"]):
+        for c in text or "":
+            vectors[row, bb.md5_bucket(c, 50)] += 1
+    train = (people["split"] == "train").to_numpy()
+    names = sorted(set(people["last_name"][train]))
+    place = {name: i for i, name in enumerate(names)}
+    y = np.array([place.get(name, -1) for name in people["last_name"]])
+    points, at = np.unique(vectors, axis=0, return_inverse=True)
+    seen = np.zeros((len(points), len(names)))
+    np.add.at(seen, (at[train], y[train]), 1 / train.sum())
+    weights, share = np.zeros((50, len(names))), seen.sum(1, keepdims=True)
+    for _ in range(300):
+        scores = points @ weights
+        odds = np.exp(scores - scores.max(1, keepdims=True))
+        gradient = points.T @ (share * odds / odds.sum(1, keepdims=True) - seen) + 0.1 * weights
+        weights -= gradient
+        if (gradient ** 2).sum() < 1e-14:
+            break
+    scores = points @ weights
+    top = scores.max(1)
+    loss = share[:, 0] @ (top + np.log(np.exp(scores - top[:, None]).sum(1))) - (seen * scores).sum() + 0.05 * (weights ** 2).sum()
+    predicted = np.round(scores, 9).argmax(1)[at]
+    for split in ("train", "validation", "test"):
+        rows = (people["split"] == split).to_numpy()
+        assert result[split]["objective"] == pytest.approx(loss, abs=1e-7)
+        assert result[split]["n_rows"] == rows.sum()
+        assert abs(result[split]["n_correct"] - (predicted[rows] == y[rows]).sum()) <= 1

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordlens.models import bayes, evaluation, logistic
+from recordlens.models import bayes, evaluation, logistic, many_labels
 from recordlens.models import features as feats
 from recordlens.models import store
 
@@ -125,3 +125,13 @@ def test_logistic_matches_newton_on_weighted_examples(spark):
     assert agree > 0.99
     model = logistic.classifier(0.1).fit(df)
     assert np.allclose(model.coefficients.toArray(), beta, atol=1e-4)
+
+
+def test_many_labels_ties_and_nothing_to_learn(spark):
+    schema = "label string, x array<double>, n long"
+    rows = spark.createDataFrame([("b", [1.0, 0.0], 2), ("a", [1.0, 0.0], 2), ("c", [0.0, 1.0], 3), ("d", [0.0, 0.0], 9)], schema)
+    found = {tuple(r.x): r.prediction for r in many_labels.with_prediction(rows, many_labels.fit(rows, 0.1, 2)).collect()}
+    assert found == {(1.0, 0.0): "a", (0.0, 1.0): "c", (0.0, 0.0): "a"}  # without features all labels are alike
+    nothing = many_labels.fit(rows.where("n < 0"), 0.1, 2)
+    assert nothing.objective is None
+    assert {r.prediction for r in many_labels.with_prediction(rows, nothing).collect()} == {None}
