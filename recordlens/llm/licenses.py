@@ -5,7 +5,8 @@ unchanged, so wherever such a part stands, in mid-line, wrapped or behind commen
 signs, a passage begins that may be the notice. It is compressed alone and with each licence's wording as dictionary; the
 more a template shrinks it, the more of its wording they share. The best few
 templates are then compared with the passage word by word, which confirms the
-licence and lists every difference in wording.
+licence and lists every difference in wording. A licence's name alone counts only
+as a heading: texts that merely mention a licence have no notice.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 #: Notices as projects write them. ``*`` stands for any word, such as a year or a version.
 TEMPLATES = {
     "Apache": "Licensed under the Apache License, Version *",
+    "BSL notice": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                  "accompanying documentation covered by this license",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met",
+    "CC0 notice": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     "CC-BY": "Licensed under CC BY *",
     "CC-BY-NC": "Licensed under CC BY-NC *",
     "CC-BY-SA": "Licensed under CC BY-SA *",
@@ -41,8 +45,29 @@ TEMPLATES = {
     "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. *",
     "Public domain": "This is free and unencumbered software released into the public domain",
 }
+#: Licences' names in sentences and headings, by their standard identifier without its version.
+NAMES = {
+    "AGPL": ("GNU Affero General Public License",),
+    "Apache": ("Apache License",),
+    "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License"),
+    "BSL": ("Boost Software License",),
+    "CC0": ("CC0 License", "Creative Commons Zero License"),
+    "EPL": ("Eclipse Public License",),
+    "GPL": ("GNU General Public License",),
+    "ISC": ("ISC License",),
+    "LGPL": ("GNU Lesser General Public License",),
+    "MIT": ("MIT License",),
+    "MPL": ("Mozilla Public License",),
+    "Zlib": ("zlib License",),
+}
+#: What puts a work under a licence, before the licence's name.
+GRANTS = ("Licensed under the", "Released under the", "Distributed under the", "Available under the")
+#: The standard one-line notice, which names a licence by its identifier.
+IDENTIFIER = "SPDX-License-Identifier: *"
 #: Templates compared word by word for each passage, and the largest share of words that may differ.
-COMPARED, MOST_DIFFERENT = 3, 0.15
+COMPARED, MOST_DIFFERENT = 6, 0.15
+#: Templates with fewer words say by their first word that a licence is granted, so that word can't differ.
+SHORT = 12
 
 #: A word without the comment and markup signs around it, and the comment signs that are words.
 _WORD = re.compile(r"[^\s#*/;%<>!|=+~_`\\-](?:\S*[^\s#*/;%<>!|=+~_`\\-])?")
@@ -81,22 +106,39 @@ def differences(template: str, passage: str) -> tuple[list[str], float]:
     return found, changed / max(len(want), 1)
 
 
+def wordings() -> dict[str, str]:
+    """The licence that each known wording of a notice stands for."""
+    grants = {f"{grant} {name}": licence for licence, names in NAMES.items() for name in names for grant in GRANTS}
+    return grants | {text: licence for licence, text in TEMPLATES.items()} | {IDENTIFIER: "identifier"}
+
+
+def heading(words: list[str]) -> str | None:
+    """The licence that a heading of these normalised words names, with or without its version or short form."""
+    words = words[1:] if words[:1] == ["the"] else words
+    for licence, names in NAMES.items():
+        for name in map(_words, names):
+            rest = words[len(name):]
+            if words[:len(name)] == name and all(w in ("version", licence.lower()) or re.fullmatch(r"v?[0-9.]+", w) for w in rest):
+                return licence
+    return None
+
+
 class Matcher:
     """Names the licence of a passage; equal passages are compared once."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.templates = templates
-        self.sizes = {name: len(text.split()) for name, text in templates.items()}
+    def __init__(self, texts: dict[str, str]):
+        self.licences = texts
+        self.sizes = {text: len(text.split()) for text in texts}
         self.longest = max(self.sizes.values())
         make = lambda **k: zstandard.ZstdCompressor(level=19, write_content_size=False, write_checksum=False, write_dict_id=False, **k)
         self.alone = make()
         self.given = {}
-        for name, text in templates.items():
+        for text in texts:
             wording = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.given[name] = make(dict_data=wording)
+            self.given[text] = make(dict_data=wording)
         self.match = lru_cache(100_000)(self._match)
         self.parts: dict[str, list] = {}
-        for text in templates.values():
+        for text in texts:
             parts = unchanged_parts(text)
             for part in parts:
                 place, word = _rarest(part)
@@ -116,10 +158,13 @@ class Matcher:
 
     def notices(self, text: str) -> Iterator[tuple[str, int, float, list[str], str]]:
         """Licence, line, size reduction, differences and wording of each notice in ``text``."""
-        words, places = [], []
+        words, places, above = [], [], []
         text = _SIGN_WORD.sub("", text)
         for no, line in enumerate(text.split("\n")):
             here = [w for w in _WORD.findall(line) if _words(w)]
+            if here and not above and len(here) < SHORT and not here[-1].endswith((".", ",")) and (name := heading(_words(" ".join(here)))):
+                yield name, no, self.reduction(" ".join(here), f"{GRANTS[0]} {NAMES[name][0]}"), [], " ".join(here)
+            above = here
             words += here
             places += [no] * len(here)
         open_, starts = 0, self.starts([_words(w)[0] for w in words])
@@ -133,23 +178,32 @@ class Matcher:
                     break
                 if (other := passage(later)) and other[0] < best[0]:
                     best, start = other, later
-            _, name, gain, changes, block = best
+            _, template, gain, changes, block = best
+            name = self.licences[template]
+            if template == IDENTIFIER:
+                name = re.sub(r"-[0-9].*", "", block.split()[-1].strip("()\"',"))
             yield name, places[start], gain, changes, block
             open_ = start + len(block.split())
 
+    def reduction(self, block: str, template: str) -> float:
+        """Share of the block's compressed size that the template saves."""
+        if template not in self.given:
+            return 0.0
+        raw = block.lower().encode()
+        before = len(self.alone.compress(raw))
+        return (before - len(self.given[template].compress(raw))) / before
+
     def _match(self, passage: str) -> tuple[float, str, float, list[str], str] | None:
-        """Share of differing words, licence, size reduction, differences and wording of the notice that ``passage`` begins with."""
-        words, ranked = passage.split(), []
-        for name, size in self.sizes.items():
-            block = " ".join(words[:size])
-            raw = block.lower().encode()
-            before = len(self.alone.compress(raw))
-            ranked.append(((before - len(self.given[name].compress(raw))) / before, name, block))
-        best = None
-        for gain, name, block in sorted(ranked, reverse=True)[:COMPARED]:
-            found, share = differences(self.templates[name], block)
-            if share <= MOST_DIFFERENT and (best is None or share < best[0]):
-                best = share, name, gain, found, block
+        """Share of differing words, template, size reduction, differences and wording of the notice that ``passage`` begins with."""
+        words, best = passage.split(), None
+        ranked = [(self.reduction(block, text), text, block) for text, size in self.sizes.items() if (block := " ".join(words[:size]))]
+        for gain, text, block in sorted(ranked, reverse=True)[:COMPARED]:
+            if self.sizes[text] < SHORT and _words(text)[0] != _words(words[0])[0]:
+                continue
+            found, share = differences(text, block)
+            # Of two that fit alike, the longer one says more.
+            if share <= MOST_DIFFERENT and (best is None or (share, -self.sizes[text]) < (best[0], -self.sizes[best[1]])):
+                best = share, text, gain, found, block
         return best
 
 
@@ -159,13 +213,16 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     Columns: doc_id, license, line (from 0), reduction (share of the passage's
     compressed size that the template saves), differences in wording, passage.
     A notice may begin anywhere in a line and run over several; comment signs are
-    no part of it. Texts without one, and NULL, have no row.
+    no part of it. A licence's name counts where it stands alone on a line that
+    begins the text or follows an empty line. Texts without a notice, and NULL, have
+    no row. ``templates`` gives the wording of each licence to look for in place of
+    :func:`wordings`.
     """
-    templates = templates or TEMPLATES
-    needed = "|".join(sorted({re.escape(_rarest(part)[1]) for text in templates.values() for part in unchanged_parts(text)}))
+    known = {text: name for name, text in templates.items()} if templates else wordings()
+    needed = "|".join(sorted({re.escape(_rarest(part)[1]) for text in known for part in unchanged_parts(text)} | {"license"}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(templates)
+        matcher = Matcher(known)
         for batch in batches:
             out = [(doc_id, *notice) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
                    for notice in matcher.notices(text)]

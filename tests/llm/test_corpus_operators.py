@@ -190,6 +190,19 @@ def test_licenses_in_comments_mid_line_and_wrapped(spark):
         (5, "Public domain", 0, 0), (6, "GPL notice", 0, 1), (8, "Apache", 0, 1), (8, "MIT", 0, 0)]
 
 
+def test_short_licence_notices_and_headings(spark):
+    found = {"// SPDX-License-Identifier: Apache-2.0": "Apache", "# SPDX-License-Identifier: (GPL-2.0-only OR MIT)": "GPL",
+             "This project is licensed under the MIT License": "MIT", "Licensed under the MIT license.": "MIT", "## MIT License\n\nCopyright": "MIT",
+             "words\n\nThe MIT License (MIT)\n": "MIT", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL", "Mozilla Public License Version 2.0\n": "MPL",
+             "It is distributed under the GNU Affero General Public License": "AGPL", "Distributed under the Boost Software License, Version 1.0.": "BSL",
+             "Licensed under the GNU Lesser General Public License": "LGPL", "released under the CC0 license": "CC0"}
+    mentions = ["We compare the MIT License with the Apache License.", "many prefer the\nMIT License", "the license identifier was lost",
+                "MIT License is a short text", "under the GNU General Public License there are duties", "\n\n", "MIT License."]
+    texts = [*found, *mentions]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(found.values()))
+
+
 def test_token_store(docs, rows, empty):
     from tokenizers import Tokenizer
 
