@@ -14,11 +14,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Notices as projects write them. ``*`` stands for any word, such as a year or a version.
@@ -66,7 +66,7 @@ GRANTS = ("Licensed under the", "Released under the", "Distributed under the", "
 IDENTIFIER = "SPDX-License-Identifier: *"
 #: Templates compared word by word for each passage, and the largest share of words that may differ.
 COMPARED, MOST_DIFFERENT = 6, 0.15
-#: Templates with fewer words say by their first word that a licence is granted, so that word can't differ.
+#: No word may differ from templates with fewer words, unless they have a ``*``.
 SHORT = 12
 
 #: A word without the comment and markup signs around it, and the comment signs that are words.
@@ -81,11 +81,16 @@ def _words(text: str) -> list[str]:
     return [w for w in (x.strip(".,;:()\"'").lower() for x in text.split()) if w]
 
 
+def most_changed(want: list[str]) -> int:
+    """Words of a template that may differ."""
+    return int(MOST_DIFFERENT * len(want)) if len(want) >= SHORT or "*" in want else 0
+
+
 def unchanged_parts(template: str) -> list[list[tuple[int, str]]]:
     """Words of a template with their places, in so many parts that accepted differences can't touch all."""
     want = _words(template)
     fixed = [(i, w) for i, w in enumerate(want) if w != "*"]
-    n = min(int(MOST_DIFFERENT * len(want)) + 1, len(fixed))
+    n = min(most_changed(want) + 1, len(fixed))
     return [fixed[len(fixed) * k // n:len(fixed) * (k + 1) // n] for k in range(n)]
 
 
@@ -129,6 +134,7 @@ class Matcher:
     def __init__(self, texts: dict[str, str]):
         self.licences = texts
         self.sizes = {text: len(text.split()) for text in texts}
+        self.limits = {text: most_changed(_words(text)) / size for text, size in self.sizes.items()}
         self.longest = max(self.sizes.values())
         make = lambda **k: zstandard.ZstdCompressor(level=19, write_content_size=False, write_checksum=False, write_dict_id=False, **k)
         self.alone = make()
@@ -198,11 +204,9 @@ class Matcher:
         words, best = passage.split(), None
         ranked = [(self.reduction(block, text), text, block) for text, size in self.sizes.items() if (block := " ".join(words[:size]))]
         for gain, text, block in sorted(ranked, reverse=True)[:COMPARED]:
-            if self.sizes[text] < SHORT and _words(text)[0] != _words(words[0])[0]:
-                continue
             found, share = differences(text, block)
             # Of two that fit alike, the longer one says more.
-            if share <= MOST_DIFFERENT and (best is None or (share, -self.sizes[text]) < (best[0], -self.sizes[best[1]])):
+            if share <= self.limits[text] + 1e-9 and (best is None or (share, -self.sizes[text]) < (best[0], -self.sizes[best[1]])):
                 best = share, text, gain, found, block
         return best
 
@@ -219,7 +223,10 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     :func:`wordings`.
     """
     known = {text: name for name, text in templates.items()} if templates else wordings()
-    needed = "|".join(sorted({re.escape(_rarest(part)[1]) for text in known for part in unchanged_parts(text)} | {"license"}))
+    # A text with a notice has all the words of some unchanged part; nearly all parts speak of a license.
+    parts = {tuple(sorted({w for _, w in part}, key=lambda w: (-len(w), w))) for text in known for part in unchanged_parts(text)}
+    needed = {("license",)} | {part for part in parts if not any("license" in w for w in part)}
+    has = lambda text: reduce(Column.__or__, [reduce(Column.__and__, [F.contains(text, F.lit(w)) for w in part]) for part in sorted(needed)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(known)
@@ -228,7 +235,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
                    for notice in matcher.notices(text)]
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out) if out else [[]] * 6, _RESULT)], schema=_RESULT)
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(f"(?iu){needed}"))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.exists(F.array(F.lower("text")), has))
             .mapInArrow(run, "doc_id long, license string, line int, reduction double, differences array<string>, passage string"))
 
 
