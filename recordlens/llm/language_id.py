@@ -23,6 +23,7 @@ from recordlens.llm.text import bound_batches, chunks, frame, texts
 BITS = 15
 BUCKETS = 4096
 #: Labelled texts that the classifiers are fitted on: so many for each language, of so many bytes at most.
+#: A language with fewer such texts is also learned from the beginnings of longer ones.
 SAMPLE_TEXTS, SAMPLE_BYTES = 400, 16_384
 #: Texts whose trigrams are counted at once; bounds the memory of the counts.
 TEXTS_AT_ONCE = 512
@@ -89,13 +90,12 @@ class CodewordModel:
 
 def fit(docs: DataFrame) -> CodewordModel:
     """Learns from a bounded, repeatable sample of texts with a language (see ``SAMPLE_TEXTS``)."""
-    usable = docs.select("doc_id", "lang", "text").where(
-        F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES))
-    order = Window.partitionBy("lang").orderBy("pick", "doc_id")
-    picked = (usable.select("lang", "doc_id", F.xxhash64("text").alias("pick"))
+    usable = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+    order = Window.partitionBy("lang").orderBy("long", "pick", "doc_id")
+    picked = (usable.select("lang", "doc_id", F.xxhash64("text").alias("pick"), (F.octet_length("text") > SAMPLE_BYTES).alias("long"))
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).select("doc_id", "lang", "pick"))
     rows = (usable.withColumn("pick", F.xxhash64("text")).join(picked, ["doc_id", "lang", "pick"], "left_semi")
-            .select("lang", "text").orderBy("lang", F.xxhash64("text")).collect())
+            .select("lang", F.substring("text", 1, SAMPLE_BYTES).alias("text")).orderBy("lang", "pick").collect())
     return CodewordModel([r.lang for r in rows], pa.array([r.text for r in rows], pa.string()))
 
 

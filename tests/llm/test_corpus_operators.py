@@ -70,6 +70,14 @@ def test_languages(docs, rows, empty):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_language_with_long_texts_only(spark):
+    rng = random.Random(5)
+    made = [(i, prose(rng, lang, 4000 if lang == "bb" else 60), lang) for i in range(60) for lang in ["aa bb".split()[i % 2]]]
+    assert min(len(text) for _, text, lang in made if lang == "bb") > 16_384
+    got = identify_languages(spark.createDataFrame(made, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: lang for i, _, lang in made}
+
+
 def test_language_model(docs, rows, empty):
     tokens = {r: [w.lower() for w in WORD.findall(r[1] or "")] + ["\n"] for r in rows}
     held = {r: r[0] is not None and zlib.crc32(str(r[0]).encode()) % 5 == 1 for r in rows}
