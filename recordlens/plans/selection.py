@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlens.functions.text import split_bucket
 from recordlens.models.kernel import SCORE_DECIMALS
 from recordlens.operators.records import distinct_records
+from recordlens.operators.vocab import global_positions, lookup_codes
 from recordlens.plans.outputs import log_accuracy, materialize
 from recordlens.plans.splits import SPLIT_SEED, split_rows
 from recordlens.session import cut_lineage
@@ -17,8 +22,8 @@ FOLDS = 5
 SMOOTHING = (0.1, 1.0, 10.0, 100.0)
 #: What the single columns predict.
 LABELS = ("addr_city", "reg_city", "birth_city", "gender", "last_name")
-#: Longer values are compared by their SHA-256.
-LONG_VALUE = 64
+#: Rows whose values are counted at once inside a task.
+COUNTED_ROWS = 500_000
 
 
 # ---------------------------------------------------------------- cross-validation
@@ -88,24 +93,72 @@ def majority_accuracy(rows: DataFrame, labels, features, train: str = "train") -
     """How often each feature's value predicts each label by that value's commonest label in training.
 
     All pairs of a label and a feature are counted in one aggregation over the
-    unpivoted rows. Ties go to the label first in code-point order; a NULL or
+    unpivoted rows, with numbers in place of texts: labels by their place in
+    code-point order, features by 64-bit fingerprints. Each group of equal
+    values then gives its commonest label together with that label's rows in
+    every split. Ties go to the label first in code-point order; a NULL or
     unseen value predicts the commonest label of all training rows.
     """
-    short = {c: F.when(F.octet_length(c) > LONG_VALUE, F.concat(F.lit("\0"), F.sha2(c, 256))).otherwise(F.col(c)) for c in features}
-    pairs = F.array(*[F.struct(F.lit(y).alias("label"), F.lit(x).alias("feature"), F.col(y).alias("y"), short[x].alias("x"))
-                      for y in labels for x in features if x != y])
-    counts = cut_lineage(rows.select("split", F.explode(pairs).alias("p")).select("split", "p.*").where("y is not null")
-                         .groupBy("label", "feature", "x", "y", "split").agg(F.count("*").alias("n")))
-    trained = counts.where(F.col("split") == train)
-    first = F.min(F.struct(-F.col("n"), "y"))["y"]
-    by_value = trained.where("x is not null").groupBy("label", "feature", "x").agg(first.alias("by_value"))
-    # Any one feature holds all of a label's rows.
-    overall = (trained.groupBy("label", "feature", "y").agg(F.sum("n").alias("n")).groupBy("label", "feature").agg(first.alias("overall")))
-    judged = counts.join(by_value, ["label", "feature", "x"], "left").join(F.broadcast(overall), ["label", "feature"], "left")
-    correct = F.coalesce("by_value", "overall") == F.col("y")
-    return judged.groupBy("label", "feature", "split").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(correct, F.col("n")).otherwise(0)).alias("n_correct")).withColumn(
-        "accuracy", F.col("n_correct") / F.col("n_rows"))
+    named = F.array(*[F.struct(F.lit(y).alias("label"), F.col(y).alias("value")) for y in labels])
+    seen = cut_lineage(rows.select("split", F.explode(named).alias("p")).select("split", "p.*").where("value is not null")
+                       .groupBy("label", "value", "split").agg(F.count("*").alias("n")))
+    splits = [r.split for r in seen.select("split").distinct().sort("split").collect()]  # one column of counts for each
+    trained = F.sum(F.when(F.col("split") == train, F.col("n")).otherwise(0))
+    codes = global_positions(seen.groupBy("label", "value").agg(trained.alias("n")), [F.asc("label"), F.asc("value")], "place")
+    codes = cut_lineage(codes.withColumn("code", F.col("place") + 1))
+    overall = {r.label: -r.best.code for r in codes.where("n > 0").groupBy("label").agg(
+        F.max(F.struct("n", (-F.col("code")).alias("code"))).alias("best")).collect()}
+
+    coded = rows.select("split", *labels, *[F.when(F.col(x).isNotNull(), F.xxhash64(x)).alias(f"x_{x}") for x in features])
+    for y in labels:
+        coded = lookup_codes(coded, y, codes.where(F.col("label") == y).select(F.col("value").alias(y), F.col("code").alias(f"y_{y}")), f"y_{y}")
+    pairs = [(y, x) for y in labels for x in features if x != y]
+    n = [f"n{i}" for i in range(len(splits))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of each split per pair and values, added up over COUNTED_ROWS rows at a time."""
+        def tally(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            split = table["split"].to_numpy()
+            coded = {x: np.unique(table[f"x_{x}"].fill_null(0).to_numpy(), return_inverse=True) for x in features}
+            null = {x: table[f"x_{x}"].is_null().to_numpy() for x in features}
+            for i, (y, x) in enumerate(pairs):
+                (values, at), label = coded[x], table[f"y_{y}"].to_numpy().astype(np.int64)
+                use = label > 0
+                key = ((at * 2 + null[x]) * (label.max() + 1) + label)[use]
+                kinds, place = np.unique(key, return_inverse=True)
+                at, label = np.divmod(kinds, label.max() + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(kinds), i, np.int32)), pa.array(values[at // 2], mask=at % 2 == 1), pa.array(label.astype(np.int32)),
+                     *[pa.array(np.bincount(place[split[use] == k], minlength=len(kinds)).astype(np.int64)) for k in range(len(n))]], ["pair", "x", "y", *n])
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= COUNTED_ROWS:
+                yield from tally(held)
+                held, rows = [], 0
+        if rows:
+            yield from tally(held)
+
+    split = F.coalesce(*[F.when(F.col("split").eqNullSafe(F.lit(s)), i) for i, s in enumerate(splits)], F.lit(-1)).alias("split")
+    counts = (coded.select(split, *[f"y_{y}" for y in labels], *[f"x_{x}" for x in features])
+              .mapInArrow(count, ", ".join(["pair int, x long, y int", *[f"{c} long" for c in n]]))
+              .groupBy("pair", "x", "y").agg(F.count("*").alias("parts"), *[F.sum(c).alias(c) for c in n]))
+
+    known = F.col(n[splits.index(train)]) if train in splits else F.lit(0)
+    common = F.array(*[F.lit(overall.get(y, 0)) for y, _ in pairs])[F.col("pair")]
+    values = counts.groupBy("pair", "x").agg(
+        F.max(F.struct(known.alias("known"), (-F.col("y")).alias("y"), *n)).alias("best"), *[F.sum(c).alias(c) for c in n],
+        *[F.sum(F.when(F.col("y") == common, F.col(c)).otherwise(0)).alias(f"common_{c}") for c in n])
+    learned = F.col("x").isNotNull() & (F.col("best.known") > 0)
+    judged = F.array(*[F.struct(F.lit(s).cast("string").alias("split"), F.col(c).alias("n"), F.when(learned, F.col(f"best.{c}")).otherwise(
+        F.col(f"common_{c}")).alias("correct")) for s, c in zip(splits, n)]) if n else F.array().cast("array<struct<split:string,n:bigint,correct:bigint>>")
+    return (values.select("pair", F.explode(judged).alias("j")).groupBy("pair", "j.split")
+            .agg(F.sum("j.n").alias("n_rows"), F.sum("j.correct").alias("n_correct")).where("n_rows > 0")
+            .select(F.array(*[F.lit(y) for y, _ in pairs])[F.col("pair")].alias("label"), F.array(*[F.lit(x) for _, x in pairs])[F.col("pair")].alias("feature"),
+                    "split", "n_rows", "n_correct", (F.col("n_correct") / F.col("n_rows")).alias("accuracy")))
 
 
 def single_column_predictors(spark: SparkSession, folder: str) -> DataFrame:
