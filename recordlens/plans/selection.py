@@ -93,13 +93,14 @@ def majority_accuracy(rows: DataFrame, labels, features, train: str = "train") -
     """How often each feature's value predicts each label by that value's commonest label in training.
 
     All pairs of a label and a feature are counted in one aggregation over the
-    unpivoted rows, with numbers in place of texts: labels by their place in
-    code-point order, features by 64-bit fingerprints. Each group of equal
+    unpivoted rows, with numbers in place of texts: each value's place in
+    code-point order. Each group of equal
     values then gives its commonest label together with that label's rows in
     every split. Ties go to the label first in code-point order; a NULL or
     unseen value predicts the commonest label of all training rows.
     """
-    named = F.array(*[F.struct(F.lit(y).alias("label"), F.col(y).alias("value")) for y in labels])
+    columns = list(dict.fromkeys([*labels, *features]))
+    named = F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).alias("value")) for c in columns])
     seen = cut_lineage(rows.select("split", F.explode(named).alias("p")).select("split", "p.*").where("value is not null")
                        .groupBy("label", "value", "split").agg(F.count("*").alias("n")))
     splits = [r.split for r in seen.select("split").distinct().sort("split").collect()]  # one column of counts for each
@@ -109,9 +110,9 @@ def majority_accuracy(rows: DataFrame, labels, features, train: str = "train") -
     overall = {r.label: -r.best.code for r in codes.where("n > 0").groupBy("label").agg(
         F.max(F.struct("n", (-F.col("code")).alias("code"))).alias("best")).collect()}
 
-    coded = rows.select("split", *labels, *[F.when(F.col(x).isNotNull(), F.xxhash64(x)).alias(f"x_{x}") for x in features])
-    for y in labels:
-        coded = lookup_codes(coded, y, codes.where(F.col("label") == y).select(F.col("value").alias(y), F.col("code").alias(f"y_{y}")), f"y_{y}")
+    coded = rows
+    for c in columns:
+        coded = lookup_codes(coded, c, codes.where(F.col("label") == c).select(F.col("value").alias(c), F.col("code").alias(f"code_{c}")), f"code_{c}").drop(c)
     pairs = [(y, x) for y in labels for x in features if x != y]
     n = [f"n{i}" for i in range(len(splits))]
 
@@ -143,7 +144,8 @@ def majority_accuracy(rows: DataFrame, labels, features, train: str = "train") -
             yield from tally(held)
 
     split = F.coalesce(*[F.when(F.col("split").eqNullSafe(F.lit(s)), i) for i, s in enumerate(splits)], F.lit(-1)).alias("split")
-    counts = (coded.select(split, *[f"y_{y}" for y in labels], *[f"x_{x}" for x in features])
+    counts = (coded.select(split, *[F.col(f"code_{y}").alias(f"y_{y}") for y in labels],
+                           *[F.expr(f"nullif(code_{x}, 0)").cast("long").alias(f"x_{x}") for x in features])
               .mapInArrow(count, ", ".join(["pair int, x long, y int", *[f"{c} long" for c in n]]))
               .groupBy("pair", "x", "y").agg(F.count("*").alias("parts"), *[F.sum(c).alias(c) for c in n]))
 
