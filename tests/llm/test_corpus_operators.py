@@ -91,6 +91,25 @@ def test_language_model(docs, rows, empty):
     assert score_texts(empty).count() == 0
 
 
+def test_language_model_knows_rare_pairs(spark):
+    rng = random.Random(8)
+    held = lambda i: zlib.crc32(str(i).encode()) % 5 == 1
+    made = []
+    for i in (i for i in range(300) if not held(i)):
+        chain = [rng.randrange(4000)]
+        while len(chain) < 40:  # two words can follow each word
+            chain.append((chain[-1] * 7 + rng.randrange(2)) % 4000)
+        made.append((i, " ".join(f"w{n}" for n in chain)))
+    times = Counter(pair for _, text in made for pair in zip(text.split(), text.split()[1:]))
+    once = [p for p in sorted(times) if times[p] == 1 and p[::-1] not in times][:50]
+    ids = [i for i in range(1000, 2000) if held(i)][:100]
+    # Texts of two words in an order that occurs once in training, and in the other one.
+    asked = [(i, " ".join(p)) for i, p in zip(ids, once + [p[::-1] for p in once])]
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(made + asked, "doc_id long, text string")).collect()}
+    known, unknown = (sum(score[i] for i in part) for part in (ids[:50], ids[50:]))
+    assert known > unknown + 25
+
+
 def test_mixture(docs, rows, empty):
     got = mix_sources(docs).collect()
     assert len(got) == len(rows) and mix_sources(empty).count() == 0
