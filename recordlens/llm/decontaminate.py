@@ -34,6 +34,8 @@ MOST_EDITS = 0.2
 LEAST_WORDS = 5
 #: Benchmark text that one pass over the documents looks for; larger benchmarks take several passes.
 PASS_BYTES = 32 << 20
+#: Leading bits of a key, at most, by which most words of a text are passed over without a search.
+MOST_BITS = 22
 
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
@@ -130,15 +132,17 @@ class ItemIndex:
             owners.append(rows[:, :2])
         keys, owners = np.concatenate(keys), np.concatenate(owners)
         order = np.argsort(keys, kind="stable")
-        maybe = np.zeros(1 << 22, bool)
-        maybe[keys >> np.uint64(42)] = True
+        bits = min(max((16 * len(keys)).bit_length(), 1), MOST_BITS)
+        maybe = np.zeros(1 << bits, bool)
+        maybe[keys >> np.uint64(64 - bits)] = True
         self.keys.append(keys[order])
         self.owners.append(owners[order])
         self.maybe.append(maybe)
 
     def _places(self, table: int, keys: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Items that share a key of a table, the offset in the item and the word it was met at."""
-        hit = np.flatnonzero(self.maybe[table][keys >> np.uint64(42)])
+        maybe = self.maybe[table]
+        hit = np.flatnonzero(maybe[keys >> np.uint64(65 - len(maybe).bit_length())])
         low = np.searchsorted(self.keys[table], keys[hit], "left")
         count = np.searchsorted(self.keys[table], keys[hit], "right") - low
         rows = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())

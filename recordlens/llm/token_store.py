@@ -119,6 +119,8 @@ class WordEncoder:
     BETWEEN = b"0"
     #: Distinct words after which those not met since as many words ago are forgotten; bounds the memory.
     MOST_WORDS = 250_000
+    #: New words encoded in one call; the tokenizer's answer takes far more memory than the ids kept from it.
+    WORDS_AT_ONCE = 16_384
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
@@ -171,8 +173,9 @@ class WordEncoder:
         words = [t.split() for t in texts]
         if len(self.known) > self.MOST_WORDS:
             self.known, self.older = {}, self.known
-        if new := self._unknown(set().union(*words)):
-            self._learn(list(new))
+        new = list(self._unknown(set().union(*words)))
+        for first in range(0, len(new), self.WORDS_AT_ONCE):
+            self._learn(new[first:first + self.WORDS_AT_ONCE])
         return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
 

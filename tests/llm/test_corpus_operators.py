@@ -19,7 +19,7 @@ from recordlens.llm.licenses import TEMPLATES, find_licenses
 from recordlens.llm.line_chunks import remove_repeated_chunks
 from recordlens.llm.mixture import mix_sources, mixed_documents, shard_quotas, source_targets
 from recordlens.llm.quality_ratio import quality_rules
-from recordlens.llm.token_store import PerfectHash, document_keys, tokenize_documents
+from recordlens.llm.token_store import PerfectHash, WordEncoder, document_keys, tokenize_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -243,6 +243,17 @@ def test_token_store(docs, rows, empty):
     assert tokenize_documents(empty, file).count() == 0
 
 
+def test_many_new_words_are_encoded_in_bounded_calls():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked, encode = [], encoder._encode
+    encoder._encode = lambda text: asked.append(len(text.split())) or encode(text)
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choice("abcdefgh") for _ in range(7)) + rng.choice(["", ",", "0"]) for _ in range(40_000))  # made-up words
+    want = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{encoder.width}")
+    assert encoder([text.encode()]) == [want.tobytes()]
+    assert max(asked) <= encoder.WORDS_AT_ONCE
+
+
 def test_perfect_hash():
     keys = document_keys(np.arange(5000) // 2, np.arange(5000) % 2)
     assert sorted(PerfectHash.build(keys)(keys)) == list(range(5000))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from recordlens.llm.decontaminate import edit_distance, find_leaks, without_leaks
+import pyarrow as pa
+
+from recordlens.llm.decontaminate import ItemIndex, edit_distance, find_leaks, without_leaks
 
 
 def test_edit_distance_equals_table():
@@ -20,6 +22,11 @@ def test_edit_distance_equals_table():
         assert edit_distance(item, text) == min(row)
 
 
+def test_small_benchmarks_take_little_memory():
+    index = ItemIndex([1], pa.array(["one made up question of eight words only"]))
+    assert sum(maybe.nbytes for maybe in index.maybe) < 100_000
+
+
 def test_finds_planted_items_and_spares_others(spark):
     rng = random.Random(2)
     vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(400)]
