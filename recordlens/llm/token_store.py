@@ -20,10 +20,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordlens.llm.text import bound_batches, chunks, mix
+from recordlens.llm.text import BATCH_BYTES, bound_batches, chunks, mix
 from recordlens.session import work_folder
 
 END_ID = 1
@@ -118,7 +119,7 @@ class WordEncoder:
 
     BETWEEN = b"0"
     #: Distinct words after which those not met since as many words ago are forgotten; bounds the memory.
-    MOST_WORDS = 250_000
+    MOST_WORDS = 400_000
     #: New words encoded in one call; the tokenizer's answer takes far more memory than the ids kept from it.
     WORDS_AT_ONCE = 16_384
 
@@ -151,9 +152,11 @@ class WordEncoder:
         return words.difference(again)
 
     def _learn(self, words: list[bytes]) -> None:
-        split = _PARTS.sub(" ", b"\n".join(words).decode()).encode()
-        new = self._unknown(set(split.split()))
-        letters = [p for p in new if p.decode().isalpha()]
+        whole = {w for w, text in zip(words, b"\n".join(words).decode().split("\n")) if text.isalpha()}
+        mixed = [w for w in words if w not in whole]
+        split = _PARTS.sub(" ", b"\n".join(mixed).decode()).encode()
+        new = self._unknown(set(split.split())).union(whole)
+        letters = [p for p in new if p in whole or p.decode().isalpha()]
         ids = self._encode(b" ".join(letters))
         ends = np.flatnonzero(self.last[ids]) + 1
         if len(ends) == len(letters):  # else some letter turns into more than letters when normalised
@@ -165,18 +168,23 @@ class WordEncoder:
         for part in new.difference(plain):
             self.known[part] = self._encode(part).tobytes()
         part_ids = self.known.__getitem__
-        for word, parts in zip(words, split.split(b"\n")):
+        for word, parts in zip(mixed, split.split(b"\n")):
             if word not in self.known:
                 self.known[word] = b"".join(map(part_ids, parts.split()))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.view(pa.large_binary()).to_pylist()
         if len(self.known) > self.MOST_WORDS:
             self.known, self.older = {}, self.known
-        new = list(self._unknown(set().union(*words)))
+        new = list(self._unknown(set(distinct)))
         for first in range(0, len(new), self.WORDS_AT_ONCE):
             self._learn(new[first:first + self.WORDS_AT_ONCE])
-        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+        # Laid out word after word, the ids of a text's words are the text's ids.
+        _, ends, ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        return [ids[low:high].to_pybytes() for low, high in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -217,7 +225,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, shard_ids:
         end = np.array([END_ID], f"<u{encode.width}").tobytes()
         ids, repeats, texts, size, part = [], [], [], 0, 0
         rows = lambda: pa.RecordBatch.from_pylist([_shard(part, shard, ids, repeats, texts, encode.width)], _schema)
-        for batch, data, offsets in chunks(batches):
+        for batch, data, offsets in chunks(batches, limit=BATCH_BYTES):
             part, data = batch.column("part")[0].as_py(), data.tobytes()
             found = encode([data[low:high] for low, high in zip(offsets.tolist(), offsets[1:].tolist())])
             for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), found):

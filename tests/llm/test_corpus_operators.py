@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -254,6 +255,17 @@ def test_many_new_words_are_encoded_in_bounded_calls():
     assert max(asked) <= encoder.WORDS_AT_ONCE
 
 
+def test_words_are_not_encoded_again_after_many_others():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    made = [bytes(w) for w in itertools.islice(itertools.product(b"abcdefghijklmnopqrstuvwxyzAB", repeat=4), 510_000)]  # made-up words
+    first, then = b" ".join(made[:255_000]), b" ".join(made[255_000:])
+    ids, _ = encoder([first, b""]), encoder([then])
+    encode, asked = encoder._encode, []
+    encoder._encode = lambda text: asked.extend(text.split()) or encode(text)
+    assert encoder([b"", first, b" \n"]) == [b"", ids[0], b""]
+    assert not set(asked) - {encoder.BETWEEN}
+
+
 def test_perfect_hash():
     keys = document_keys(np.arange(5000) // 2, np.arange(5000) % 2)
     assert sorted(PerfectHash.build(keys)(keys)) == list(range(5000))
