@@ -94,7 +94,8 @@ def complete_missing_genders(spark: SparkSession, folder: str) -> DataFrame:
     encoded = cut_lineage(names.transform(counts))
     model = bayes.fit(encoded, "gender", names.dimension)
     scored = bayes.score(model, encoded.where("first_name is not null")).select("features", "predicted", "probability")
-    verdicts = encoded.where("first_name is not null").select("first_name", "features").distinct().join(scored, "features").drop("features")
+    lists = encoded.where("first_name is not null").select("first_name", "features").distinct()
+    verdicts = bayes.join_lists(lists, scored, ["features"]).drop("features")
 
     given = people.where("gender is not null").withColumns({"source": F.lit("given"), "probability": F.lit(None).cast("double")})
     missing = (people.where("gender is null").join(verdicts, "first_name", "left")

@@ -59,7 +59,7 @@ def _district_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     # Delivered lines write a missing district as empty text, which tells nothing.
     asked = counts.select("addr_district").where("addr_district <> ''").union(spark.range(1).select(F.lit(None).cast("string"))).distinct()
     asked = cut_lineage(districts.transform(asked))
-    return asked.join(bayes.score(model, asked), "features").select("addr_district", "predicted", "probability")
+    return bayes.join_lists(asked, bayes.score(model, asked), ["features"]).select("addr_district", "predicted", "probability")
 
 
 def stream_addr_city_scores(spark: SparkSession, folder: str) -> DataFrame:

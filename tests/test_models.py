@@ -73,6 +73,22 @@ def test_scores_do_not_depend_on_grouping(spark, monkeypatch):
             assert r["n_higher"] == (scores > scores[labels.index(r["label"])]).sum()
 
 
+def test_verdicts_reach_rows_without_sorting_lists_or_gathering_labels(spark):
+    rows = [("train", "XYZ"[i % 3], f"v{i % 7}", f"w{i % 5}") for i in range(40)]
+    ex = evaluation.aggregate_examples(spark.createDataFrame(rows, "split string, label string, f string, g string"), "label", ["f", "g"])
+    encoding = feats.one_hot(ex, ("f", "g"), weight="n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with large tables
+    try:
+        judged = evaluation.judge(ex, encoding).rows
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sorts = [line.split("Sort [")[1] for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and all(s.startswith("_list") for s in sorts if "features" in s)
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "_best" in line]
+    assert judged.count() == ex.count()
+
+
 def test_saved_model_scores_the_same(spark, tmp_path):
     rows = [("train", "X", "a"), ("train", "Y", "b"), ("train", "X", "b"), ("test", "Y", "b")]
     ex = evaluation.aggregate_examples(spark.createDataFrame(rows, "split string, label string, f string"), "label", "f")
