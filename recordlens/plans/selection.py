single_column_predictors: shuffle value counts without holding them first

Symptom: On 7.5 million rows the job spilled 1,516 MB to disk, all in the stage that counts pairs of values.
Evidence: Each task already adds its rows up, so its counts are nearly all different; Spark then gathered them in a hash table once more before the shuffle, up to 801 MB in a task.
Fix: The counts go straight to the shuffle and are added up behind it, by a number of tasks that grows with the rows.
Effect: at 1 GB of input CPU 1310 -> 929 s, shuffle 4.98 -> 5.21 GB, spill 1.48 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 1399 -> 627 MB; at 6 GB of input CPU 5649 -> 5051 s, shuffle 30.30 -> 31.93 GB, spill 8.42 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 1325 -> 1123 MB; with hot keys, at 1 GB of input CPU 1307 -> 1292 s, shuffle 4.71 -> 4.96 GB, spill 1.47 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 1130 -> 627 MB.

@@ -24,6 +24,8 @@ SMOOTHING = (0.1, 1.0, 10.0, 100.0)
 LABELS = ("addr_city", "reg_city", "birth_city", "gender", "last_name")
 #: Rows whose values are counted at once inside a task.
 COUNTED_ROWS = 500_000
+#: Counts of value pairs that a task adds up, at most; more data takes more tasks.
+COUNTS_PER_TASK = 4_000_000
 
 
 # ---------------------------------------------------------------- cross-validation
@@ -103,7 +105,9 @@ def majority_accuracy(rows: DataFrame, labels, features, train: str = "train") -
     named = F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).alias("value")) for c in columns])
     seen = cut_lineage(rows.select("split", F.explode(named).alias("p")).select("split", "p.*").where("value is not null")
                        .groupBy("label", "value", "split").agg(F.count("*").alias("n")))
-    splits = [r.split for r in seen.select("split").distinct().sort("split").collect()]  # one column of counts for each
+    labelled = F.sum(F.when(F.col("label").isin(*labels), F.col("n")).otherwise(0))
+    sizes = {r.split: r.n for r in seen.groupBy("split").agg(labelled.alias("n")).sort("split").collect()}
+    splits = list(sizes)  # one column of counts for each
     trained = F.sum(F.when(F.col("split") == train, F.col("n")).otherwise(0))
     codes = global_positions(seen.groupBy("label", "value").agg(trained.alias("n")), [F.asc("label"), F.asc("value")], "place")
     codes = cut_lineage(codes.withColumn("code", F.col("place") + 1))
@@ -144,10 +148,12 @@ def majority_accuracy(rows: DataFrame, labels, features, train: str = "train") -
             yield from tally(held)
 
     split = F.coalesce(*[F.when(F.col("split").eqNullSafe(F.lit(s)), i) for i, s in enumerate(splits)], F.lit(-1)).alias("split")
+    tasks = -(-sum(sizes.values()) * len(features) // COUNTS_PER_TASK) or 1
+    # Dealt out first: a task's counts hardly repeat, so adding them up before the shuffle would only fill its memory.
     counts = (coded.select(split, *[F.col(f"code_{y}").alias(f"y_{y}") for y in labels],
                            *[F.expr(f"nullif(code_{x}, 0)").cast("long").alias(f"x_{x}") for x in features])
               .mapInArrow(count, ", ".join(["pair int, x long, y int", *[f"{c} long" for c in n]]))
-              .groupBy("pair", "x", "y").agg(F.count("*").alias("parts"), *[F.sum(c).alias(c) for c in n]))
+              .repartition(tasks, "pair", "x", "y").groupBy("pair", "x", "y").agg(F.count("*").alias("parts"), *[F.sum(c).alias(c) for c in n]))
 
     known = F.col(n[splits.index(train)]) if train in splits else F.lit(0)
     common = F.array(*[F.lit(overall.get(y, 0)) for y, _ in pairs])[F.col("pair")]
