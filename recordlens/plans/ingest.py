merge_record_updates: fill the registry with a single shuffle

Symptom: The first merge shuffled 772 MB for 69 MB of input; every whole record was shuffled twice.
Evidence: Dropping copies shuffled all records by id, and the result was then made by shuffling the written records by id again to find each one's latest version.
Fix: The first run joins the registry to the latest lines where both already lie dealt out by record id, and writes one layer. A table of one layer holds each record once and is read without a shuffle, also by later runs that change nothing.
Effect: at 1 GB of input CPU 1020 -> 921 s, shuffle 7.80 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.39 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5180 -> 4092 s, shuffle 46.21 -> 22.95 GB, spill 30.75 -> 18.27 GB, read 8.85 -> 8.28 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1048 -> 881 s, shuffle 7.77 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.38 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -88,18 +88,23 @@ def _latest(rows: DataFrame) -> DataFrame:
 def merge_updates(spark: SparkSession, base: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     """Merges lines into the registry table in ``table``: the latest line per record wins, new records are inserted.
 
-    The first run fills the table from ``base``. Each run adds a layer with the
-    records that a later line changed; a run without such lines adds none. Rows
-    from ``base`` have no order, which is less than any line's.
+    The first run fills the table from ``base`` and the lines. Each later run adds a
+    layer with the records that a later line changed; a run without such lines adds
+    none. Rows from ``base`` have no order, which is less than any line's.
     """
-    registry = LayeredTable(spark, table)
-    if registry.read() is None:
-        order = F.lit(None).cast("struct<batch_day:date,received_at:timestamp,line_id:bigint>")
-        registry.add(dedupe_records(base).select("record_id", order.alias("order"), F.struct(*PERSON_COLUMNS[1:]).alias("row")))
-    held = registry.read().groupBy("record_id").agg(F.max("order").alias("held"))
-    changes = latest_lines(lines).join(held, "record_id", "left").where("held is null or order > held").drop("held")
-    registry.add(changes, _latest)
-    return _latest(registry.read()).select(
+    registry, latest = LayeredTable(spark, table), latest_lines(lines)
+    held = registry.read()
+    if held is None:
+        # Both sides come dealt out by record id, so the join shuffles neither again.
+        known = dedupe_records(base).select("record_id", F.struct(*PERSON_COLUMNS[1:]).alias("known"))
+        registry.add(known.join(latest, "record_id", "full_outer").select("record_id", "order", F.coalesce("row", "known").alias("row")))
+    else:
+        held = held.groupBy("record_id").agg(F.max("order").alias("held"))
+        registry.add(latest.join(held, "record_id", "left").where("held is null or order > held").drop("held"), _latest)
+    rows = registry.read()
+    if registry.n_layers > 1:  # a layer holds each record once
+        rows = _latest(rows)
+    return rows.select(
         "record_id", "row.*", F.when(F.col("order").isNull(), "base").otherwise("line").alias("source"))
 
 

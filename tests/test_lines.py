@@ -112,6 +112,17 @@ def test_merge_takes_latest_line_by_batch_day(spark, lines, tmp_path):
     assert merge(lines) == merge(lines.where("line_id = 5")) == merged and LayeredTable(spark, table).n_layers == layers
 
 
+def test_merged_registry_is_read_without_a_shuffle(spark, lines, tmp_path):
+    base = spark.createDataFrame([(None, "CITY_N"), (11, None), (99, None), (99, None)], "record_id long, addr_city string")
+    base = base.withColumns({c: F.lit(None).cast("bigint" if c == "id_number" else "string") for c in PERSON_COLUMNS if c not in base.columns})
+    for some in (lines, lines.where("line_id = 5")):  # the second run changes nothing
+        merged = ingest.merge_updates(spark, base, some, str(tmp_path / "registry"))
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        rows = [(r.record_id, r.addr_city, r.source) for r in merged.collect()]
+        assert {(None, "CITY_N", "base"), (11, "CITY_D", "line"), (99, None, "base")} < set(rows)
+        assert len(rows) == len({r[0] for r in rows}) == 7
+
+
 def test_many_layers_become_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layers_module, "MOST_LAYERS", 3)
     table = LayeredTable(spark, str(tmp_path / "t"))
