@@ -83,8 +83,9 @@ def last_name_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def complete_missing_genders(spark: SparkSession, folder: str) -> DataFrame:
     """Missing genders filled in from given names; ``source`` tells where each gender comes from.
 
-    Names are counted per gender and each distinct name is scored once. Records
-    with a known gender pass by the model, so only the others are joined to it.
+    Names are counted per gender and each distinct name is scored once. Only ids and
+    names of records without a gender are joined to the scores; the whole records are
+    shuffled and read once, by record id, and meet the scores there.
     The registry is written with the completed column; this returns its verdicts.
     """
     people = dedupe_records(person_records(spark, folder))
@@ -97,11 +98,14 @@ def complete_missing_genders(spark: SparkSession, folder: str) -> DataFrame:
     lists = encoded.where("first_name is not null").select("first_name", "features").distinct()
     verdicts = bayes.join_lists(lists, scored, ["features"]).drop("features")
 
-    given = people.where("gender is not null").withColumns({"source": F.lit("given"), "probability": F.lit(None).cast("double")})
-    missing = (people.where("gender is null").join(verdicts, "first_name", "left")
-               .withColumns({"gender": F.col("predicted"), "source": F.when(F.col("predicted").isNull(), "unknown").otherwise("name")}))
-    columns = [*PERSON_COLUMNS, "source", "probability"]
-    registry = materialize(spark, given.select(*columns).union(missing.select(*columns)), "completed_registry")
+    missing = person_records(spark, folder).where("gender is null").select("record_id", "first_name")
+    found = dedupe_records(missing.join(verdicts, "first_name").select("record_id", "predicted", "probability"))
+    given = F.col("gender").isNotNull()
+    completed = people.join(found, "record_id", "left").withColumns({
+        "gender": F.coalesce("gender", "predicted"),
+        "source": F.when(given, "given").when(F.col("predicted").isNull(), "unknown").otherwise("name"),
+        "probability": F.when(~given, F.col("probability"))})
+    registry = materialize(spark, completed.select(*PERSON_COLUMNS, "source", "probability"), "completed_registry")
     return registry.select("record_id", "gender", "source", "probability")
 
 

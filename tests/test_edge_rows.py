@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from recordlens.plans import classifiers, descriptive, ingest, quality, splits
+from recordlens.plans import classifiers, descriptive, ingest, quality, registry, splits
 from recordlens.sources.tables import PERSON_COLUMNS
 
 KINDS = ", ".join(f"{c} {'long' if c in ('record_id', 'id_number') else 'string'}" for c in PERSON_COLUMNS)
@@ -69,3 +69,15 @@ def test_quality_report_shuffles_no_texts(spark, table):
     assert (row.n_records, row.n_null, row.n_empty, row.n_edge_space) == (2, 0, 1, 1)
     exchanges = [x for x in report._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning" in x]
     assert exchanges and not any("extra#" in x for x in exchanges)
+
+
+def test_completed_genders_read_whole_records_once(spark, table, monkeypatch):
+    people = [(1, "ADA", "K"), (1, "ADA", "K"), (2, "ADA", "K"), (3, "ADA", "K"), (4, "BEN", "E"), (5, "ADA", None), (5, "ADA", None),
+              (6, None, None), (7, "NEW", None), (8, None, "E")]
+    folder = table("person_records", [dict(zip(("record_id", "first_name", "gender"), p)) for p in people])
+    plans, write = [], registry.materialize
+    monkeypatch.setattr(registry, "materialize", lambda spark, df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(spark, df, name))
+    found = {r.record_id: (r.gender, r.source, r.probability) for r in registry.complete_missing_genders(spark, folder).collect()}
+    assert found == {**{i: ("K", "given", None) for i in (1, 2, 3)}, **{i: ("E", "given", None) for i in (4, 8)},
+                     5: ("K", "name", pytest.approx(16 / 21)), 6: (None, "unknown", None), 7: (None, "unknown", None)}
+    assert sum("FileScan" in line and "street" in line for line in plans[0].split("\n")) == 1
